@@ -22,8 +22,6 @@ def is_pass(result: Column) -> Column:
     return F.coalesce(_folded_result(result) == F.lit("success"), F.lit(False))
 
 
-# First "Version = '<digits>.<digits>.<digits>[...]'" of a release text; the version runs to the quote.
-FRAMEWORK_VERSION = r"(?i)Version = '(\d+(?:\.\d+){2,})'"
 
 
 def framework_version(text: Column) -> Column:
@@ -32,10 +30,9 @@ def framework_version(text: Column) -> Column:
     Only the first ``Version = '`` counts; when digits and dots do not run up to the
     closing quote the text carries no version.
     """
-    first = F.regexp_instr(text, F.lit(r"(?i)Version = '"))
-    tail = F.substring(text, first, F.length(text))
-    found = F.regexp_extract(tail, r"(?i)^Version = '(\d+(?:\.\d+){2,})'", 1)
-    return F.when((first > 0) & (found != ""), found)
+    after = F.try_element_at(F.split(text, r"(?i)Version = '", 2), F.lit(2))
+    found = F.regexp_extract(after, r"^(\d+(?:\.\d+){2,})'", 1)
+    return F.when(found != "", found)
 
 
 def _components(version: Column) -> Column:

@@ -101,25 +101,25 @@ def trim_statement(text: Column) -> Column:
     return F.btrim(text, F.lit(STATEMENT_BLANKS))
 
 
-def marker_position(text: Column, module_type: Column) -> Column:
-    """1-based position of the earliest ``create <word>`` or ``alter <word>`` of the module type.
+def module_from_marker(text: Column, module_type: Column) -> Column:
+    """Text from the earliest ``create <word>`` or ``alter <word>`` of the module type to the end.
 
-    0 when absent, NULL for types without a marker word.  One literal pattern per type
-    keeps the regex compiled once per task.
+    ``''`` when the marker is absent, NULL for types without a marker word.  The cut is
+    made by the regex itself: ``regexp_instr`` counts UTF-16 units while ``substring``
+    counts characters, which disagree after any character outside the BMP.
     """
     expr = None
     for t, word in MODULE_MARKERS.items():
-        pos = F.regexp_instr(text, F.lit(f"(?i)(create|alter) {word}"))
-        expr = F.when(module_type == t, pos) if expr is None else expr.when(module_type == t, pos)
+        cut = F.regexp_extract(text, f"(?is)((?:create|alter) {word}.*)", 1)
+        expr = F.when(module_type == t, cut) if expr is None else expr.when(module_type == t, cut)
     return expr
 
 
 def extract_module(text: Column, module_type: Column) -> Column:
     """Text from the earliest create/alter marker up to the next GO line, trimmed; NULL without marker."""
-    pos = marker_position(text, module_type)
-    rest = F.substring(text, pos, F.length(text))
+    rest = module_from_marker(text, module_type)
     body = F.split(rest, GO_LINE, 2).getItem(0)
-    return F.when(pos > 0, trim_statement(body))
+    return F.when(rest != "", trim_statement(body))
 
 
 def split_batches(text: Column) -> Column:
