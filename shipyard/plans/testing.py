@@ -16,7 +16,11 @@ from shipyard.operators import files as FO
 from shipyard.operators.ordering import top_k_within
 from shipyard.sources.tables import read_table
 
-FAILED = R.is_failure(F.col("result"))
+
+
+def failed() -> F.Column:
+    """The row's result is a failure (see :func:`shipyard.functions.results.is_failure`)."""
+    return R.is_failure(F.col("result"))
 
 
 def distinct_results(results: DataFrame) -> DataFrame:
@@ -36,7 +40,7 @@ def gate(projects: DataFrame, runs: DataFrame, results: DataFrame, loads: DataFr
     outcome = (
         distinct_results(results.join(latest.select("run_id"), "run_id", "left_semi"))
         .groupBy("run_id")
-        .agg(F.count(F.lit(1)).alias("tests"), F.count_if(FAILED).alias("failures"))
+        .agg(F.count(F.lit(1)).alias("tests"), F.count_if(failed()).alias("failures"))
     )
     load_fail = (
         loads.where(F.col("ret_code") != 0)
@@ -72,7 +76,7 @@ def test_gate(spark: SparkSession, root: str) -> DataFrame:
 def failed_tests(spark: SparkSession, root: str) -> DataFrame:
     """Every failed test result, each result id once."""
     results = read_table(spark, root, "test_results")
-    return distinct_results(results.where(FAILED)).select(
+    return distinct_results(results.where(failed())).select(
         "result_id", "run_id", "project", "test_class", "test_name", "result", "message"
     )
 
@@ -118,7 +122,7 @@ def test_run_summary(spark: SparkSession, root: str) -> DataFrame:
     runs, results, loads = (read_table(spark, root, t) for t in ("test_runs", "test_results", "load_runs"))
     outcome = distinct_results(results).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("tests"),
-        F.count_if(FAILED).alias("failures"),
+        F.count_if(failed()).alias("failures"),
         F.count_if(F.col("result").isNull()).alias("unknown"),
         F.sum("duration_ms").alias("duration_ms"),
     )
@@ -150,7 +154,7 @@ def flaky_tests(spark: SparkSession, root: str) -> DataFrame:
     results = distinct_results(read_table(spark, root, "test_results"))
     agg = results.groupBy(*TEST_KEY).agg(
         F.count_if(R.is_pass(F.col("result"))).alias("passes"),
-        F.count_if(FAILED).alias("failures"),
+        F.count_if(failed()).alias("failures"),
         F.max_by("result", F.struct("finished_at", "result_id")).alias("last_result"),
     )
     return agg.where((F.col("passes") > 0) & (F.col("failures") > 0))
@@ -171,7 +175,7 @@ def slowest_tests_topk(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def most_failing_tests_topk(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The ``k`` tests with the most failures across all projects."""
-    results = distinct_results(read_table(spark, root, "test_results").where(FAILED))
+    results = distinct_results(read_table(spark, root, "test_results").where(failed()))
     counts = results.groupBy(*TEST_KEY).agg(F.count(F.lit(1)).alias("failures"))
     order = [F.desc("failures"), F.asc("project"), F.asc("test_class"), F.asc("test_name")]
     top = counts.orderBy(*order).limit(k)
@@ -183,7 +187,7 @@ def most_failing_tests_topk(spark: SparkSession, root: str, k: int = 20) -> Data
 def failure_trend(results: DataFrame) -> DataFrame:
     """Results, failures and failure rate per project and day of ``finished_at``."""
     daily = results.groupBy("project", F.to_date("finished_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("results"), F.count_if(FAILED).alias("failures")
+        F.count(F.lit(1)).alias("results"), F.count_if(failed()).alias("failures")
     )
     return daily.withColumn("failure_rate", F.col("failures") / F.col("results"))
 

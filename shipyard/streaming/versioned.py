@@ -1,0 +1,65 @@
+"""A table kept as numbered complete versions, one per micro-batch.
+
+Batch ``b`` writes ``<path>/v=<b>``; the writer's commit leaves a ``_SUCCESS``
+marker, and readers take the highest version that has one.  A micro-batch that is
+replayed after a restart writes the same version again from the same input, so
+the table never double counts and never exposes a half-written version.  Old
+versions written by this process are removed once two newer ones are complete.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keep = keep
+        self._written: list[int] = []
+
+    def _dir(self, version: int) -> str:
+        return f"{self.path}/v={version:012d}"
+
+    def complete_versions(self) -> list[int]:
+        fs, root, jvm = _fs(self.spark, self.path)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def latest_before(self, version: int) -> int | None:
+        older = [v for v in self.complete_versions() if v < version]
+        return older[-1] if older else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        versions = self.complete_versions()
+        if version is None:
+            version = versions[-1] if versions else None
+        if version is None:
+            return None
+        return self.spark.read.parquet(self._dir(version))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self._dir(version))
+        self._written.append(version)
+        self._prune()
+
+    def _prune(self) -> None:
+        """Drop versions this process wrote that are older than the newest ``keep``."""
+        fs, _, jvm = _fs(self.spark, self.path)
+        done = sorted(set(self._written))
+        for v in done[: -self.keep]:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._dir(v)), True)
+            self._written.remove(v)
