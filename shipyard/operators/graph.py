@@ -13,37 +13,41 @@ from pyspark.sql import functions as F
 from shipyard.workspace import checkpoint_root
 
 
+# Rounds chained lazily before their result is checkpointed and tested for change;
+# a lost executor repeats at most this many rounds.
+ROUNDS_PER_CHECKPOINT = 4
+
+
 def chain_levels(nodes: DataFrame, edges: DataFrame, cap: int = 30) -> DataFrame:
     """``(id, level)``: 1 + the longest chain of edges starting at the node, at most ``cap``.
 
     ``edges`` holds ``(src, dst)`` without self loops.  Levels only grow, and a node can
     grow only after one of its successors grew, so each round propagates just the
     nodes that changed in the round before.  Nodes on or upstream of a cycle reach
-    ``cap`` after ``cap - 1`` rounds.
+    ``cap`` after ``cap - 1`` rounds.  Rounds are chained lazily and checkpointed
+    every ``ROUNDS_PER_CHECKPOINT`` rounds, where the loop also stops once a whole
+    group of rounds changed nothing.
     """
     checkpoint_root(nodes.sparkSession)
-    level = nodes.select("id", F.lit(1).alias("level")).checkpoint()
-    changed = level
-    for _ in range(cap - 1):
+    state = nodes.select("id", F.lit(1).alias("level"), F.lit(True).alias("grew")).checkpoint()
+    for round_no in range(cap - 1):
+        changed = state.where("grew").select(F.col("id").alias("dst"), "level")
         reached = (
-            edges.join(changed.select(F.col("id").alias("dst"), "level"), "dst")
+            edges.join(changed, "dst")
             .groupBy(F.col("src").alias("id"))
             .agg(F.least(F.max("level") + 1, F.lit(cap)).alias("cand"))
         )
-        step = (
-            level.join(reached, "id", "left")
-            .select(
-                "id",
-                F.greatest("level", F.coalesce("cand", F.lit(0))).alias("level"),
-                F.coalesce(F.col("cand") > F.col("level"), F.lit(False)).alias("grew"),
-            )
-            .checkpoint()
+        state = state.join(reached, "id", "left").select(
+            "id",
+            F.greatest("level", F.coalesce("cand", F.lit(0))).alias("level"),
+            F.coalesce(F.col("cand") > F.col("level"), F.lit(False)).alias("grew"),
         )
-        changed = step.where("grew").select("id", "level")
-        level = step.select("id", "level")
-        if changed.isEmpty():
-            break
-    return level
+        last = round_no == cap - 2
+        if round_no % ROUNDS_PER_CHECKPOINT == ROUNDS_PER_CHECKPOINT - 1 or last:
+            state = state.checkpoint()
+            if last or state.where("grew").isEmpty():
+                break
+    return state.select("id", "level")
 
 
 def reachability(edges: DataFrame) -> DataFrame:

@@ -11,14 +11,14 @@ deployed.  Statement text is data here and is never executed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipyard.functions import paths as P
+from shipyard.functions import text as TX
 from shipyard.operators import files as FO
 from shipyard.operators import scripts as SO
+from shipyard.operators.fence import with_columns_once
 from shipyard.operators.ordering import number_within
 from shipyard.sources.tables import read_table
 from shipyard.workspace import scratch_path
@@ -51,32 +51,73 @@ def decoded_candidates(repo_files: DataFrame, projects: DataFrame) -> DataFrame:
     return FO.with_encoding(typed_current_files(repo_files, projects))
 
 
-def normalized_candidates(decoded: DataFrame) -> DataFrame:
-    """Decodable candidates normalised; ``error`` is ``empty`` for blank text."""
-    ok = decoded.where(F.col("error").isNull()).drop("error")
-    return SO.normalize_scripts(ok)
-
+def assess(decoded: DataFrame) -> DataFrame:
+    """Take every decoded candidate through normalisation and cutting in one row pipeline.
 
-def module_statements(normalized: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Extracted and resolved modules without error, with ``module_name``."""
-    modules = SO.extract_modules(
-        normalized.where(F.col("error").isNull() & F.col("module_type").isin(*SO.MODULE_TYPES))
+    Adds ``content`` (normalised text), ``norm_error``, ``body`` (module text from its
+    marker to the next GO line), ``extract_error``, the ``reject_stage`` and
+    ``reject_error`` of a file an upgrade cannot use, and ``statements``: the module
+    body, or the script's non-empty batches.  Plan rows and rejects both come from
+    this one pass, so the bytes are decoded and normalised once per file.
+    """
+    ok = F.col("error").isNull()
+    blank = TX.is_blank(F.col("text"))
+    is_module = F.col("module_type").isin(*SO.MODULE_TYPES)
+    normalized = with_columns_once(
+        decoded,
+        {
+            "content": F.when(ok & ~blank, TX.normalize_text(F.col("text"), F.col("module_type"))),
+            "norm_error": F.when(ok & blank, F.lit("empty")),
+        },
+    )
+    cut = with_columns_once(
+        normalized,
+        {"body": F.when(is_module & F.col("content").isNotNull(), TX.extract_module(F.col("content"), F.col("module_type")))},
+    )
+    extract_error = F.when(is_module & F.col("content").isNotNull() & F.col("body").isNull(), F.lit("no marker"))
+    stage = (
+        F.when(F.col("error").isNotNull(), F.lit("decode"))
+        .when(F.col("norm_error").isNotNull(), F.lit("normalize"))
+        .when(F.col("extract_error").isNotNull(), F.lit("extract"))
+    )
+    statements = F.when(is_module, F.array(F.col("body"))).otherwise(TX.split_batches(F.col("content")))
+    return (
+        cut.withColumn("extract_error", extract_error)
+        .withColumn("reject_stage", stage)
+        .withColumn("reject_error", F.coalesce("error", "norm_error", "extract_error"))
+        .withColumn("statements", F.when(F.col("reject_stage").isNull(), statements))
     )
-    good = FO.path_parts(modules.where(F.col("error").isNull()))
-    return SO.resolve_ddl(good, catalog)
 
 
-def script_batches(normalized: DataFrame) -> DataFrame:
-    scripts = normalized.where(F.col("error").isNull() & (F.col("module_type") == "sc"))
-    return SO.split_batches(FO.path_parts(scripts))
+def assessed_candidates(repo_files: DataFrame, projects: DataFrame) -> DataFrame:
+    return assess(decoded_candidates(repo_files, projects))
 
 
-def plan_rows(normalized: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Unnumbered plan rows: one per module and one per script batch."""
-    cols = ["project", "sortby", "module_type", "module_name", "file_path", "ident", "action", "sql_statement"]
-    modules = module_statements(normalized, catalog).withColumn("ident", F.lit(1)).select(*cols)
-    scripts = script_batches(normalized).withColumn("action", F.lit("run")).select(*cols)
-    return modules.unionByName(scripts)
+def plan_rows(assessed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Unnumbered plan rows: one per module and one per script batch.
+
+    Modules take ``create`` or ``alter`` by a lookup of their name in the project's
+    catalog (a left join against the distinct names, which AQE broadcasts when small).
+    """
+    is_module = F.col("module_type").isin(*SO.MODULE_TYPES)
+    rows = assessed.where(F.col("reject_stage").isNull()).select(
+        "project", "sortby", "module_type", "file_path",
+        F.posexplode("statements").alias("__pos", "__stmt"),
+    )
+    rows = FO.path_parts(rows).withColumn("__name", F.when(is_module, F.lower("module_name")))
+    names = SO.catalog_names(catalog).withColumn("__exists", F.lit(True))
+    joined = rows.join(names, ["project", "__name"], "left")
+    action = (
+        F.when(~is_module, F.lit("run"))
+        .when(F.col("__exists").isNotNull(), F.lit("alter"))
+        .otherwise(F.lit("create"))
+    )
+    return joined.select(
+        "project", "sortby", "module_type", "module_name", "file_path",
+        (F.col("__pos") + 1).cast("int").alias("ident"),
+        action.alias("action"),
+        F.when(is_module, TX.leading_verb_replaced(F.col("__stmt"), action)).otherwise(F.col("__stmt")).alias("sql_statement"),
+    )
 
 
 def number_plan(rows: DataFrame) -> DataFrame:
@@ -85,18 +126,10 @@ def number_plan(rows: DataFrame) -> DataFrame:
     return numbered.select(*PLAN_COLUMNS)
 
 
-def rejects(decoded: DataFrame, normalized: DataFrame) -> DataFrame:
+def rejects(assessed: DataFrame) -> DataFrame:
     """Candidates an upgrade cannot use, with the failing stage and reason."""
-    at_decode = decoded.where(F.col("error").isNotNull()).withColumn("stage", F.lit("decode"))
-    at_normalize = normalized.where(F.col("error").isNotNull()).withColumn("stage", F.lit("normalize"))
-    extracted = SO.extract_modules(
-        normalized.where(F.col("error").isNull() & F.col("module_type").isin(*SO.MODULE_TYPES))
-    )
-    at_extract = extracted.where(F.col("error").isNotNull()).withColumn("stage", F.lit("extract"))
-    return (
-        at_decode.select(*REJECT_COLUMNS)
-        .unionByName(at_normalize.select(*REJECT_COLUMNS))
-        .unionByName(at_extract.select(*REJECT_COLUMNS))
+    return assessed.where(F.col("reject_stage").isNotNull()).select(
+        "project", "file_path", "module_type", F.col("reject_stage").alias("stage"), F.col("reject_error").alias("error")
     )
 
 
@@ -131,43 +164,31 @@ def summary(projects: DataFrame, counts: DataFrame, plan: DataFrame, rejected: D
     )
 
 
-@dataclass
-class UpgradeOutputs:
-    plan: DataFrame
-    rejects: DataFrame
-    summary: DataFrame
+def upgrade_summary_of(repo_files: DataFrame, projects: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per-project summary; statements are counted without numbering them."""
+    assessed = assessed_candidates(repo_files, projects)
+    return summary(projects, file_counts(repo_files, projects), plan_rows(assessed, catalog), rejects(assessed))
 
 
-def build_upgrade(repo_files: DataFrame, projects: DataFrame, catalog: DataFrame) -> UpgradeOutputs:
-    """Plan, rejects and summary of an upgrade of every project, as lazy DataFrames."""
-    decoded = decoded_candidates(repo_files, projects)
-    normalized = normalized_candidates(decoded)
-    plan = number_plan(plan_rows(normalized, catalog))
-    rejected = rejects(decoded, normalized)
-    counts = file_counts(repo_files, projects)
-    return UpgradeOutputs(plan, rejected, summary(projects, counts, plan, rejected))
-
-
-def write_upgrade(spark: SparkSession, root: str, out: str) -> UpgradeOutputs:
+def write_upgrade(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Plan every project's upgrade and write ``plan``, ``rejects`` and ``summary`` under ``out``.
 
-    The decoded candidates are staged once in the checkpoint folder, so plan and
-    rejects read them instead of recomputing the current-version shuffle.
+    The assessed candidates are staged once in the checkpoint folder, so plan, rejects
+    and summary read them instead of repeating the current-version shuffle and decoding.
+    Returns the plan as written.
     """
     repo_files, projects, catalog = (read_table(spark, root, t) for t in ("repo_files", "projects", "catalog_objects"))
     stage = scratch_path(spark, "upgrade-candidates")
-    decoded_candidates(repo_files, projects).write.parquet(stage)
-    decoded = spark.read.parquet(stage)
-    normalized = normalized_candidates(decoded)
-    plan = number_plan(plan_rows(normalized, catalog))
-    plan.write.mode("overwrite").parquet(f"{out}/plan")
-    rejected = rejects(decoded, normalized)
-    rejected.write.mode("overwrite").parquet(f"{out}/rejects")
+    assessed_candidates(repo_files, projects).drop("content", "text").write.parquet(stage)
+    assessed = spark.read.parquet(stage)
+    number_plan(plan_rows(assessed, catalog)).write.mode("overwrite").parquet(f"{out}/plan")
+    rejects(assessed).write.mode("overwrite").parquet(f"{out}/rejects")
     plan_back = spark.read.parquet(f"{out}/plan")
     rejects_back = spark.read.parquet(f"{out}/rejects")
-    summ = summary(projects, file_counts(repo_files, projects), plan_back, rejects_back)
-    summ.write.mode("overwrite").parquet(f"{out}/summary")
-    return UpgradeOutputs(plan_back, rejects_back, spark.read.parquet(f"{out}/summary"))
+    summary(projects, file_counts(repo_files, projects), plan_back, rejects_back).write.mode("overwrite").parquet(
+        f"{out}/summary"
+    )
+    return plan_back
 
 
 # ----------------------------------------------------------------------------
@@ -181,21 +202,19 @@ def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 def upgrade_plan(spark: SparkSession, root: str) -> DataFrame:
     """Every statement an upgrade applies to each project's database, in order."""
     repo_files, projects, catalog = _t(spark, root, "repo_files", "projects", "catalog_objects")
-    normalized = normalized_candidates(decoded_candidates(repo_files, projects))
-    return number_plan(plan_rows(normalized, catalog))
+    return number_plan(plan_rows(assessed_candidates(repo_files, projects), catalog))
 
 
 def upgrade_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Script files an upgrade cannot use, with the stage and reason."""
     repo_files, projects = _t(spark, root, "repo_files", "projects")
-    decoded = decoded_candidates(repo_files, projects)
-    return rejects(decoded, normalized_candidates(decoded))
+    return rejects(assessed_candidates(repo_files, projects))
 
 
 def upgrade_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per project: files found, kept, classified, statements, rejects and deployability."""
     repo_files, projects, catalog = _t(spark, root, "repo_files", "projects", "catalog_objects")
-    return build_upgrade(repo_files, projects, catalog).summary
+    return upgrade_summary_of(repo_files, projects, catalog)
 
 
 def latest_file_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -240,30 +259,35 @@ def classify_scripts(spark: SparkSession, root: str) -> DataFrame:
 def normalize_scripts(spark: SparkSession, root: str) -> DataFrame:
     """Normalised text of every decodable candidate script."""
     repo_files, projects = _t(spark, root, "repo_files", "projects")
-    normalized = normalized_candidates(decoded_candidates(repo_files, projects))
-    return normalized.select("project", "file_path", "module_type", "content", "error")
+    assessed = assessed_candidates(repo_files, projects).where(F.col("error").isNull())
+    return assessed.select("project", "file_path", "module_type", "content", F.col("norm_error").alias("error"))
 
 
 def extract_modules(spark: SparkSession, root: str) -> DataFrame:
     """Module definitions cut out of the normalised candidates (plain scripts unchanged)."""
     repo_files, projects = _t(spark, root, "repo_files", "projects")
-    normalized = normalized_candidates(decoded_candidates(repo_files, projects))
-    good = normalized.where(F.col("error").isNull())
-    return SO.extract_modules(good).select("project", "file_path", "module_type", "content", "error")
+    assessed = assessed_candidates(repo_files, projects).where(F.col("content").isNotNull())
+    content = F.when(F.col("module_type") == "sc", F.col("content")).otherwise(F.col("body"))
+    return assessed.select("project", "file_path", "module_type", content.alias("content"), F.col("extract_error").alias("error"))
 
 
 def split_batches(spark: SparkSession, root: str) -> DataFrame:
     """Batches of the plain candidate scripts, numbered from 1."""
     repo_files, projects = _t(spark, root, "repo_files", "projects")
-    normalized = normalized_candidates(decoded_candidates(repo_files, projects))
-    scripts = normalized.where(F.col("error").isNull() & (F.col("module_type") == "sc"))
-    return SO.split_batches(scripts).select("project", "file_path", "ident", "sql_statement")
+    scripts = assessed_candidates(repo_files, projects).where(
+        F.col("reject_stage").isNull() & (F.col("module_type") == "sc")
+    )
+    return scripts.select(
+        "project", "file_path", F.posexplode("statements").alias("__pos", "sql_statement")
+    ).select("project", "file_path", (F.col("__pos") + 1).cast("int").alias("ident"), "sql_statement")
 
 
 def resolve_ddl(spark: SparkSession, root: str) -> DataFrame:
     """Create-or-alter choice and rewritten statement of every candidate module."""
     repo_files, projects, catalog = _t(spark, root, "repo_files", "projects", "catalog_objects")
-    normalized = normalized_candidates(decoded_candidates(repo_files, projects))
-    return module_statements(normalized, catalog).select(
+    modules = assessed_candidates(repo_files, projects).where(
+        F.col("reject_stage").isNull() & F.col("module_type").isin(*SO.MODULE_TYPES)
+    ).withColumn("content", F.col("body"))
+    return SO.resolve_ddl(FO.path_parts(modules), catalog).select(
         "project", "file_path", "module_name", "object_exists", "action", "sql_statement"
     )

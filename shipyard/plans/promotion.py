@@ -26,7 +26,7 @@ def dev_promotion(spark: SparkSession, root: str) -> DataFrame:
     """Test-gated promotion decision per project; nothing is executed."""
     names = ("projects", "repo_files", "catalog_objects", "test_runs", "test_results", "load_runs")
     projects, repo_files, catalog, runs, results, loads = (read_table(spark, root, t) for t in names)
-    summ = D.build_upgrade(repo_files, projects, catalog).summary
+    summ = D.upgrade_summary_of(repo_files, projects, catalog)
     framework = TT.framework_decisions(repo_files, projects)
     gate = TT.gate(projects, runs, results, loads)
     return promotion(projects, summ, framework, gate).select(
@@ -39,7 +39,7 @@ def project_health_report(spark: SparkSession, root: str) -> DataFrame:
     names = ("projects", "repo_files", "catalog_objects", "test_runs", "test_results", "load_runs", "backup_sets", "db_settings")
     projects, repo_files, catalog, runs, results, loads, sets, settings = (read_table(spark, root, t) for t in names)
     last_commit = repo_files.groupBy("project").agg(F.max("committed_at").alias("last_commit_at"))
-    summ = D.build_upgrade(repo_files, projects, catalog).summary
+    summ = D.upgrade_summary_of(repo_files, projects, catalog)
     gate = TT.gate(projects, runs, results, loads)
     framework = TT.framework_decisions(repo_files, projects)
     full = sets.where(F.col("backup_type") == 1).groupBy("database_name").agg(F.max("backup_finish").alias("last_full"))

@@ -142,11 +142,10 @@ def stage_file_counts(spark: SparkSession, root: str) -> DataFrame:
 def module_name_check(spark: SparkSession, root: str) -> DataFrame:
     """Modules whose file name differs (case ignored) from the object name they declare."""
     repo_files, projects = (read_table(spark, root, t) for t in ("repo_files", "projects"))
-    normalized = D.normalized_candidates(D.decoded_candidates(repo_files, projects))
-    modules = SO.extract_modules(
-        normalized.where(F.col("error").isNull() & F.col("module_type").isin(*SO.MODULE_TYPES))
-    ).where(F.col("error").isNull())
-    named = FO.path_parts(modules).withColumn("declared_name", TX.declared_name(F.col("content")))
+    modules = D.assessed_candidates(repo_files, projects).where(
+        F.col("reject_stage").isNull() & F.col("module_type").isin(*SO.MODULE_TYPES)
+    )
+    named = FO.path_parts(modules).withColumn("declared_name", TX.declared_name(F.col("body")))
     return named.where(F.lower("declared_name") != F.lower("module_name")).select(
         "project", "file_path", "module_name", "declared_name"
     )
@@ -184,8 +183,7 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
 def statement_reuse_across_projects(spark: SparkSession, root: str) -> DataFrame:
     """Planned statements that appear verbatim in the plans of two or more projects."""
     repo_files, projects, catalog = (read_table(spark, root, t) for t in ("repo_files", "projects", "catalog_objects"))
-    normalized = D.normalized_candidates(D.decoded_candidates(repo_files, projects))
-    rows = D.plan_rows(normalized, catalog).select(
+    rows = D.plan_rows(D.assessed_candidates(repo_files, projects), catalog).select(
         "project",
         F.sha2(F.encode("sql_statement", "UTF-8"), 256).alias("statement_sha256"),
         F.char_length("sql_statement").alias("statement_length"),

@@ -198,10 +198,9 @@ def upgrade_plan_stream(
         stage = fresh if untouched is None else untouched.unionByName(fresh)
         current.write(stage, batch_id)
         now = current.read(batch_id).join(touched, "project", "left_semi")
-        decoded = FO.with_encoding(now)
-        normalized = D.normalized_candidates(decoded)
-        new_plan = D.number_plan(D.plan_rows(normalized, catalog))
-        new_rejects = D.rejects(decoded, normalized)
+        assessed = D.assess(FO.with_encoding(now))
+        new_plan = D.number_plan(D.plan_rows(assessed, catalog))
+        new_rejects = D.rejects(assessed)
         old_plan = plan.read(plan.latest_before(batch_id)) if plan.latest_before(batch_id) is not None else None
         old_rej = rejected.read(rejected.latest_before(batch_id)) if rejected.latest_before(batch_id) is not None else None
         if old_plan is not None:
