@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 
 from shipyard.functions import paths as P
 from shipyard.operators import files as FO
+from shipyard.operators.paths import ancestor_dirs, comparable, validate_paths
 from shipyard.operators.ordering import number_within
 from shipyard.sources.tables import read_table
 
 
-def comparable(path: Column) -> Column:
-    """Folded path without trailing separators, the form in which paths are compared."""
-    return F.rtrim(P.folded(path), F.lit("\\"))
-
-
 def database_folder(root: Column) -> Column:
     """``root`` + ``database\\`` unless ``root`` (case ignored, trailing ``\\`` ignored) ends in ``database``."""
     ends = F.lower(F.rtrim(root, F.lit("\\"))).endswith("database")
@@ -43,38 +39,6 @@ def current_paths(repo_files: DataFrame, projects: DataFrame) -> DataFrame:
     return rows.select("project", comparable(F.col("file_path")).alias("path_key")).distinct()
 
 
-def ancestor_dirs(paths: DataFrame) -> DataFrame:
-    """Distinct proper ancestors ``(project, path_key)`` of the comparable paths."""
-    parts = F.split(F.col("path_key"), r"\\")
-    idx = F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1)))
-    ancestors = F.transform(idx, lambda i: F.array_join(F.slice(parts, 1, i), "\\"))
-    exploded = paths.where(F.size(parts) > 1).select("project", F.explode(ancestors).alias("a"))
-    return exploded.select("project", F.rtrim("a", F.lit("\\")).alias("path_key")).where(F.col("path_key") != "").distinct()
-
-
-def validate(expected: DataFrame, files: DataFrame, dirs: DataFrame) -> DataFrame:
-    """Existence flags and return code of ``expected`` (project, path, expect_file, expect_directory)."""
-    key = F.when(F.length(F.trim("path")) > 0, comparable(F.col("path")))
-    e = expected.withColumn("path_key", key)
-    found = (
-        e.join(files.withColumn("is_file", F.lit(True)), ["project", "path_key"], "left")
-        .join(dirs.withColumn("is_directory", F.lit(True)), ["project", "path_key"], "left")
-        .withColumn("is_file", F.coalesce("is_file", F.lit(False)))
-        .withColumn("is_directory", F.coalesce("is_directory", F.lit(False)))
-    )
-    contradicts = (
-        (F.col("expect_file").isNotNull() & (F.col("expect_file") != F.col("is_file")))
-        | (F.col("expect_directory").isNotNull() & (F.col("expect_directory") != F.col("is_directory")))
-    )
-    rc = (
-        F.when(F.col("path_key").isNull(), F.lit(-1))
-        .when(~F.col("is_file") & ~F.col("is_directory"), F.lit(-1))
-        .when(contradicts, F.lit(-1))
-        .otherwise(F.lit(0))
-    )
-    return found.withColumn("return_code", rc.cast("int"))
-
-
 def path_validation(spark: SparkSession, root: str) -> DataFrame:
     """Does every test script the loader tried to load exist as a file in the checkout?"""
     load_runs, repo_files, projects = (read_table(spark, root, t) for t in ("load_runs", "repo_files", "projects"))
@@ -82,7 +46,7 @@ def path_validation(spark: SparkSession, root: str) -> DataFrame:
         "project", "path", F.lit(True).alias("expect_file"), F.lit(None).cast("boolean").alias("expect_directory")
     )
     files = current_paths(repo_files, projects)
-    checked = validate(expected, files, ancestor_dirs(files))
+    checked = validate_paths(expected, files, ancestor_dirs(files))
     return checked.select("project", "path", "is_file", "is_directory", "return_code")
 
 
@@ -97,7 +61,7 @@ def project_root_validation(spark: SparkSession, root: str) -> DataFrame:
         F.lit(True).alias("expect_directory"),
     )
     files = current_paths(repo_files, projects)
-    checked = validate(expected, files, ancestor_dirs(files))
+    checked = validate_paths(expected, files, ancestor_dirs(files))
     return checked.select("project", "path", "is_file", "is_directory", "return_code")
 
 
