@@ -179,3 +179,49 @@ def upgrade(root):
         for p in projects
     ]
     return plan, rejects, summary
+
+
+def current_candidates(root):
+    """Current default-branch .sql files kept and classified, with decode/normalize/extract results."""
+    projects = rows(root, "projects")
+    default = {p["project"]: p["default_branch"] for p in projects}
+    out = []
+    for (project, branch, path), r in latest(rows(root, "repo_files")).items():
+        if default.get(project) != branch or extension(file_name(path)).lower() != "sql" or excluded(path):
+            continue
+        cls = classify(path)
+        if cls is None:
+            continue
+        enc, text, err = decode(r["content"])
+        item = {"project": project, "file_path": path, "sortby": cls[0], "module_type": cls[1], "error": err,
+                "content": None, "norm_error": None, "body": None, "extract_error": None}
+        if err is None:
+            item["content"], item["norm_error"] = normalize(text, cls[1])
+        if item["content"] is not None and cls[1] != "sc":
+            item["body"], item["extract_error"] = extract(item["content"], cls[1])
+        out.append(item)
+    return out
+
+
+def declared_name(body):
+    m = re.match(r"(?:create|alter) (?:procedure|function|view|trigger|table) *([^ \t\r\n(]*)", body, flags=re.I | A)
+    token = (m.group(1) if m else "").replace("[", "").replace("]", "")
+    return token.rsplit(".", 1)[-1]
+
+
+def version_of(text):
+    i = re.search(r"Version = '", text, flags=re.I | A)
+    if not i:
+        return None
+    m = re.match(r"(\d+(?:\.\d+){2,})'", text[i.end():], flags=A)
+    return m.group(1) if m else None
+
+
+def version_tuple(v):
+    return [int(x) if x.isdigit() else 0 for x in v.split(".")]
+
+
+def greater(a, b):
+    pa, pb = version_tuple(a), version_tuple(b)
+    n = max(len(pa), len(pb))
+    return pa + [0] * (n - len(pa)) > pb + [0] * (n - len(pb))
