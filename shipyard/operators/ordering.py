@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,13 +44,17 @@ def number_within(
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group] + _sort_cols(order)
+    # Range partitioning samples its input in a pass of its own; keep the input so the
+    # sample and the checkpoint do not both recompute it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     tagged = (
-        df.repartitionByRange(n, *keys)
+        source.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_MID, F.monotonically_increasing_id())
         .withColumn(_PART, F.spark_partition_id())
         .checkpoint(eager=True)
     )
+    source.unpersist()
     slices = tagged.groupBy(_PART, *group).agg(F.min(_MID).alias("__first"), F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
@@ -85,3 +90,47 @@ def top_k_within(
         .where(F.col(out) <= k)
         .drop("__salt", "__r")
     )
+
+
+_RUNNING = {"sum": F.sum, "max": F.max}
+
+
+def running_within(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    aggregates: dict[str, tuple[str, str]],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Running aggregates per ``group`` in ``order`` (current row included), parallel for hot groups.
+
+    ``aggregates`` maps an output column to ``("sum" | "max", input column)``.  Rows are
+    range-partitioned on ``group + order`` and checkpointed so each slice is stable; a
+    window over ``(slice, group)`` gives the running value inside a slice, and a small
+    table of per-slice totals gives what earlier slices of the group carry in.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group] + _sort_cols(order)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    sliced = source.repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    source.unpersist()
+    inside = Window.partitionBy(_PART, *group).orderBy(*_sort_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    local = sliced.select(
+        "*", *[_RUNNING[fn](F.col(c)).over(inside).alias(f"__l_{out}") for out, (fn, c) in aggregates.items()]
+    )
+    totals = sliced.groupBy(_PART, *group).agg(
+        *[_RUNNING[fn](F.col(c)).alias(f"__t_{out}") for out, (fn, c) in aggregates.items()]
+    )
+    earlier = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        _PART, *group,
+        *[_RUNNING[fn](F.col(f"__t_{out}")).over(earlier).alias(f"__c_{out}") for out, (fn, _) in aggregates.items()],
+    )
+    joined = local.join(carry, [_PART, *group], "left")
+    for out, (fn, _) in aggregates.items():
+        loc, car = F.col(f"__l_{out}"), F.col(f"__c_{out}")
+        value = loc + F.coalesce(car, F.lit(0)) if fn == "sum" else F.greatest(loc, car)
+        joined = joined.withColumn(out, value).drop(f"__l_{out}", f"__c_{out}")
+    return joined.drop(_PART)

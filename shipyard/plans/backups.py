@@ -121,9 +121,13 @@ def latest_backup_set(spark: SparkSession, root: str) -> DataFrame:
     return choose_sets(requests, sets)
 
 
-def relocate(requests: DataFrame, sets: DataFrame, files: DataFrame) -> DataFrame:
-    """New logical name and path of every file of each request's chosen set, with errors."""
-    chosen = choose_sets(requests, sets).where(F.col("set_id").isNotNull()).select("request_id", "set_id")
+def relocate(requests: DataFrame, sets: DataFrame, files: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """New logical name and path of every file of each request's chosen set, with errors.
+
+    ``chosen`` is the output of :func:`choose_sets` when the caller has it already.
+    """
+    chosen = chosen if chosen is not None else choose_sets(requests, sets)
+    chosen = chosen.where(F.col("set_id").isNotNull()).select("request_id", "set_id")
     req = requests.select(
         "request_id",
         F.coalesce(_blank_to_null(F.col("new_name")), F.col("database_name")).alias("target"),
@@ -160,7 +164,7 @@ def restore_plan(spark: SparkSession, root: str) -> DataFrame:
     """Dry run of every restore request: chosen set, target name, file count and validity."""
     requests, sets, files = (read_table(spark, root, t) for t in ("db_requests", "backup_sets", "backup_files"))
     chosen = choose_sets(requests, sets)
-    per_request = relocate(requests, sets, files).groupBy("request_id").agg(
+    per_request = relocate(requests, sets, files, chosen).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(F.col("error") == "unmatched").alias("unmatched"),
         F.count_if(F.col("error") == "collision").alias("collisions"),
@@ -229,26 +233,31 @@ def backup_freshness(spark: SparkSession, root: str, as_of: dt.datetime = FRESHN
 def restore_as_of(spark: SparkSession, root: str) -> DataFrame:
     """For each restore request, the newest full backup of its database finished by the request time.
 
-    An as-of join without pairing: requests and full sets of a database are put in one
-    time order, and each request takes the last set before it from a running window.
+    An as-of join without pairing requests with sets: requests and full sets of a
+    database are put on one timeline (a set before a request at the same instant),
+    and each request takes the running maximum of ``(backup_finish, set_id)`` of the
+    sets before it.  The running maximum is computed in range slices, so a database
+    with a huge backup history is spread over many tasks.
     """
+    from shipyard.operators.ordering import running_within
+
     requests, sets = (read_table(spark, root, t) for t in ("db_requests", "backup_sets"))
+    no_set = F.lit(None).cast("struct<backup_finish:timestamp_ntz,set_id:bigint>")
     req = requests.where(F.col("kind") == "restore").select(
         "request_id", F.lower("database_name").alias("db_k"), F.col("requested_at").alias("t"),
-        F.lit(1).alias("tag"), F.lit(None).cast("long").alias("set_id"), F.lit(None).cast("timestamp_ntz").alias("backup_finish"),
+        F.lit(1).alias("tag"), F.lit(None).cast("long").alias("set_id"), no_set.alias("found"),
     )
     full = sets.where(F.col("backup_type") == FULL).select(
-        F.lit(None).cast("long").alias("request_id"), F.lower("database_name").alias("db_k"), F.col("backup_finish").alias("t"),
-        F.lit(0).alias("tag"), "set_id", "backup_finish",
+        F.lit(None).cast("long").alias("request_id"), F.lower("database_name").alias("db_k"),
+        F.col("backup_finish").alias("t"), F.lit(0).alias("tag"), "set_id",
+        F.struct("backup_finish", "set_id").alias("found"),
     )
-    timeline = Window.partitionBy("db_k").orderBy("t", "tag", "set_id").rowsBetween(Window.unboundedPreceding, 0)
-    last = F.last(F.when(F.col("tag") == 0, F.struct("backup_finish", "set_id")), ignorenulls=True).over(timeline)
-    joined = req.unionByName(full).withColumn("__last", last).where(F.col("tag") == 1)
-    return joined.select(
+    timeline = running_within(req.unionByName(full), ["db_k"], ["t", "tag", "set_id"], {"last": ("max", "found")})
+    return timeline.where(F.col("tag") == 1).select(
         "request_id",
-        F.col("__last.set_id").alias("set_id"),
-        F.col("__last.backup_finish").alias("backup_finish"),
-        F.expr("timestampdiff(SECOND, __last.backup_finish, t)").cast("long").alias("lag_seconds"),
+        F.col("last.set_id").alias("set_id"),
+        F.col("last.backup_finish").alias("backup_finish"),
+        F.expr("timestampdiff(MICROSECOND, last.backup_finish, t) div 1000000").cast("long").alias("lag_seconds"),
     )
 
 

@@ -103,19 +103,25 @@ def script_type_classifier(spark: SparkSession, root: str) -> DataFrame:
 def load_history(loads: DataFrame, runs: DataFrame) -> DataFrame:
     """Each load with the failure history known before its run started.
 
-    Project history is aggregated per run first (one row per run) and accumulated
-    over earlier runs; class history is accumulated over earlier loads of the same
-    project and class, a group bounded by the runs of one class.
+    Project history is aggregated per run first (one row per run) and accumulated over
+    earlier runs with a running sum that stays parallel for a hot project; class
+    history is accumulated over earlier loads of the same project and class, a group
+    bounded by the runs of one class.
     """
+    from shipyard.operators.ordering import running_within
+
     loads = loads.withColumn("failed", (F.col("ret_code") != 0).cast("int"))
     per_run = loads.groupBy("project", "run_id").agg(
         F.count(F.lit(1)).alias("run_loads"), F.sum("failed").alias("run_failures")
     ).join(runs.select("run_id", F.col("started_at").alias("run_started")), "run_id", "left")
-    earlier_runs = Window.partitionBy("project").orderBy("run_started", "run_id").rowsBetween(Window.unboundedPreceding, -1)
-    per_run = per_run.select(
+    running = running_within(
+        per_run, ["project"], ["run_started", "run_id"],
+        {"upto_loads": ("sum", "run_loads"), "upto_failures": ("sum", "run_failures")},
+    )
+    per_run = running.select(
         "run_id",
-        F.coalesce(F.sum("run_loads").over(earlier_runs), F.lit(0)).alias("project_loads_before"),
-        F.coalesce(F.sum("run_failures").over(earlier_runs), F.lit(0)).alias("project_failures_before"),
+        (F.col("upto_loads") - F.col("run_loads")).alias("project_loads_before"),
+        (F.col("upto_failures") - F.col("run_failures")).alias("project_failures_before"),
     )
     earlier_loads = (
         Window.partitionBy("project", F.lower("test_class")).orderBy("started_at", "load_id")

@@ -208,3 +208,18 @@ def test_normalisation_is_idempotent(spark, values, mtype):
     once = df.select(TX.normalize_text(F.col("t"), F.col("m")).alias("t"), "m")
     twice = once.select(TX.normalize_text(F.col("t"), F.col("m")).alias("t"))
     assert [r.t for r in once.collect()] == [r.t for r in twice.collect()]
+
+
+def test_running_aggregates_with_a_hot_group(spark):
+    from shipyard.operators.ordering import running_within
+
+    rows = [("hot", i, i % 3, i if i % 7 == 0 else None) for i in range(300)] + [("cold", 1, 5, 2)]
+    df = spark.createDataFrame(rows, "g string, t int, v int, m int")
+    got = {(r.g, r.t): (r.s, r.mx) for r in running_within(df, ["g"], ["t"], {"s": ("sum", "v"), "mx": ("max", "m")}, partitions=6).collect()}
+    total, best = 0, None
+    for i in range(300):
+        total += i % 3
+        if i % 7 == 0:
+            best = i
+        assert got[("hot", i)] == (total, best)
+    assert got[("cold", 1)] == (5, 2)
