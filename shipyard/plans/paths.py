@@ -65,19 +65,22 @@ def project_root_validation(spark: SparkSession, root: str) -> DataFrame:
     return checked.select("project", "path", "is_file", "is_directory", "return_code")
 
 
-def select_test_scripts(versions: DataFrame) -> DataFrame:
-    """Test class scripts directly in ``database\\tests`` (not the framework file), in load order.
+def select_test_scripts(versions: DataFrame, folder: str = "database\\tests", include_framework: bool = False) -> DataFrame:
+    """Test class scripts directly in ``folder`` (a suffix of the directory), in load order.
 
-    ``versions`` holds current file versions with a ``has_content`` flag.
+    ``versions`` holds current file versions with a ``has_content`` flag.  The folder
+    compares ignoring case with ``/`` as ``\\``; files in its subfolders are not taken.
+    The framework's own class file is left out unless ``include_framework``.
     """
     d = comparable(P.directory(F.col("file_path")))
     name = P.file_name(F.col("file_path"))
-    picked = versions.where(
-        F.col("has_content")
-        & d.endswith("database\\tests")
-        & (F.lower(P.extension(name)) == "sql")
-        & (F.lower(name) != "tsqlt.class.sql")
-    ).select("project", "file_path", F.regexp_replace(name, r"\.[^.]*$", "").alias("test_class"))
+    wanted = folder.replace("/", "\\").lower().rstrip("\\")
+    keep = F.col("has_content") & d.endswith(wanted) & (F.lower(P.extension(name)) == "sql")
+    if not include_framework:
+        keep = keep & (F.lower(name) != "tsqlt.class.sql")
+    picked = versions.where(keep).select(
+        "project", "file_path", F.regexp_replace(name, r"\.[^.]*$", "").alias("test_class")
+    )
     return number_within(picked, ["project"], ["file_path"], "load_order")
 
 
