@@ -17,7 +17,7 @@ from shipyard.operators import files as FO
 from shipyard.plans import deployment as D
 from shipyard.plans import testing as TT
 from shipyard.sources.tables import SCHEMAS
-from shipyard.streaming.versioned import VersionedTable
+from shipyard.streaming.versioned import BucketedTable, VersionedTable, bucket_of
 
 
 def read_stream(spark: SparkSession, table: str, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -45,7 +45,9 @@ def current_file_versions(
 
     The state store holds, per key, the winning row (greatest ``committed_at``, then
     ``ingested_at``, then ``file_id``) and the set of file ids seen; a late older
-    version or a redelivered row leaves both unchanged.
+    version or a redelivered row leaves both unchanged.  In update mode a batch emits
+    only the keys it changed, and only the project buckets holding them are
+    rewritten in the target.
     """
     rows = read_stream(spark, "repo_files", source, files_per_batch).where(F.col("file_path").isNotNull())
     payload = F.struct("file_id", "commit_id", "committed_at", "ingested_at", "content", "size_bytes")
@@ -53,16 +55,31 @@ def current_file_versions(
         F.max_by(payload, F.struct("committed_at", "ingested_at", "file_id")).alias("w"),
         F.collect_set("file_id").alias("ids"),
     )
-    table = VersionedTable(spark, target)
+    schema = _version_schema()
+    table = BucketedTable(spark, target, schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(*FO.FILE_KEY, "w.*", F.size("ids").cast("long").alias("versions"))
-        table.write(out.select(*FO.VERSION_COLUMNS), batch_id)
+        changed = batch.select(*FO.FILE_KEY, "w.*", F.size("ids").cast("long").alias("versions")).select(*FO.VERSION_COLUMNS)
+        touched = changed.select(bucket_of("project").alias("__b")).distinct()
+        table.write_buckets(_merge_buckets(table.read(before=batch_id), changed, FO.FILE_KEY, touched), batch_id, touched)
 
-    _run(per_key, "complete", checkpoint, write)
+    _run(per_key, "update", checkpoint, write)
     return table.read()
 
 
+def _version_schema():
+    from pyspark.sql import types as T
+
+    fields = {f.name: f for f in SCHEMAS["repo_files"].fields}
+    return T.StructType([fields[c] for c in FO.VERSION_COLUMNS if c != "versions"] + [T.StructField("versions", T.LongType())])
+
+
+def _merge_buckets(base: DataFrame, changed: DataFrame, key: list[str], touched: DataFrame) -> DataFrame:
+    """Full new contents of the buckets ``changed`` touches: their old rows with changed keys replaced."""
+    old = base.withColumn("__b", bucket_of("project")).join(touched, "__b", "left_semi").drop("__b")
+    return old.join(changed.select(*key), key, "left_anti").unionByName(changed)
+
+
 def test_gate_stream(
     spark: SparkSession, root: str, source: str, target: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -171,44 +188,41 @@ def upgrade_plan_stream(
 ) -> DataFrame:
     """Keep every project's deployment plan current while file versions arrive.
 
-    Each batch merges its rows into the current versions of the projects it touches,
-    replans only those projects and carries the other projects' plan and rejects
-    over unchanged.  Batch ``b`` builds on the last complete version before ``b``,
-    so a replayed batch produces the same tables.
+    Each batch merges its rows into the current candidate versions of the projects it
+    touches, replans only those projects and rewrites only the project buckets that
+    hold them (plan, rejects and current versions alike).  Batch ``b`` builds on the
+    complete versions before ``b``, so a replayed batch produces the same tables.
     """
+    from pyspark.sql import types as T
+
     from shipyard.sources.tables import read_table
 
     projects, catalog = (read_table(spark, root, t) for t in ("projects", "catalog_objects"))
-    current = VersionedTable(spark, f"{target.rstrip('/')}/current")
-    plan = VersionedTable(spark, f"{target.rstrip('/')}/plan")
-    rejected = VersionedTable(spark, f"{target.rstrip('/')}/rejects")
+    base = target.rstrip("/")
+    cand_schema = T.StructType(
+        [f for f in SCHEMAS["repo_files"].fields] + [T.StructField("sortby", T.IntegerType()), T.StructField("module_type", T.StringType())]
+    )
+    plan_schema = T.StructType.fromDDL(
+        "project string, step_no int, sortby int, module_type string, module_name string, file_path string, "
+        "ident int, action string, sql_statement string"
+    )
+    reject_schema = T.StructType.fromDDL("project string, file_path string, module_type string, stage string, error string")
+    current = BucketedTable(spark, f"{base}/current", cand_schema)
+    plan = BucketedTable(spark, f"{base}/plan", plan_schema)
+    rejected = BucketedTable(spark, f"{base}/rejects", reject_schema)
     rows = read_stream(spark, "repo_files", source, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrivals = D.typed_current_files(batch, projects).drop("versions")
-        touched = arrivals.select("project").distinct()
-        base_v = current.latest_before(batch_id)
-        base = current.read(base_v) if base_v is not None else None
-        if base is not None:
-            merged_in = base.join(touched, "project", "left_semi").unionByName(arrivals)
-            untouched = base.join(touched, "project", "left_anti")
-        else:
-            merged_in, untouched = arrivals, None
-        fresh = FO.latest_versions(merged_in).drop("versions")
-        stage = fresh if untouched is None else untouched.unionByName(fresh)
-        current.write(stage, batch_id)
-        now = current.read(batch_id).join(touched, "project", "left_semi")
-        assessed = D.assess(FO.with_encoding(now))
-        new_plan = D.number_plan(D.plan_rows(assessed, catalog))
-        new_rejects = D.rejects(assessed)
-        old_plan = plan.read(plan.latest_before(batch_id)) if plan.latest_before(batch_id) is not None else None
-        old_rej = rejected.read(rejected.latest_before(batch_id)) if rejected.latest_before(batch_id) is not None else None
-        if old_plan is not None:
-            new_plan = old_plan.join(touched, "project", "left_anti").unionByName(new_plan)
-        if old_rej is not None:
-            new_rejects = old_rej.join(touched, "project", "left_anti").unionByName(new_rejects)
-        plan.write(new_plan, batch_id)
-        rejected.write(new_rejects, batch_id)
+        arrivals = D.typed_current_files(batch, projects).drop("versions").select(*cand_schema.fieldNames())
+        touched = arrivals.select(bucket_of("project").alias("__b")).distinct()
+        before = current.read(before=batch_id)
+        in_touched = before.withColumn("__b", bucket_of("project")).join(touched, "__b", "left_semi").drop("__b")
+        now = FO.latest_versions(in_touched.unionByName(arrivals)).drop("versions")
+        current.write_buckets(now, batch_id, touched)
+        mine = current.read().withColumn("__b", bucket_of("project")).join(touched, "__b", "left_semi").drop("__b")
+        assessed = D.assess(FO.with_encoding(mine))
+        plan.write_buckets(D.number_plan(D.plan_rows(assessed, catalog)), batch_id, touched)
+        rejected.write_buckets(D.rejects(assessed), batch_id, touched)
 
     _run(rows, "append", checkpoint, write)
     return plan.read()

@@ -63,3 +63,74 @@ class VersionedTable:
         for v in done[: -self.keep]:
             fs.delete(jvm.org.apache.hadoop.fs.Path(self._dir(v)), True)
             self._written.remove(v)
+
+
+BUCKET = "__bucket"
+
+
+def bucket_of(project: str = "project", buckets: int = 64):
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(F.col(project)), F.lit(buckets)).cast("int")
+
+
+class BucketedTable:
+    """A table split into project buckets, each kept as numbered versions.
+
+    Batch ``b`` writes only the buckets it changed, to ``<path>/v=<b>/__bucket=<k>``;
+    the write's ``_SUCCESS`` marker completes the version.  Reading takes, per bucket,
+    the newest complete version up to a batch.  A replayed batch reads the versions
+    before it and writes its own again, so it yields the same table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema, buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.buckets = buckets
+
+    def _layout(self) -> dict[int, dict[int, str]]:
+        """``{version: {bucket: folder}}`` of complete versions."""
+        fs, root, jvm = _fs(self.spark, self.path)
+        out: dict[int, dict[int, str]] = {}
+        if not fs.exists(root):
+            return out
+        for status in fs.listStatus(root):
+            vdir = status.getPath()
+            name = vdir.getName()
+            if not name.startswith("v=") or not fs.exists(jvm.org.apache.hadoop.fs.Path(vdir, "_SUCCESS")):
+                continue
+            parts = {}
+            for child in fs.listStatus(vdir):
+                cname = child.getPath().getName()
+                if cname.startswith(f"{BUCKET}="):
+                    parts[int(cname.split("=", 1)[1])] = child.getPath().toString()
+            out[int(name[2:])] = parts
+        return out
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as of the newest complete versions (strictly before ``before`` when given)."""
+        latest: dict[int, str] = {}
+        for version, parts in sorted(self._layout().items()):
+            if before is not None and version >= before:
+                continue
+            latest.update(parts)
+        if not latest:
+            return self.spark.createDataFrame([], self.schema)
+        from pyspark.sql import functions as F
+
+        return self.spark.read.schema(self.schema).parquet(*latest.values()).where(F.col("project").isNotNull())
+
+    def write_buckets(self, rows: DataFrame, version: int, touched: DataFrame) -> None:
+        """Write the full new contents of the ``touched`` buckets (column ``__b``) as ``version``.
+
+        Every touched bucket gets one marker row with a NULL project in the same write,
+        so a bucket that became empty still gets a version of its own.
+        """
+        from pyspark.sql import functions as F
+
+        markers = touched.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields], F.col("__b").alias(BUCKET)
+        )
+        data = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, bucket_of("project", self.buckets))
+        data.unionByName(markers).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.path}/v={version:012d}")
