@@ -125,9 +125,12 @@ def restore_snapshot(
     target: str,
     position: int | None = None,
     dry_run: bool = False,
+    target_name: str | None = None,
 ) -> DataFrame:
     """Restore a set of ``database`` (highest position, or ``position``) to ``<target>/<table>``.
 
+    The report names the target ``target_name`` when given, else by its location.
+
     Every table is checked against the manifest (schema and row count) and staged in
     the checkpoint folder before any target table is replaced; tables are then
     swapped in one by one and counted again.  A dry run reports the plan and writes
@@ -149,6 +152,7 @@ def restore_snapshot(
         if _exists(spark, candidate):
             set_dir = candidate
             break
+    label = target_name or target
     report = []
     staged = {}
     for m in manifest:
@@ -156,7 +160,7 @@ def restore_snapshot(
             f"{set_dir}/{m['table_name']}"
         )
         if dry_run:
-            report.append((target, m["table_name"], m["position"], m["row_count"], None, None))
+            report.append((label, m["table_name"], m["position"], m["row_count"], None, None))
             continue
         stage = scratch_path(spark, f"restore-{m['table_name']}")
         obs = Observation(f"staged_{m['table_name']}_{uuid.uuid4().hex}")
@@ -168,6 +172,6 @@ def restore_snapshot(
         dest = f"{target.rstrip('/')}/{table_name}"
         spark.read.parquet(stage).write.mode("overwrite").parquet(dest)
         restored = spark.read.parquet(dest).count()
-        report.append((target, table_name, m["position"], m["row_count"], restored, restored == m["row_count"]))
+        report.append((label, table_name, m["position"], m["row_count"], restored, restored == m["row_count"]))
     schema = "target string, table_name string, position int, expected_rows bigint, restored_rows bigint, ok boolean"
     return spark.createDataFrame(report, schema)
