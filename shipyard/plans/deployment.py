@@ -149,14 +149,13 @@ def file_counts(repo_files: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
-def summary(projects: DataFrame, counts: DataFrame, plan: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One row per project: file counts, statements, rejects and ``deployable``."""
-    statements = plan.groupBy("project").agg(F.count(F.lit(1)).alias("statements"))
-    bad = rejected.groupBy("project").agg(F.count(F.lit(1)).alias("rejects"))
-    out = projects.select("project").join(counts, "project", "left").join(statements, "project", "left")
-    out = out.join(bad, "project", "left").fillna(
-        0, ["files_listed", "files_kept", "files_classified", "statements", "rejects"]
-    )
+def summary(projects: DataFrame, counts: DataFrame, outcome: DataFrame) -> DataFrame:
+    """One row per project: file counts, statements, rejects and ``deployable``.
+
+    ``outcome`` has ``project, statements, rejects`` per project.
+    """
+    out = projects.select("project").join(counts, "project", "left").join(outcome, "project", "left")
+    out = out.fillna(0, ["files_listed", "files_kept", "files_classified", "statements", "rejects"])
     return out.select(
         "project",
         *[F.col(c).cast("long").alias(c) for c in ("files_listed", "files_kept", "files_classified", "statements", "rejects")],
@@ -164,10 +163,23 @@ def summary(projects: DataFrame, counts: DataFrame, plan: DataFrame, rejected: D
     )
 
 
-def upgrade_summary_of(repo_files: DataFrame, projects: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per-project summary; statements are counted without numbering them."""
+def outcome_counts(assessed: DataFrame) -> DataFrame:
+    """Statements planned and files rejected per project, without building the plan rows.
+
+    A usable file contributes one statement per element of its ``statements`` array,
+    exactly the rows the plan explodes it into.
+    """
+    usable = F.col("reject_stage").isNull()
+    return assessed.groupBy("project").agg(
+        F.sum(F.when(usable, F.size("statements")).otherwise(F.lit(0))).alias("statements"),
+        F.count_if(~usable).alias("rejects"),
+    )
+
+
+def upgrade_summary_of(repo_files: DataFrame, projects: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """Per-project summary; statements are counted without numbering or exploding them."""
     assessed = assessed_candidates(repo_files, projects)
-    return summary(projects, file_counts(repo_files, projects), plan_rows(assessed, catalog), rejects(assessed))
+    return summary(projects, file_counts(repo_files, projects), outcome_counts(assessed))
 
 
 def write_upgrade(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -183,12 +195,10 @@ def write_upgrade(spark: SparkSession, root: str, out: str) -> DataFrame:
     assessed = spark.read.parquet(stage)
     number_plan(plan_rows(assessed, catalog)).write.mode("overwrite").parquet(f"{out}/plan")
     rejects(assessed).write.mode("overwrite").parquet(f"{out}/rejects")
-    plan_back = spark.read.parquet(f"{out}/plan")
-    rejects_back = spark.read.parquet(f"{out}/rejects")
-    summary(projects, file_counts(repo_files, projects), plan_back, rejects_back).write.mode("overwrite").parquet(
+    summary(projects, file_counts(repo_files, projects), outcome_counts(assessed)).write.mode("overwrite").parquet(
         f"{out}/summary"
     )
-    return plan_back
+    return spark.read.parquet(f"{out}/plan")
 
 
 # ----------------------------------------------------------------------------

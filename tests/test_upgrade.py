@@ -26,3 +26,15 @@ def test_plan_laws(spark, sf001):
         assert [r.step_no for r in steps] == list(range(1, len(steps) + 1))
         keys = [(r.sortby, r.file_path, r.ident) for r in steps]
         assert keys == sorted(keys)
+
+
+def test_write_upgrade_writes_the_three_tables(spark, sf001):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="upgrade-out-")
+    plan = D.write_upgrade(spark, sf001, out)
+    assert sorted(tuple(r) for r in plan.collect()) == sorted(tuple(r) for r in D.upgrade_plan(spark, sf001).collect())
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert sorted(tuple(r) for r in rejects.collect()) == sorted(tuple(r) for r in D.upgrade_rejects(spark, sf001).collect())
+    summary = spark.read.parquet(f"{out}/summary")
+    assert sorted(tuple(r) for r in summary.collect()) == sorted(tuple(r) for r in D.upgrade_summary(spark, sf001).collect())
