@@ -223,3 +223,21 @@ def test_running_aggregates_with_a_hot_group(spark):
             best = i
         assert got[("hot", i)] == (total, best)
     assert got[("cold", 1)] == (5, 2)
+
+
+def test_exclusion_presets(spark):
+    from shipyard.operators import scripts as SO
+
+    paths = [
+        ("p", "C:\\r\\database\\Builders\\a.sql"),
+        ("p", "c:/r/Database/TESTS/b.sql"),
+        ("p", "C:\\r\\database\\Views\\dbo.vwScheduleStartTime.sql"),
+        ("p", "C:\\r\\database\\Views\\dbo.vwOther.sql"),
+        ("p", "C:\\r\\mydatabase\\Users\\c.sql"),
+        ("p", None),
+    ]
+    df = spark.createDataFrame(paths, "project string, file_path string")
+    kept = sorted(r.file_path for r in SO.exclude_paths(df).collect())
+    assert kept == ["C:\\r\\database\\Views\\dbo.vwOther.sql", "C:\\r\\database\\Views\\dbo.vwScheduleStartTime.sql"]
+    kept = sorted(r.file_path for r in SO.exclude_paths(df, SO.APPLICATION_EXCLUSIONS).collect())
+    assert kept == ["C:\\r\\database\\Views\\dbo.vwOther.sql"]
