@@ -15,27 +15,45 @@ from shipyard.workspace import checkpoint_root
 
 # Rounds chained lazily before their result is checkpointed and tested for change;
 # a lost executor repeats at most this many rounds.
-ROUNDS_PER_CHECKPOINT = 4
+ROUNDS_PER_CHECKPOINT = 2
 
 
-def chain_levels(nodes: DataFrame, edges: DataFrame, cap: int = 30) -> DataFrame:
+def hop_pairs(edges: DataFrame, hops: int = 4) -> DataFrame:
+    """``(src, dst, h)``: the longest walk of at most ``hops`` edges from ``src`` to ``dst``.
+
+    Built by squaring (1, 2, 4, ... edges), keeping the longest length per pair; the
+    result covers only ``hops``-edge neighbourhoods, not the whole closure.
+    """
+    pairs = edges.select("src", "dst", F.lit(1).alias("h")).distinct()
+    span = 1
+    while span * 2 <= hops:
+        left = pairs.select("src", F.col("dst").alias("mid"), F.col("h").alias("h1"))
+        right = pairs.select(F.col("src").alias("mid"), "dst", F.col("h").alias("h2"))
+        longer = left.join(right, "mid").select("src", "dst", (F.col("h1") + F.col("h2")).alias("h"))
+        pairs = pairs.unionByName(longer).groupBy("src", "dst").agg(F.max("h").alias("h")).checkpoint()
+        span *= 2
+    return pairs
+
+
+def chain_levels(nodes: DataFrame, edges: DataFrame, cap: int = 30, hops: int = 4) -> DataFrame:
     """``(id, level)``: 1 + the longest chain of edges starting at the node, at most ``cap``.
 
-    ``edges`` holds ``(src, dst)`` without self loops.  Levels only grow, and a node can
-    grow only after one of its successors grew, so each round propagates just the
-    nodes that changed in the round before.  Nodes on or upstream of a cycle reach
-    ``cap`` after ``cap - 1`` rounds.  Rounds are chained lazily and checkpointed
-    every ``ROUNDS_PER_CHECKPOINT`` rounds, where the loop also stops once a whole
-    group of rounds changed nothing.
+    ``edges`` holds ``(src, dst)`` without self loops.  Each round lets a node take
+    ``h + level`` of any node it reaches by a walk of ``h <= hops`` edges (the longest
+    such walk per pair, :func:`hop_pairs`), so a chain of n edges is found in about
+    n / ``hops`` rounds.  Levels only grow, and only nodes that grew in the previous
+    round propagate.  Every value is the length of a real walk, so nodes on or
+    upstream of a cycle stop at ``cap`` and the others at their longest chain.
     """
     checkpoint_root(nodes.sparkSession)
+    pairs = hop_pairs(edges, hops)
     state = nodes.select("id", F.lit(1).alias("level"), F.lit(True).alias("grew")).checkpoint()
     for round_no in range(cap - 1):
         changed = state.where("grew").select(F.col("id").alias("dst"), "level")
         reached = (
-            edges.join(changed, "dst")
+            pairs.join(changed, "dst")
             .groupBy(F.col("src").alias("id"))
-            .agg(F.least(F.max("level") + 1, F.lit(cap)).alias("cand"))
+            .agg(F.least(F.max(F.col("level") + F.col("h")), F.lit(cap)).alias("cand"))
         )
         state = state.join(reached, "id", "left").select(
             "id",
