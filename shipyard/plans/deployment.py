@@ -19,7 +19,7 @@ from shipyard.functions import text as TX
 from shipyard.operators import files as FO
 from shipyard.operators import scripts as SO
 from shipyard.operators.fence import with_columns_once
-from shipyard.operators.ordering import number_within
+from shipyard.operators.ordering import number_within, running_within
 from shipyard.sources.tables import read_table
 from shipyard.workspace import scratch_path
 
@@ -93,15 +93,16 @@ def assessed_candidates(repo_files: DataFrame, projects: DataFrame) -> DataFrame
     return assess(decoded_candidates(repo_files, projects))
 
 
-def plan_rows(assessed: DataFrame, catalog: DataFrame) -> DataFrame:
+def plan_rows(assessed: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Unnumbered plan rows: one per module and one per script batch.
 
     Modules take ``create`` or ``alter`` by a lookup of their name in the project's
     catalog (a left join against the distinct names, which AQE broadcasts when small).
+    ``keep`` names extra input columns to carry through.
     """
     is_module = F.col("module_type").isin(*SO.MODULE_TYPES)
     rows = assessed.where(F.col("reject_stage").isNull()).select(
-        "project", "sortby", "module_type", "file_path",
+        "project", "sortby", "module_type", "file_path", *keep,
         F.posexplode("statements").alias("__pos", "__stmt"),
     )
     rows = FO.path_parts(rows).withColumn("__name", F.when(is_module, F.lower("module_name")))
@@ -113,13 +114,63 @@ def plan_rows(assessed: DataFrame, catalog: DataFrame) -> DataFrame:
         .otherwise(F.lit("create"))
     )
     return joined.select(
-        "project", "sortby", "module_type", "module_name", "file_path",
+        "project", "sortby", "module_type", "module_name", "file_path", *keep,
         (F.col("__pos") + 1).cast("int").alias("ident"),
         action.alias("action"),
         F.when(is_module, TX.leading_verb_replaced(F.col("__stmt"), action)).otherwise(F.col("__stmt")).alias("sql_statement"),
     )
 
 
+def file_facts(assessed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One narrow row per usable file: its action and the statements of earlier files of its project.
+
+    ``(project, branch, file_path, module_name, action, offset)``.  The catalog lookup
+    and the running sum of statement counts (parallel even when one project holds most
+    files) both work on these narrow rows, never on statement text.
+    """
+    is_module = F.col("module_type").isin(*SO.MODULE_TYPES)
+    files = FO.path_parts(
+        assessed.where(F.col("reject_stage").isNull()).select(
+            "project", "branch", "sortby", "module_type", "file_path", F.size("statements").alias("n")
+        )
+    ).withColumn("__name", F.when(is_module, F.lower("module_name")))
+    names = SO.catalog_names(catalog).withColumn("__exists", F.lit(True))
+    action = (
+        F.when(~is_module, F.lit("run"))
+        .when(F.col("__exists").isNotNull(), F.lit("alter"))
+        .otherwise(F.lit("create"))
+    )
+    looked_up = files.join(names, ["project", "__name"], "left").select(
+        "project", "branch", "sortby", "file_path", "module_name", "n", action.alias("action")
+    )
+    running = running_within(looked_up, ["project"], ["sortby", "file_path"], {"upto": ("sum", "n")})
+    return running.select(
+        "project", "branch", "file_path", "module_name", "action", (F.col("upto") - F.col("n")).alias("offset")
+    )
+
+
+def numbered_plan(assessed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ordered plan: ``step_no`` = statements of earlier files of the project + batch number.
+
+    Statement rows meet the per-file facts in one equi-join on the file key; they are
+    not sorted, ranked or written for the numbering.
+    """
+    is_module = F.col("module_type").isin(*SO.MODULE_TYPES)
+    rows = assessed.where(F.col("reject_stage").isNull()).select(
+        "project", "branch", "sortby", "module_type", "file_path",
+        F.posexplode("statements").alias("__pos", "__stmt"),
+    )
+    joined = rows.join(file_facts(assessed, catalog), ["project", "branch", "file_path"])
+    ident = (F.col("__pos") + 1).cast("int")
+    statement = F.when(is_module, TX.leading_verb_replaced(F.col("__stmt"), F.col("action"))).otherwise(F.col("__stmt"))
+    return joined.select(
+        "project",
+        (F.col("offset") + ident).cast("int").alias("step_no"),
+        "sortby", "module_type", "module_name", "file_path",
+        ident.alias("ident"), "action", statement.alias("sql_statement"),
+    )
+
+
 def number_plan(rows: DataFrame) -> DataFrame:
     """Number each project's statements 1, 2, ... by stage, path (code-point order) and batch."""
     numbered = number_within(rows, ["project"], ["sortby", "file_path", "ident"], "step_no")
@@ -193,7 +244,7 @@ def write_upgrade(spark: SparkSession, root: str, out: str) -> DataFrame:
     stage = scratch_path(spark, "upgrade-candidates")
     assessed_candidates(repo_files, projects).drop("content", "text").write.parquet(stage)
     assessed = spark.read.parquet(stage)
-    number_plan(plan_rows(assessed, catalog)).write.mode("overwrite").parquet(f"{out}/plan")
+    numbered_plan(assessed, catalog).write.mode("overwrite").parquet(f"{out}/plan")
     rejects(assessed).write.mode("overwrite").parquet(f"{out}/rejects")
     summary(projects, file_counts(repo_files, projects), outcome_counts(assessed)).write.mode("overwrite").parquet(
         f"{out}/summary"
@@ -209,10 +260,19 @@ def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
+def staged_candidates(repo_files: DataFrame, projects: DataFrame) -> DataFrame:
+    """Assessed candidates checkpointed once: later steps read them instead of decoding again.
+
+    Only the statement arrays are kept of the text; the decoded and normalised text
+    and the module body are dropped before writing.
+    """
+    return assessed_candidates(repo_files, projects).drop("text", "content", "body").checkpoint()
+
+
 def upgrade_plan(spark: SparkSession, root: str) -> DataFrame:
     """Every statement an upgrade applies to each project's database, in order."""
     repo_files, projects, catalog = _t(spark, root, "repo_files", "projects", "catalog_objects")
-    return number_plan(plan_rows(assessed_candidates(repo_files, projects), catalog))
+    return numbered_plan(staged_candidates(repo_files, projects), catalog)
 
 
 def upgrade_rejects(spark: SparkSession, root: str) -> DataFrame:
