@@ -70,15 +70,48 @@ def dependency_depth_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def fk_cycles(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of two or more tables that reach each other through foreign keys."""
-    tables, edges = _graph(spark, root)
-    reach = reachability(edges.select("src", "dst")).where(F.col("src") != F.col("dst"))
+# Walk length (edges) a node needs in both directions to be considered for a cycle.
+CYCLE_PROBE = 8
+
+
+def cycle_candidates(ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """Nodes with walks of ``CYCLE_PROBE`` edges both forwards and backwards.
+
+    Every node of a cycle has unbounded walks both ways, and a path between two nodes
+    of one cycle group stays inside the group, so the groups survive restricting the
+    graph to these nodes; trees and chains hanging off cycles drop out.
+    """
+    nodes = ids.select(F.col("object_id").alias("id"))
+    cap = CYCLE_PROBE + 1
+    forward = chain_levels(nodes, edges.select("src", "dst"), cap).where(F.col("level") == cap)
+    backward = chain_levels(nodes, edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")), cap).where(
+        F.col("level") == cap
+    )
+    return forward.select("id").join(backward.select("id"), "id")
+
+
+def cycle_groups(tables: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(object_id, group_id, group_size)`` of nodes in groups of two or more that reach each other.
+
+    Reachability is computed only among the cycle candidates, so its size follows the
+    cyclic part of the graph rather than the whole graph.
+    """
+    keep = cycle_candidates(tables, edges)
+    sub = edges.join(keep.withColumnRenamed("id", "src"), "src", "left_semi").join(
+        keep.withColumnRenamed("id", "dst"), "dst", "left_semi"
+    )
+    reach = reachability(sub.select("src", "dst")).where(F.col("src") != F.col("dst"))
     back = reach.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     mutual = reach.join(back, ["src", "dst"], "left_semi")
-    groups = mutual.groupBy(F.col("src").alias("object_id")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("group_id"), (F.count(F.lit(1)) + 1).alias("group_size")
+    return mutual.groupBy(F.col("src").alias("object_id")).agg(
+        F.least(F.min("dst"), F.first("src")).alias("group_id"), (F.count(F.lit(1)) + 1).cast("long").alias("group_size")
     )
+
+
+def fk_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of two or more tables that reach each other through foreign keys."""
+    tables, edges = _graph(spark, root)
+    groups = cycle_groups(tables, edges)
     return groups.join(tables.select("project", "object_id"), "object_id").select(
         "project", "object_id", "group_id", F.col("group_size").cast("long")
     )

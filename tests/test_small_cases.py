@@ -241,3 +241,17 @@ def test_exclusion_presets(spark):
     assert kept == ["C:\\r\\database\\Views\\dbo.vwOther.sql", "C:\\r\\database\\Views\\dbo.vwScheduleStartTime.sql"]
     kept = sorted(r.file_path for r in SO.exclude_paths(df, SO.APPLICATION_EXCLUSIONS).collect())
     assert kept == ["C:\\r\\database\\Views\\dbo.vwOther.sql"]
+
+
+def test_cycle_groups_with_tails_and_a_long_chain(spark):
+    from shipyard.plans.graph import cycle_groups
+
+    # Made-up graph: 4<->5 with tail 6->5; 9->10->11->9 with 12->9 and 11->13;
+    # a chain 20->21->...->40 without cycles; 7 isolated.
+    pairs = [(4, 5), (5, 4), (6, 5), (9, 10), (10, 11), (11, 9), (12, 9), (11, 13)]
+    pairs += [(i, i + 1) for i in range(20, 40)]
+    ids = sorted({x for p in pairs for x in p} | {7})
+    tables = spark.createDataFrame([(i,) for i in ids], "object_id bigint")
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    got = sorted(tuple(r) for r in cycle_groups(tables, edges).collect())
+    assert got == [(4, 4, 2), (5, 4, 2), (9, 9, 3), (10, 9, 3), (11, 9, 3)]
