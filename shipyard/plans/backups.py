@@ -226,7 +226,8 @@ def backup_freshness(spark: SparkSession, root: str, as_of: dt.datetime = FRESHN
         F.max("backup_finish").alias("last_any"),
         F.count_distinct(F.when(full, F.struct(F.lower("media_path"), F.col("position")))).alias("full_sets"),
     )
-    limit = F.lit(as_of - STALE_AFTER).cast("timestamp_ntz")
+    # A zone-free literal: a Python datetime would pass through the process time zone.
+    limit = F.lit((as_of - STALE_AFTER).isoformat(sep=" ")).cast("timestamp_ntz")
     return per.withColumn("stale", F.col("last_full").isNull() | (F.col("last_full") < limit))
 
 
