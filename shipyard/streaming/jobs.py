@@ -220,8 +220,8 @@ def upgrade_plan_stream(
         now = FO.latest_versions(in_touched.unionByName(arrivals)).drop("versions")
         current.write_buckets(now, batch_id, touched)
         mine = current.read().withColumn("__b", bucket_of("project")).join(touched, "__b", "left_semi").drop("__b")
-        assessed = D.assess(FO.with_encoding(mine))
-        plan.write_buckets(D.number_plan(D.plan_rows(assessed, catalog)), batch_id, touched)
+        assessed = D.assess(FO.with_encoding(mine)).drop("text", "content", "body").checkpoint()
+        plan.write_buckets(D.numbered_plan(assessed, catalog), batch_id, touched)
         rejected.write_buckets(D.rejects(assessed), batch_id, touched)
 
     _run(rows, "append", checkpoint, write)
