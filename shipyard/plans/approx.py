@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipyard.operators import files as FO
-from shipyard.plans import deployment as D
 from shipyard.plans import testing as TT
 from shipyard.sources.tables import read_table
 

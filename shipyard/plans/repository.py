@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipyard.functions import paths as P
 from shipyard.functions import text as TX
 from shipyard.operators import files as FO
 from shipyard.operators import scripts as SO
