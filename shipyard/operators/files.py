@@ -28,23 +28,25 @@ def on_default_branch(repo_files: DataFrame, projects: DataFrame) -> DataFrame:
     return repo_files.join(branches, ["project", "branch"], "left_semi")
 
 
-def latest_versions(repo_files: DataFrame) -> DataFrame:
+def latest_versions(repo_files: DataFrame, with_versions: bool = True) -> DataFrame:
     """Current version of each (project, branch, file_path), one shuffle on that key.
 
     The winner has the greatest ``committed_at``, then ``ingested_at``, then ``file_id``,
-    so a late older delivery never wins and arrival order does not matter.
-    ``versions`` counts distinct file ids of the key.  Exact copies tie and are identical.
-    Extra input columns are carried through; filter on path and branch before calling.
+    so a late older delivery never wins and arrival order does not matter.  Filtering
+    ``row_number() == 1`` lets Spark keep only the best row per key on the map side
+    before the shuffle, so even a path with a huge history is reduced early.
+    ``versions`` (distinct file ids of the key) comes from a separate two-level
+    aggregation on narrow columns, joined on the same key, and only when asked for.
+    Exact copies tie and are identical.  Extra input columns are carried through;
+    filter on path and branch before calling.
     """
-    key = Window.partitionBy(*FILE_KEY)
-    ordered = key.orderBy(F.desc("committed_at"), F.desc("ingested_at"), F.desc("file_id"))
-    return (
-        repo_files.where(F.col("file_path").isNotNull())
-        .withColumn("__rn", F.row_number().over(ordered))
-        .withColumn("versions", F.size(F.collect_set("file_id").over(key)).cast("long"))
-        .where(F.col("__rn") == 1)
-        .drop("__rn")
-    )
+    rows = repo_files.where(F.col("file_path").isNotNull())
+    ordered = Window.partitionBy(*FILE_KEY).orderBy(F.desc("committed_at"), F.desc("ingested_at"), F.desc("file_id"))
+    winners = rows.withColumn("__rn", F.row_number().over(ordered)).where(F.col("__rn") == 1).drop("__rn")
+    if not with_versions:
+        return winners
+    counts = rows.groupBy(*FILE_KEY).agg(F.count_distinct("file_id").alias("versions"))
+    return winners.join(counts, FILE_KEY)
 
 
 def with_encoding(df: DataFrame, content: str = "content") -> DataFrame:

@@ -45,7 +45,7 @@ def approx_script_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile size of current default-branch files per project."""
     repo_files, projects = (read_table(spark, root, t) for t in ("repo_files", "projects"))
     rows = FO.on_default_branch(repo_files, projects).drop("content")
-    sizes = FO.latest_versions(rows).where(F.col("size_bytes").isNotNull())
+    sizes = FO.latest_versions(rows, with_versions=False).where(F.col("size_bytes").isNotNull())
     return _quantiles(sizes, "size_bytes", {"p50": 0.5, "p95": 0.95}, "long")
 
 

@@ -43,7 +43,7 @@ def typed_current_files(repo_files: DataFrame, projects: DataFrame) -> DataFrame
     current-version shuffle and the bytes of other files never move.
     """
     rows = SO.classify_scripts(SO.exclude_paths(default_branch_sql(repo_files, projects)))
-    return FO.latest_versions(rows)
+    return FO.latest_versions(rows, with_versions=False)
 
 
 def decoded_candidates(repo_files: DataFrame, projects: DataFrame) -> DataFrame:
@@ -297,7 +297,7 @@ def file_inventory(spark: SparkSession, root: str, extension: str = "sql") -> Da
     """Current default-branch files with the given extension and their length."""
     repo_files, projects = _t(spark, root, "repo_files", "projects")
     rows = FO.on_default_branch(repo_files, projects).where(P.has_extension(F.col("file_path"), extension))
-    return FO.file_inventory(FO.latest_versions(rows), extension)
+    return FO.file_inventory(FO.latest_versions(rows, with_versions=False), extension)
 
 
 def path_parts(spark: SparkSession, root: str) -> DataFrame:

@@ -52,7 +52,7 @@ def typed_and_untyped_scripts(repo_files: DataFrame, projects: DataFrame) -> tup
     """Labelled texts (typed by folder, marker found) and unlabelled ``.sql`` texts outside the stage folders."""
     rows = D.default_branch_sql(repo_files, projects)
     sortby, mtype = SO.stage_of(F.col("file_path"))
-    current = FO.latest_versions(rows.withColumn("module_type", mtype)).where(F.col("content").isNotNull())
+    current = FO.latest_versions(rows.withColumn("module_type", mtype), with_versions=False).where(F.col("content").isNotNull())
     decoded = FO.with_encoding(current).where(F.col("error").isNull() & (F.length(F.trim("text")) > 0))
     typed = decoded.where(F.col("module_type").isNotNull())
     normalized = SO.normalize_scripts(typed.drop("error")).where(F.col("error").isNull())
@@ -143,7 +143,7 @@ def load_examples(spark: SparkSession, root: str) -> DataFrame:
     loads, runs, repo_files, projects = (read_table(spark, root, t) for t in ("load_runs", "test_runs", "repo_files", "projects"))
     history = load_history(loads, runs)
     rows = FO.on_default_branch(repo_files, projects).where(F.col("file_path").isNotNull())
-    current = FO.with_encoding(FO.latest_versions(rows)).where(F.col("error").isNull())
+    current = FO.with_encoding(FO.latest_versions(rows, with_versions=False)).where(F.col("error").isNull())
     keyed = current.select("project", P.folded(F.col("file_path")).alias("path_key"), "file_path", "text")
     # Paths differing only in case or separator fold together; the greatest path wins.
     scripts = keyed.groupBy("project", "path_key").agg(F.max_by("text", "file_path").alias("text"))

@@ -91,5 +91,5 @@ def test_script_selection(spark: SparkSession, root: str) -> DataFrame:
     d = comparable(P.directory(F.col("file_path")))
     rows = rows.where(d.endswith("database\\tests"))
     narrow = rows.withColumn("has_content", F.col("content").isNotNull()).drop("content")
-    current = FO.latest_versions(narrow)
+    current = FO.latest_versions(narrow, with_versions=False)
     return select_test_scripts(current).select("project", "file_path", "test_class", "load_order")

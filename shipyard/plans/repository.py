@@ -29,7 +29,7 @@ def _narrow_versions(repo_files: DataFrame, **derived: F.Column) -> DataFrame:
     """Current versions keyed by (project, branch, file_path) carrying only narrow columns."""
     cols = ["file_id", *FO.FILE_KEY, "committed_at", "ingested_at", "size_bytes"]
     narrow = repo_files.where(F.col("file_path").isNotNull()).select(*cols, *[c.alias(n) for n, c in derived.items()])
-    return FO.latest_versions(narrow)
+    return FO.latest_versions(narrow, with_versions=False)
 
 
 def encoding_report(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +131,7 @@ def stage_file_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per project and stage: current script files an upgrade considers and their bytes."""
     repo_files, projects = (read_table(spark, root, t) for t in ("repo_files", "projects"))
     rows = SO.classify_scripts(SO.exclude_paths(D.default_branch_sql(repo_files, projects)))
-    current = FO.latest_versions(rows.drop("content"))
+    current = FO.latest_versions(rows.drop("content"), with_versions=False)
     return current.groupBy("project", "sortby", "module_type").agg(
         F.count(F.lit(1)).alias("files"),
         F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("long").alias("bytes"),

@@ -206,7 +206,7 @@ def test_install_check(spark: SparkSession, root: str) -> DataFrame:
     )
     rows = FO.on_default_branch(repo_files, projects).where(F.col("file_path").isNotNull())
     narrow = rows.withColumn("has_content", F.col("content").isNotNull()).drop("content")
-    picked = select_test_scripts(FO.latest_versions(narrow))
+    picked = select_test_scripts(FO.latest_versions(narrow, with_versions=False))
     selected = picked.select("project", F.lower("test_class").alias("class")).distinct().withColumn("sel", F.lit(True))
     latest = latest_runs(runs)
     attempts = (
@@ -235,7 +235,7 @@ def framework_decisions(repo_files: DataFrame, projects: DataFrame) -> DataFrame
     rows = FO.on_default_branch(repo_files, projects).where(
         F.lower(P.file_name(F.col("file_path"))) == FRAMEWORK_FILE
     )
-    decoded = FO.with_encoding(FO.latest_versions(rows)).where(F.col("error").isNull())
+    decoded = FO.with_encoding(FO.latest_versions(rows, with_versions=False)).where(F.col("error").isNull())
     found = decoded.select("project", R.framework_version(F.col("text")).alias("v")).where(F.col("v").isNotNull())
     release = found.groupBy("project").agg(F.max_by("v", R.version_key(F.col("v"))).alias("release_version"))
     installed = F.trim(F.col("framework_version"))

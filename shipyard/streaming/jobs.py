@@ -43,23 +43,24 @@ def current_file_versions(
 ) -> DataFrame:
     """Keep the current version of every (project, branch, file_path) as versions stream in.
 
-    The state store holds, per key, the winning row (greatest ``committed_at``, then
-    ``ingested_at``, then ``file_id``) and the set of file ids seen; a late older
-    version or a redelivered row leaves both unchanged.  In update mode a batch emits
-    only the keys it changed, and only the project buckets holding them are
-    rewritten in the target.
+    Deliveries are deduplicated on (key, file_id) in the state store, so a redelivered
+    row is dropped; the aggregation state then holds, per key, the winning row
+    (greatest ``committed_at``, then ``ingested_at``, then ``file_id``) and a count of
+    distinct versions, and a late older version leaves the winner unchanged.  In
+    update mode a batch emits only the keys it changed, and only the project buckets
+    holding them are rewritten in the target.
     """
     rows = read_stream(spark, "repo_files", source, files_per_batch).where(F.col("file_path").isNotNull())
     payload = F.struct("file_id", "commit_id", "committed_at", "ingested_at", "content", "size_bytes")
-    per_key = rows.groupBy(*FO.FILE_KEY).agg(
+    per_key = rows.dropDuplicates([*FO.FILE_KEY, "file_id"]).groupBy(*FO.FILE_KEY).agg(
         F.max_by(payload, F.struct("committed_at", "ingested_at", "file_id")).alias("w"),
-        F.collect_set("file_id").alias("ids"),
+        F.count(F.lit(1)).alias("n"),
     )
     schema = _version_schema()
     table = BucketedTable(spark, target, schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*FO.FILE_KEY, "w.*", F.size("ids").cast("long").alias("versions")).select(*FO.VERSION_COLUMNS)
+        changed = batch.select(*FO.FILE_KEY, "w.*", F.col("n").cast("long").alias("versions")).select(*FO.VERSION_COLUMNS)
         touched = changed.select(bucket_of("project").alias("__b")).distinct()
         table.write_buckets(_merge_buckets(table.read(before=batch_id), changed, FO.FILE_KEY, touched), batch_id, touched)
 
@@ -213,11 +214,11 @@ def upgrade_plan_stream(
     rows = read_stream(spark, "repo_files", source, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        arrivals = D.typed_current_files(batch, projects).drop("versions").select(*cand_schema.fieldNames())
+        arrivals = D.typed_current_files(batch, projects).select(*cand_schema.fieldNames())
         touched = arrivals.select(bucket_of("project").alias("__b")).distinct()
         before = current.read(before=batch_id)
         in_touched = before.withColumn("__b", bucket_of("project")).join(touched, "__b", "left_semi").drop("__b")
-        now = FO.latest_versions(in_touched.unionByName(arrivals)).drop("versions")
+        now = FO.latest_versions(in_touched.unionByName(arrivals), with_versions=False)
         current.write_buckets(now, batch_id, touched)
         mine = current.read().withColumn("__b", bucket_of("project")).join(touched, "__b", "left_semi").drop("__b")
         assessed = D.assess(FO.with_encoding(mine)).drop("text", "content", "body").checkpoint()
