@@ -255,3 +255,34 @@ def test_cycle_groups_with_tails_and_a_long_chain(spark):
     edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
     got = sorted(tuple(r) for r in cycle_groups(tables, edges).collect())
     assert got == [(4, 4, 2), (5, 4, 2), (9, 9, 3), (10, 9, 3), (11, 9, 3)]
+
+
+def test_only_the_leading_verb_is_replaced(spark):
+    df = spark.createDataFrame([("CREATE procedure p as select 'create table x' -- alter",)], "t string")
+    got = df.select(TX.leading_verb_replaced(F.col("t"), F.lit("alter")).alias("s")).first().s
+    assert got == "alter procedure p as select 'create table x' -- alter"
+
+
+def test_bare_file_name_and_extensionless_paths(spark):
+    df = spark.createDataFrame([("foo.sql",), ("c:\\temp\\foo.sql",), ("a/b/foosql",), ("x\\dbo.Tsqlt.Obj.SQL.bak",)], "file_path string")
+    got = {r.file_path: (r.directory, r.file_name, r.extension, r.module_name) for r in FO.path_parts(df).collect()}
+    assert got["foo.sql"] == ("", "foo.sql", "sql", "foo")
+    assert got["c:\\temp\\foo.sql"] == ("c:\\temp", "foo.sql", "sql", "foo")
+    assert got["a/b/foosql"] == ("a/b", "foosql", "", "foosql")
+    assert got["x\\dbo.Tsqlt.Obj.SQL.bak"] == ("x", "dbo.Tsqlt.Obj.SQL.bak", "bak", "Obj.bak")
+
+
+def test_line_ends_are_fixed_before_go_lines(spark):
+    df = spark.createDataFrame([("a\n  go  \nb\r\nGO\r\n\tgo\n", "sc")], "t string, m string")
+    got = df.select(TX.normalize_text(F.col("t"), F.col("m")).alias("n")).first().n
+    assert got == "a\r\ngo\r\nb\r\ngo\r\ngo\r\n"
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab\\/ ")), max_size=12)), min_size=1, max_size=5),
+       st.sampled_from(["", "\\", "/", "\\\\"]), st.sampled_from(["", "\\", "/"]))
+def test_slash_rule_is_idempotent_with_slash_affixes(spark, values, prefix, suffix):
+    df = spark.createDataFrame([(v,) for v in values], "p string")
+    once = with_normalized_path(df, "p", prefix, suffix, out="n1")
+    twice = with_normalized_path(once, "n1", prefix, suffix, out="n2")
+    assert all(r.n1 == r.n2 for r in twice.collect())
