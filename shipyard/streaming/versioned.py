@@ -81,13 +81,21 @@ class BucketedTable:
     the write's ``_SUCCESS`` marker completes the version.  Reading takes, per bucket,
     the newest complete version up to a batch.  A replayed batch reads the versions
     before it and writes its own again, so it yields the same table.
+
+    After each write, a version this process wrote is removed once every one of its
+    buckets has a newer complete version that is itself older than the batch just
+    written (a replay of that batch still finds all it reads), and once it is not among
+    the ``keep`` newest versions written, so that readers listing a recent version
+    do not lose it.  The live versions therefore stay at most ``buckets + keep``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, schema, buckets: int = 64, keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.buckets = buckets
+        self.keep = keep
+        self._written: list[int] = []
 
     def _layout(self) -> dict[int, dict[int, str]]:
         """``{version: {bucket: folder}}`` of complete versions."""
@@ -134,3 +142,22 @@ class BucketedTable:
         )
         data = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, bucket_of("project", self.buckets))
         data.unionByName(markers).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.path}/v={version:012d}")
+        if version not in self._written:
+            self._written.append(version)
+        self._prune(version)
+
+    def _prune(self, version: int) -> None:
+        """Remove versions this process wrote whose every bucket is superseded before ``version``."""
+        layout = self._layout()
+        fs, _, jvm = _fs(self.spark, self.path)
+        recent = set(sorted(self._written)[-self.keep:]) if self.keep else set()
+        for v in sorted(self._written):
+            if v >= version or v in recent or v not in layout:
+                continue
+            newer = set()
+            for w, parts in layout.items():
+                if v < w < version:
+                    newer.update(parts)
+            if set(layout[v]) <= newer:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path}/v={v:012d}"), True)
+                self._written.remove(v)

@@ -1,0 +1,70 @@
+"""Bucketed streaming targets: reads across versions and removal of superseded versions."""
+
+import os
+import tempfile
+
+from pyspark.sql import types as T
+
+from shipyard.streaming.versioned import BucketedTable, bucket_of
+
+SCHEMA = T.StructType([T.StructField("project", T.StringType()), T.StructField("n", T.LongType())])
+
+
+def _write(table, spark, rows, version):
+    df = spark.createDataFrame(rows, SCHEMA)
+    touched = df.select(bucket_of("project", table.buckets).alias("__b")).distinct()
+    before = table.read(before=version)
+    keep = before.withColumn("__b", bucket_of("project", table.buckets)).join(touched, "__b", "left_anti").drop("__b")
+    merged = keep.join(df.select("project"), "project", "left_anti").unionByName(df)
+    table.write_buckets(
+        merged.withColumn("__b", bucket_of("project", table.buckets)).join(touched, "__b", "left_semi").drop("__b"),
+        version, touched,
+    )
+
+
+def _rows(df):
+    return sorted((r.project, r.n) for r in df.collect())
+
+
+def _versions(path):
+    return sorted(name for name in os.listdir(path) if name.startswith("v="))
+
+
+def test_superseded_versions_are_removed_and_reads_stay_whole(spark):
+    path = tempfile.mkdtemp(prefix="shipyard-bucketed-")
+    table = BucketedTable(spark, path, SCHEMA, buckets=4, keep=1)
+    expected: dict[str, int] = {}
+    for version in range(12):
+        name = f"p{version % 3}"
+        rows = [(name, version)] + ([("steady", 0)] if version == 0 else [])
+        _write(table, spark, rows, version)
+        expected.update(dict(rows))
+        got = dict(_rows(table.read()))
+        assert got == expected
+    # each project is rewritten in its own bucket only, so superseded versions are gone
+    assert len(_versions(path)) <= table.buckets + table.keep
+
+
+def test_replayed_batch_reads_the_same_state(spark):
+    path = tempfile.mkdtemp(prefix="shipyard-bucketed-")
+    table = BucketedTable(spark, path, SCHEMA, buckets=4, keep=1)
+    for version in range(6):
+        _write(table, spark, [("a", version), ("b", 10 * version)], version)
+    before_last = _rows(table.read(before=5))
+    assert before_last == [("a", 4), ("b", 40)]
+    # the last batch replayed after a restart (a new writer object) yields the same table
+    replay = BucketedTable(spark, path, SCHEMA, buckets=4, keep=1)
+    _write(replay, spark, [("a", 5), ("b", 50)], 5)
+    assert _rows(replay.read()) == [("a", 5), ("b", 50)]
+
+
+def test_versions_of_an_earlier_run_are_kept(spark):
+    path = tempfile.mkdtemp(prefix="shipyard-bucketed-")
+    first = BucketedTable(spark, path, SCHEMA, buckets=2, keep=0)
+    _write(first, spark, [("a", 1)], 0)
+    later = BucketedTable(spark, path, SCHEMA, buckets=2, keep=0)
+    for version in range(1, 4):
+        _write(later, spark, [("a", version)], version)
+    names = _versions(path)
+    assert "v=000000000000" in names
+    assert _rows(later.read()) == [("a", 3)]
