@@ -86,3 +86,93 @@ def reachability(edges: DataFrame) -> DataFrame:
         if grown_size == size:
             return reach
         size = grown_size
+
+
+def _least_reaching(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, color)``: the least id of the nodes that reach ``id`` (itself included).
+
+    Labels flow forward one edge per round; only nodes whose label fell in the
+    previous round send it on.
+    """
+    state = nodes.select("id", F.col("id").alias("color"), F.lit(True).alias("fell")).checkpoint()
+    round_no = 0
+    while True:
+        sent = state.where("fell").select(F.col("id").alias("src"), F.col("color").alias("sent"))
+        got = edges.join(sent, "src").groupBy(F.col("dst").alias("id")).agg(F.min("sent").alias("sent"))
+        state = state.join(got, "id", "left").select(
+            "id",
+            F.least("color", F.coalesce("sent", "color")).alias("color"),
+            F.coalesce(F.col("sent") < F.col("color"), F.lit(False)).alias("fell"),
+        )
+        round_no += 1
+        if round_no % ROUNDS_PER_CHECKPOINT == 0:
+            state = state.checkpoint()
+            if state.where("fell").isEmpty():
+                return state.select("id", "color")
+
+
+def _trim(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Drop nodes without an incoming or an outgoing edge, until none is left (each is a group of its own)."""
+    while True:
+        linked = edges.select(F.col("src").alias("id")).distinct().join(
+            edges.select(F.col("dst").alias("id")).distinct(), "id"
+        )
+        kept = nodes.join(linked, "id", "left_semi").checkpoint()
+        kept_edges = edges.join(kept.withColumnRenamed("id", "src"), "src", "left_semi").join(
+            kept.withColumnRenamed("id", "dst"), "dst", "left_semi"
+        ).checkpoint()
+        if nodes.join(kept, "id", "left_anti").isEmpty():
+            return kept, kept_edges
+        nodes, edges = kept, kept_edges
+
+
+def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, root)`` for nodes in strongly connected groups of two or more; ``root`` is the group's least id.
+
+    Colouring, without building reachable pairs: every node takes the least id that
+    reaches it; a node whose colour is its own id is the least member of its group,
+    and its group is the nodes of that colour that reach it, found by walking edges
+    backwards inside the colour.  Those groups are removed and the rest is coloured
+    again.  Nodes without an incoming or outgoing edge are trimmed first, so chains
+    hanging off groups do not cost a colouring each.  Work per round is a join of
+    the edges with the nodes that changed.
+    """
+    checkpoint_root(nodes.sparkSession)
+    nodes = nodes.select("id").distinct()
+    edges = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    found: list[DataFrame] = []
+    while True:
+        nodes, edges = _trim(nodes, edges)
+        if nodes.isEmpty():
+            break
+        color = _least_reaching(nodes, edges).checkpoint()
+        inside = (
+            edges.join(color.select(F.col("id").alias("src"), F.col("color").alias("c")), "src")
+            .join(color.select(F.col("id").alias("dst"), F.col("color").alias("c")), ["dst", "c"])
+            .select("src", "dst", "c")
+        ).checkpoint()
+        group = color.where(F.col("id") == F.col("color")).select("id", F.col("color").alias("root")).checkpoint()
+        frontier = group
+        while True:
+            step = (
+                inside.join(frontier.select(F.col("id").alias("dst"), F.col("root").alias("c")), ["dst", "c"])
+                .select(F.col("src").alias("id"), F.col("c").alias("root"))
+                .distinct()
+                .join(group.select("id"), "id", "left_anti")
+            ).checkpoint()
+            if step.isEmpty():
+                break
+            group = group.unionByName(step).checkpoint()
+            frontier = step
+        found.append(group)
+        nodes = nodes.join(group.select("id"), "id", "left_anti")
+        edges = edges.join(group.select(F.col("id").alias("src")), "src", "left_anti").join(
+            group.select(F.col("id").alias("dst")), "dst", "left_anti"
+        )
+    if not found:
+        return nodes.sparkSession.createDataFrame([], "id bigint, root bigint")
+    every = found[0]
+    for part in found[1:]:
+        every = every.unionByName(part)
+    sizes = every.groupBy("root").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    return every.join(sizes.select("root"), "root").select("id", "root")

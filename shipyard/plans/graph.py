@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipyard.operators.graph import chain_levels, reachability
+from shipyard.operators.graph import chain_levels, reachability, strong_components
 from shipyard.sources.tables import read_table
 
 # Levels stop growing here; tables on or upstream of a cycle get this level.
@@ -93,18 +93,17 @@ def cycle_candidates(ids: DataFrame, edges: DataFrame) -> DataFrame:
 def cycle_groups(tables: DataFrame, edges: DataFrame) -> DataFrame:
     """``(object_id, group_id, group_size)`` of nodes in groups of two or more that reach each other.
 
-    Reachability is computed only among the cycle candidates, so its size follows the
-    cyclic part of the graph rather than the whole graph.
+    Strongly connected groups are found among the cycle candidates by colouring
+    (:func:`strong_components`), so no reachable pairs are built.
     """
     keep = cycle_candidates(tables, edges)
     sub = edges.join(keep.withColumnRenamed("id", "src"), "src", "left_semi").join(
         keep.withColumnRenamed("id", "dst"), "dst", "left_semi"
     )
-    reach = reachability(sub.select("src", "dst")).where(F.col("src") != F.col("dst"))
-    back = reach.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    mutual = reach.join(back, ["src", "dst"], "left_semi")
-    return mutual.groupBy(F.col("src").alias("object_id")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("group_id"), (F.count(F.lit(1)) + 1).cast("long").alias("group_size")
+    groups = strong_components(keep, sub.select("src", "dst"))
+    sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "root").select(
+        F.col("id").alias("object_id"), F.col("root").alias("group_id"), F.col("group_size").cast("long")
     )
 
 

@@ -48,3 +48,43 @@ def test_dependents_and_cycles(spark, request, folder):
     for gid, members in groups.items():
         ids = {m[0] for m in members}
         assert min(ids) == gid and all(size == len(ids) >= 2 for _, size in members)
+
+
+def _brute_components(ids, pairs):
+    """Groups of two or more nodes that reach each other, by walking every node's successors."""
+    succ = defaultdict(set)
+    for a, b in pairs:
+        if a != b:
+            succ[a].add(b)
+    reach = {}
+    for v in ids:
+        seen, todo = set(), [v]
+        while todo:
+            for w in succ[todo.pop()]:
+                if w not in seen:
+                    seen.add(w)
+                    todo.append(w)
+        reach[v] = seen
+    out = {}
+    for v in ids:
+        group = {v} | {w for w in reach[v] if v in reach[w]}
+        if len(group) >= 2:
+            out[v] = min(group)
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_strong_components_equal_brute_force(spark, seed):
+    import random
+
+    from shipyard.operators.graph import strong_components
+
+    rng = random.Random(seed)
+    ids = list(range(1, 61))
+    # made-up graph: random sparse edges, a long chain, a ring, repeats and self loops
+    pairs = [(rng.choice(ids), rng.choice(ids)) for _ in range(70)]
+    pairs += [(i, i + 1) for i in range(30, 55)] + [(5, 6), (6, 7), (7, 5), (5, 6), (9, 9)]
+    nodes = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    got = {r.id: r.root for r in strong_components(nodes, edges).collect()}
+    assert got == _brute_components(ids, pairs)
