@@ -68,24 +68,30 @@ def chain_levels(nodes: DataFrame, edges: DataFrame, cap: int = 30, hops: int =
     return state.select("id", "level")
 
 
-def reachability(edges: DataFrame) -> DataFrame:
+def reachability(edges: DataFrame, hops: int = 4) -> DataFrame:
     """All ``(src, dst)`` with a path of one or more edges from ``src`` to ``dst``.
 
-    Path doubling: each round joins the relation with itself, so a path of length n
-    is found after about log2(n) rounds.  A node on a cycle reaches itself.
+    Semi-naive growth: only the pairs found in the previous round are extended, by a
+    walk of up to ``hops`` edges (:func:`hop_pairs`), and pairs already known are
+    dropped, so each pair enters once and a path of n edges is found after about
+    n / ``hops`` rounds.  A node on a cycle reaches itself.
     """
     checkpoint_root(edges.sparkSession)
-    reach = edges.select("src", "dst").distinct().checkpoint()
-    size = reach.count()
+    steps = hop_pairs(edges.select("src", "dst"), hops).select(F.col("src").alias("mid"), "dst")
+    reach = steps.select(F.col("mid").alias("src"), "dst").checkpoint()
+    fresh = reach
     while True:
-        left = reach.select("src", F.col("dst").alias("mid"))
-        right = reach.select(F.col("src").alias("mid"), "dst")
-        grown = reach.unionByName(left.join(right, "mid").select("src", "dst")).distinct().checkpoint()
-        grown_size = grown.count()
-        reach = grown
-        if grown_size == size:
+        found = (
+            fresh.select("src", F.col("dst").alias("mid"))
+            .join(steps, "mid")
+            .select("src", "dst")
+            .distinct()
+            .join(reach, ["src", "dst"], "left_anti")
+        ).checkpoint()
+        if found.isEmpty():
             return reach
-        size = grown_size
+        reach = reach.unionByName(found).checkpoint()
+        fresh = found
 
 
 def _least_reaching(nodes: DataFrame, edges: DataFrame) -> DataFrame:

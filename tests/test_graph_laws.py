@@ -50,12 +50,11 @@ def test_dependents_and_cycles(spark, request, folder):
         assert min(ids) == gid and all(size == len(ids) >= 2 for _, size in members)
 
 
-def _brute_components(ids, pairs):
-    """Groups of two or more nodes that reach each other, by walking every node's successors."""
+def _brute_reach(ids, pairs):
+    """Nodes reachable from each node by one or more edges, by walking its successors."""
     succ = defaultdict(set)
     for a, b in pairs:
-        if a != b:
-            succ[a].add(b)
+        succ[a].add(b)
     reach = {}
     for v in ids:
         seen, todo = set(), [v]
@@ -65,6 +64,12 @@ def _brute_components(ids, pairs):
                     seen.add(w)
                     todo.append(w)
         reach[v] = seen
+    return reach
+
+
+def _brute_components(ids, pairs):
+    """Groups of two or more nodes that reach each other."""
+    reach = _brute_reach(ids, [(a, b) for a, b in pairs if a != b])
     out = {}
     for v in ids:
         group = {v} | {w for w in reach[v] if v in reach[w]}
@@ -88,3 +93,20 @@ def test_strong_components_equal_brute_force(spark, seed):
     edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
     got = {r.id: r.root for r in strong_components(nodes, edges).collect()}
     assert got == _brute_components(ids, pairs)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_reachability_equals_brute_force(spark, seed):
+    import random
+
+    from shipyard.operators.graph import reachability
+
+    rng = random.Random(seed)
+    ids = list(range(1, 41))
+    # made-up graph: random sparse edges, a chain longer than one round's walks, a ring
+    pairs = [(rng.choice(ids), rng.choice(ids)) for _ in range(35)] + [(i, i + 1) for i in range(10, 30)]
+    pairs += [(2, 3), (3, 4), (4, 2), (2, 3)]
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    got = sorted(tuple(r) for r in reachability(edges).collect())
+    expected = sorted((v, w) for v, ws in _brute_reach(ids, pairs).items() for w in ws)
+    assert got == expected
