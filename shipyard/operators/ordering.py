@@ -25,6 +25,13 @@ def _sort_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _join_slices(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a per-(slice, group) table back to its rows, matching NULL group values too."""
+    renamed = table.select(*[F.col(k).alias(f"__k_{k}") for k in keys], *[c for c in table.columns if c not in keys])
+    cond = [rows[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys]
+    return rows.join(renamed, cond, how).drop(*[f"__k_{k}" for k in keys])
+
+
 def number_within(
     df: DataFrame,
     group: Sequence[str],
@@ -59,7 +66,7 @@ def number_within(
     before = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     return (
-        tagged.join(slices.select(_PART, *group, "__first", "__offset"), [_PART, *group])
+        _join_slices(tagged, slices.select(_PART, *group, "__first", "__offset"), [_PART, *group], "inner")
         .withColumn(out, (F.col(_MID) - F.col("__first") + F.col("__offset") + 1).cast("int"))
         .drop(_PART, _MID, "__first", "__offset")
     )
@@ -128,9 +135,54 @@ def running_within(
         _PART, *group,
         *[_RUNNING[fn](F.col(f"__t_{out}")).over(earlier).alias(f"__c_{out}") for out, (fn, _) in aggregates.items()],
     )
-    joined = local.join(carry, [_PART, *group], "left")
+    joined = _join_slices(local, carry, [_PART, *group], "left")
     for out, (fn, _) in aggregates.items():
         loc, car = F.col(f"__l_{out}"), F.col(f"__c_{out}")
         value = loc + F.coalesce(car, F.lit(0)) if fn == "sum" else F.greatest(loc, car)
         joined = joined.withColumn(out, value).drop(f"__l_{out}", f"__c_{out}")
     return joined.drop(_PART)
+
+
+def previous_within(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str | Column],
+    cols: Sequence[str],
+    first: str = "is_first",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``previous_<c>`` (the value of ``c`` in the group's preceding row) and ``first``.
+
+    ``order`` must be ascending and unique within a group.  Rows are range-partitioned on
+    ``group + order`` and checkpointed, so a hot group is spread over many slices; a
+    lag inside each ``(slice, group)`` gives every row but a slice's first its previous
+    value, and the first row takes the last row of the group's preceding slice from a
+    table with one row per slice and group.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = _sort_cols(order)
+    keys = [F.col(g) for g in group] + order_cols
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    sliced = source.repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    source.unpersist()
+    inside = Window.partitionBy(_PART, *group).orderBy(*order_cols)
+    local = sliced.select(
+        "*",
+        (F.row_number().over(inside) == 1).alias("__head"),
+        *[F.lag(c).over(inside).alias(f"__p_{c}") for c in cols],
+    )
+    # The greatest (order, cols) struct of a slice is its last row in the group.
+    last = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order_cols)], *[F.col(c) for c in cols])
+    tails = sliced.groupBy(_PART, *group).agg(F.max(last).alias("__last"))
+    earlier = Window.partitionBy(*group).orderBy(_PART)
+    carry = tails.select(_PART, *group, F.lag("__last").over(earlier).alias("__carry"))
+    joined = _join_slices(local, carry, [_PART, *group], "left")
+    for c in cols:
+        carried = F.col("__carry").getField(c)
+        joined = joined.withColumn(
+            f"previous_{c}", F.when(F.col("__head"), carried).otherwise(F.col(f"__p_{c}"))
+        ).drop(f"__p_{c}")
+    is_first = F.col("__head") & F.col("__carry").isNull()
+    return joined.withColumn(first, is_first).drop(_PART, "__head", "__carry")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipyard.operators.ordering import previous_within
 from shipyard.sources.tables import read_table
 
 APP_LABEL = "applicationversion"
@@ -48,6 +49,32 @@ def settings_conflicts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def history(settings: DataFrame) -> DataFrame:
+    """Each change of a setting's trimmed value per database and label, in ``updated_at`` order.
+
+    Exact repeats (after trimming and folding the label) count once; a row is a change
+    when it is the first of its database and label or its value differs from the one
+    before it (NULL counts as a value).  Two values stamped at the same time are taken
+    in value order.
+    """
+    rows = settings.select(
+        "database_name",
+        label_key(F.col("label")).alias("label"),
+        "updated_at",
+        F.trim(F.col("value")).alias("value"),
+    ).distinct()
+    ordered = previous_within(rows, ["database_name", "label"], ["updated_at", "value"], ["value"])
+    changed = F.col("is_first") | ~F.col("value").eqNullSafe(F.col("previous_value"))
+    return ordered.where(changed).select(
+        "database_name", "label", "updated_at", "value", "previous_value", "is_first"
+    )
+
+
+def settings_history(spark: SparkSession, root: str) -> DataFrame:
+    """Value changes of every database setting over time, with the value each replaced."""
+    return history(read_table(spark, root, "db_settings"))
+
+
 def environment_databases(df: DataFrame, col: str = "database_name") -> DataFrame:
     """Rows whose database is named ``<project>_<env>``, with ``project`` and ``env`` added."""
     env = F.regexp_extract(F.col(col), r"_([^_]*)$", 1)

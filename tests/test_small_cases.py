@@ -286,3 +286,49 @@ def test_slash_rule_is_idempotent_with_slash_affixes(spark, values, prefix, suff
     once = with_normalized_path(df, "p", prefix, suffix, out="n1")
     twice = with_normalized_path(once, "n1", prefix, suffix, out="n2")
     assert all(r.n1 == r.n2 for r in twice.collect())
+
+
+def test_previous_row_with_a_hot_group_and_null_keys(spark):
+    from shipyard.operators.ordering import previous_within
+
+    rows = [("hot", i, None if i % 5 == 0 else f"v{i % 4}") for i in range(400)]
+    rows += [(None, 2, "x"), (None, 1, None), ("cold", 1, "y")]
+    df = spark.createDataFrame(rows, "g string, t int, v string")
+    got = {(r.g, r.t): (r.previous_v, r.is_first) for r in previous_within(df, ["g"], ["t"], ["v"], partitions=6).collect()}
+    assert len(got) == len(rows)
+    by_group: dict = {}
+    for g, t, v in sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1])):
+        before = by_group.get(g)
+        assert got[(g, t)] == ((before[1] if before else None), before is None)
+        by_group[g] = (t, v)
+
+
+def test_settings_history_keeps_changes_only(spark):
+    from datetime import datetime
+
+    from shipyard.plans import settings as S
+
+    rows = [
+        ("db1", "Owner", "ann ", datetime(2025, 1, 1)),
+        ("db1", "owner", "ann", datetime(2025, 1, 2)),
+        ("db1", "Owner", None, datetime(2025, 1, 3)),
+        ("db1", "Owner", None, datetime(2025, 1, 4)),
+        ("db1", "Owner", "bob", datetime(2025, 1, 5)),
+        ("db1", "Owner", "bob", datetime(2025, 1, 5)),
+        ("db1", " Owner", "cy", datetime(2025, 1, 1)),
+        (None, "Environment", "qa", datetime(2025, 2, 1)),
+        (None, "Environment", "prod", datetime(2025, 2, 2)),
+    ]
+    df = spark.createDataFrame(rows, "database_name string, label string, value string, updated_at timestamp")
+    got = sorted(
+        ((r.database_name or "", r.label, r.updated_at.day, r.value, r.previous_value, r.is_first) for r in S.history(df).collect()),
+        key=lambda r: (r[0], r[1], r[2]),
+    )
+    assert got == [
+        ("", "environment", 1, "qa", None, True),
+        ("", "environment", 2, "prod", "qa", False),
+        ("db1", " owner", 1, "cy", None, True),
+        ("db1", "owner", 1, "ann", None, True),
+        ("db1", "owner", 3, None, "ann", False),
+        ("db1", "owner", 5, "bob", None, False),
+    ]
