@@ -29,13 +29,8 @@ BLOCK = 2048
 def _fingerprints(words: Words, shingle: int) -> np.ndarray:
     """One fingerprint per text from the XXH64 hashes (seed 42) of its space-joined shingles."""
     n_texts, digest = len(words.first) - 1, xxhash.xxh64_intdigest
-    lengths = words.ends - words.starts
-    at = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths + 1, out=at[1:])
-    joined = np.full(at[-1], 0x20, np.uint8)
-    joined[np.arange(lengths.sum()) + np.repeat(np.arange(len(lengths)), lengths)] = words.data[
-        np.arange(lengths.sum()) + np.repeat(words.starts - (at[:-1] - np.arange(len(lengths))), lengths)]
-    text, out = joined.tobytes(), np.zeros(n_texts, np.uint64)
+    text, at = words.joined()
+    out = np.zeros(n_texts, np.uint64)
     for i in range(n_texts):
         lo, hi = int(words.first[i]), int(words.first[i + 1])
         if lo == hi:

@@ -115,3 +115,15 @@ class Words:
         """Where runs of n words of one text begin, as word numbers."""
         room = np.repeat(self.first[1:], np.diff(self.first)) - np.arange(len(self.starts))
         return np.flatnonzero(room >= n)
+
+    def joined(self, keep: np.ndarray | None = None) -> tuple[bytes, np.ndarray]:
+        """The (kept) words with one space after each, and where each word begins; one entry more ends the last."""
+        starts, lengths = self.starts, self.ends - self.starts
+        if keep is not None:
+            starts, lengths = starts[keep], lengths[keep]
+        at = np.zeros(len(lengths) + 1, np.int64)
+        np.cumsum(lengths + 1, out=at[1:])
+        out = np.full(at[-1], 0x20, np.uint8)
+        byte, word = np.arange(at[-1] - len(lengths)), np.repeat(np.arange(len(lengths)), lengths)
+        out[byte + word] = self.data[byte + (starts - at[:-1] + np.arange(len(lengths)))[word]]
+        return out.tobytes(), at
