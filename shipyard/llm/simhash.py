@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipyard.llm.blocks import in_blocks
 from shipyard.llm.components import components
 from shipyard.llm.staging import staged
 from shipyard.llm.words import Words, parts
@@ -96,17 +97,7 @@ def fingerprint_links(prints: DataFrame, radius: int = 4) -> DataFrame:
     masks = F.array(*[F.struct(F.lit(i).alias("table"), F.lit(_signed(m)).alias("mask")) for i, m in enumerate(covering_masks(radius))])
     keyed = prints.select("fingerprint", F.explode(masks).alias("m")).select(
         F.col("m.table").alias("table"), F.col("fingerprint").bitwiseAND(F.col("m.mask")).alias("key"), "fingerprint")
-    keyed = keyed.withColumn("salt", F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 20)))
-    sizes = keyed.groupBy("table", "key").count().where("count > 1")
-    shared = keyed.join(sizes, ["table", "key"])
-    blocks = F.ceil(F.col("count") / BLOCK)
-    own = (F.col("salt") % blocks).cast("int")
-    # Block i meets every block j >= i once: as the left side of (i, j) or the right side of (j, i).
-    pairs = F.transform(F.sequence(F.lit(0), blocks.cast("int") - 1), lambda j: F.struct(
-        F.least(own, j).alias("i"), F.greatest(own, j).alias("j"), (own <= j).alias("left")))
-    grouped = shared.withColumn("pair", F.explode(pairs)).groupBy("table", "key", "pair.i", "pair.j").agg(
-        F.collect_list(F.when(F.col("pair.left"), F.col("fingerprint"))).alias("left"),
-        F.collect_list(F.when(~F.col("pair.left"), F.col("fingerprint"))).alias("right"))
+    grouped = in_blocks(keyed, ["table", "key"], F.col("fingerprint"), BLOCK)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
