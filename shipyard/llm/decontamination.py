@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shipyard.llm.filters import bit_table, may_hold
 from shipyard.llm.staging import staged
-from shipyard.llm.words import _BYTE, LOWER, SPACE, Words, parts, run_hashes
+from shipyard.llm.words import BYTE, LOWER, Words, parts, run_hashes
 
 #: Template words of a window, and how many of them must be words proper.
 WINDOW, LEAST_LITERAL = 8, 5
@@ -53,7 +53,7 @@ def _templates(words: Words) -> tuple[np.ndarray, np.ndarray]:
     padded = np.r_[core, 0]
     lo = np.where(some, padded[np.minimum(i, len(core))], starts)
     hi = np.where(some, padded[j - 1] + 1, ends)
-    symbol = run_hashes(_BYTE[LOWER[data]], lo, hi)
+    symbol = run_hashes(BYTE[LOWER[data]], lo, hi)
     digits = np.r_[0, np.cumsum(_DIGIT[data])]
     number = digits[hi] > digits[lo]
     stop = np.isin(data[ends - 1], np.frombuffer(b".!?:", np.uint8))
@@ -69,7 +69,7 @@ def _templates(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _hash_of(word: str) -> np.uint64:
     data = np.frombuffer(word.encode(), np.uint8)
-    return run_hashes(_BYTE[data], np.array([0]), np.array([len(data)]))[0]
+    return run_hashes(BYTE[data], np.array([0]), np.array([len(data)]))[0]
 
 
 _UNIT_HASHES = np.array([_hash_of(u) for u in UNITS])

@@ -29,7 +29,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE = mixed(np.arange(1, 257, dtype=np.uint64) * _ODD)
+#: A random value for every byte.
+BYTE = mixed(np.arange(1, 257, dtype=np.uint64) * _ODD)
 
 
 def parts(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
@@ -70,13 +71,21 @@ def _inverse(base: np.uint64) -> np.uint64:
     return np.uint64(pow(int(base), -1, 1 << 64))
 
 
+class RunHasher:
+    """Hashes of runs ``values[start:end]``, equal for equal runs wherever they stand."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        n = len(values)
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(values * powers(_ODD, n), out=self.sums[1:])
+        self.back = powers(_inverse(_ODD), n + 1)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
+
+
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each pair, equal for equal runs wherever they stand."""
-    n = len(values)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(values * powers(_ODD, n), out=sums[1:])
-    back = powers(_inverse(_ODD), n + 1)
-    return mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    return RunHasher(values).of(starts, ends)
 
 
 @dataclass
@@ -105,7 +114,7 @@ class Words:
         return cls(data, starts, ends, np.searchsorted(starts, offsets))
 
     def hashes(self) -> np.ndarray:
-        return run_hashes(_BYTE[self.data], self.starts, self.ends)
+        return run_hashes(BYTE[self.data], self.starts, self.ends)
 
     def owner(self) -> np.ndarray:
         """Which text each word belongs to."""
