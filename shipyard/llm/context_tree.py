@@ -162,7 +162,7 @@ class ContextTree:
 def fit_context_tree(docs: DataFrame) -> ContextTree:
     """Learn from all texts of ``docs`` (null: empty)."""
     runs = _counted(docs, "bytes")
-    depths = F.explode(F.array(*[F.struct(F.lit(k).alias("depth"), F.lit((1 << 8 * (k + 1)) - 1).cast("long").alias("mask")) for k in range(DEPTH + 1)]))
+    depths = F.explode(F.array(*[F.struct(F.lit(k).alias("depth"), F.lit((1 << 8 * (k + 1)) - 1 if k < 7 else -1).cast("long").alias("mask")) for k in range(DEPTH + 1)]))
     by_depth = staged(
         runs.select("value", "n", depths.alias("d")).groupBy("d.depth", F.col("value").bitwiseAND(F.col("d.mask")).alias("run")).agg(F.sum("n").alias("n")),
         "byte-contexts")

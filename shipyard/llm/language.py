@@ -15,6 +15,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from shipyard.llm.words import BYTE, RunHasher, Words, parts, run_hashes
 from shipyard.operators.ordering import top_k_within
@@ -136,23 +137,26 @@ class LanguageModel:
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score) of every row.
+    """``docs`` with lang_pred and score; columns of these names are replaced.
 
     The score is the language's share of the likelihood per word.  A text that is null or has no
     letter is ``und`` with score 0, and so is every text if nothing was learned.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
-            known = part.column("has_letter").to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
+            *columns, letter = part.columns
+            known = letter.to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
             best, score = np.zeros(len(known), int), np.zeros(len(known))
             if known.any():
                 best, score = model.predict(part.column("text"))
             names = np.array([*model.languages, UNKNOWN], object)[np.where(known, best, len(model.languages))]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0))], ["doc_id", "lang_pred", "score"])
+                [*columns, pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0))], [*part.schema.names[:-1], "lang_pred", "score"])
 
-    letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    return docs.select(F.col("doc_id").cast("long"), "text", letter).mapInArrow(run, "doc_id long, lang_pred string, score double")
+    docs = docs.drop("lang_pred", "score")
+    letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("__letter")
+    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return docs.select("*", letter).mapInArrow(run, schema)
 
 
 def read_vocabulary(folder: str | None = None) -> bytes:
@@ -166,4 +170,4 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     model = LanguageModel(docs.where(~held_out), read_vocabulary())
-    return with_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return with_language(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
