@@ -39,17 +39,20 @@ def byte_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     n, i = len(at) - 1, np.arange(len(at) - 1)
     stream = np.full(len(data) + (n + 1) * DEPTH, END, np.uint8)
     stream[np.arange(len(data)) + np.repeat((i + 1) * DEPTH, np.diff(at))] = data
-    coded = np.arange(len(data) + n) + np.repeat(DEPTH + i * (DEPTH - 1), np.diff(at) + 1)
-    runs = np.zeros(len(coded), np.uint64)
+    runs = np.zeros(len(stream) - DEPTH, np.uint64)
     for k in range(DEPTH, -1, -1):
-        runs = (runs << np.uint64(8)) | stream[coded - k]
+        runs <<= np.uint64(8)
+        runs |= stream[DEPTH - k : len(stream) - k]
+    coded = np.ones(len(runs), bool)  # all but the padding after the first end byte of a text
+    coded[((at[1:] + i * DEPTH)[:, None] + np.arange(1, DEPTH)).ravel()] = False
+    runs = runs[coded]
     return runs, at + np.arange(n + 1)
 
 
 def _counted(docs: DataFrame, of: str) -> DataFrame:
     """(value, n): how often each packed byte run, or each word hash, occurs in the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches, limit=16 << 20):
+        for part in parts(batches, limit=8 << 20):
             texts = part.column("text")
             values, n = np.unique(byte_runs(texts)[0] if of == "bytes" else Words.of(texts, lower=True).hashes(), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["value", "n"])
@@ -90,39 +93,41 @@ def _log_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 class ContextTree:
-    """The mixed estimates of all contexts, as sorted arrays by depth.
+    """The mixed estimates of all contexts: ``trees[b][k]`` has those of bit b after k bytes.
 
-    A node is a context and the bits of the coded byte so far (with a leading 1).
+    A node is a context and the bits of the coded byte so far (with a leading 1), so each bit has a
+    tree of its own.  Nodes are sorted arrays with the estimate of a one and its share in the mix.
     """
 
-    def __init__(self, depth: np.ndarray, run: np.ndarray, n: np.ndarray) -> None:
+    def __init__(self, runs: list[np.ndarray], counts: list[np.ndarray]) -> None:
+        self.trees = [self._tree(runs, counts, bit) for bit in range(8)]
+        known = runs[DEPTH][np.argsort(counts[DEPTH], kind="stable")]
+        # The frequent runs' probabilities are worked out once; where two share a slot, the more frequent stays.
+        self.known, self.value = np.zeros(1 << _SLOTS, np.uint64), np.zeros(1 << _SLOTS, np.float32)
+        for part in np.array_split(known, 8):
+            slot = self._slot(part)
+            self.known[slot], self.value[slot] = part, self._worked_out(part)
+
+    @classmethod
+    def _tree(cls, runs: list[np.ndarray], counts: list[np.ndarray], bit: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         below: tuple[np.ndarray, ...] | None = None
-        self.nodes: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for k in range(DEPTH, -1, -1):
-            runs, counts = run[depth == k].view(np.uint64), n[depth == k].astype(np.float64)
-            keys = np.concatenate([self._node(runs, b) for b in range(8)])
-            bits = np.concatenate([(runs >> np.uint64(7 - b)) & np.uint64(1) for b in range(8)]).astype(float)
-            nodes, at = np.unique(keys, return_inverse=True)
-            weights = np.tile(counts, 8)
-            ones = np.bincount(at, weights * bits, len(nodes))
-            zeros = np.bincount(at, weights * (1 - bits), len(nodes))
+            nodes, at = np.unique(cls._node(runs[k], bit), return_inverse=True)
+            one = (runs[k] >> np.uint64(7 - bit)) & np.uint64(1)
+            ones, zeros = np.bincount(at, counts[k] * one, len(nodes)), np.bincount(at, counts[k] * (1 - one), len(nodes))
             own = _log_block(zeros, ones)
-            if below is None:
-                mixed, share = own, np.ones(len(nodes))
-            else:
+            mixed, share = own, np.ones(len(nodes))
+            if below is not None:
                 parent = np.searchsorted(nodes, below[0] & np.uint64((1 << 8 * (k + 1)) - 1))
                 deeper = np.bincount(parent, below[1], len(nodes))
                 rest = [np.maximum(c - np.bincount(parent, d, len(nodes)), 0) for c, d in ((zeros, below[2]), (ones, below[3]))]
                 deeper += _log_block(*rest)  # what the model keeps no deeper context for
                 mixed = np.logaddexp(own, deeper) - np.log(2)
                 share = np.exp(own - np.log(2) - mixed)
-            self.nodes.append((nodes, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32), share.astype(np.float32)))
+            out.insert(0, (nodes, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32), share.astype(np.float32)))
             below = nodes, mixed, zeros, ones
-        known = run[depth == DEPTH][np.argsort(n[depth == DEPTH], kind="stable")].view(np.uint64)
-        # The frequent runs' probabilities are worked out once; where two share a slot, the more frequent stays.
-        self.known, self.value = np.zeros(1 << _SLOTS, np.uint64), np.zeros(1 << _SLOTS, np.float32)
-        slot = self._slot(known)
-        self.known[slot], self.value[slot] = known, self._worked_out(known)
+        return out
 
     @staticmethod
     def _node(runs: np.ndarray, bit: int) -> np.ndarray:
@@ -135,10 +140,11 @@ class ContextTree:
 
     def _worked_out(self, runs: np.ndarray) -> np.ndarray:
         total = np.zeros(len(runs))
-        for b in range(8):
-            node, one = self._node(runs, b), ((runs >> np.uint64(7 - b)) & np.uint64(1)).astype(bool)
+        for bit, tree in enumerate(self.trees):
+            node, one = self._node(runs, bit), ((runs >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
             p, deeper = np.full(len(runs), 0.5), np.zeros(len(runs), bool)
-            for k, (nodes, ones, share) in zip(range(DEPTH, -1, -1), self.nodes):
+            for k in range(DEPTH, -1, -1):
+                nodes, ones, share = tree[k]
                 if not len(nodes):
                     continue
                 key = node & np.uint64((1 << 8 * (k + 1)) - 1)
@@ -166,8 +172,9 @@ def fit_context_tree(docs: DataFrame) -> ContextTree:
     by_depth = staged(
         runs.select("value", "n", depths.alias("d")).groupBy("d.depth", F.col("value").bitwiseAND(F.col("d.mask")).alias("run")).agg(F.sum("n").alias("n")),
         "byte-contexts")
-    kept = _most_frequent(by_depth, CAPACITY, ["depth"]).toPandas()
-    return ContextTree(kept["depth"].to_numpy(), kept["run"].to_numpy(np.int64), kept["n"].to_numpy())
+    kept = staged(_most_frequent(by_depth, CAPACITY, ["depth"]), "kept-contexts")
+    tables = [kept.where(F.col("depth") == k).select("run", "n").toArrow() for k in range(DEPTH + 1)]
+    return ContextTree([t.column("run").to_numpy().view(np.uint64) for t in tables], [t.column("n").to_numpy() for t in tables])
 
 
 def scored_texts(docs: DataFrame, learned: Column) -> DataFrame:
@@ -184,9 +191,9 @@ def scored_texts(docs: DataFrame, learned: Column) -> DataFrame:
     ends = training.count()
     words, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = words + ends, kinds + (ends > 0)
-    frequent = _most_frequent(counts, WORD_CAPACITY, []).toPandas().sort_values("value")
-    whole = len(frequent) == kinds
-    table = np.array(frequent["value"], np.int64), np.array(frequent["n"], np.int64)
+    frequent = _most_frequent(counts, WORD_CAPACITY, []).toArrow().sort_by("value")
+    whole = frequent.num_rows == kinds
+    table = frequent.column("value").to_numpy(), frequent.column("n").to_numpy()
     shared = spark.sparkContext.broadcast((fit_context_tree(training), *table))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
