@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipyard.llm.running import with_running_total
+from shipyard.llm.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = (5**0.5 - 1) / 2
@@ -101,6 +102,7 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes, repeats counted."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"))
+    sized = staged(sized, "sizes")  # the texts are read once
     return mixed_words(sized, [F.col("doc_id"), F.col("text_hash")]).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
