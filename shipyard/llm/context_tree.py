@@ -198,7 +198,7 @@ def scored_texts(docs: DataFrame, learned: Column) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, known, often = shared.value
-        for part in parts(batches):
+        for part in parts(batches, limit=2 << 20):
             texts = part.column("text")
             runs, at = byte_runs(texts)
             score = np.r_[0, np.cumsum(tree.log10(runs))]
