@@ -122,7 +122,7 @@ class ContextTree:
                 parent = np.searchsorted(nodes, below[0] & np.uint64((1 << 8 * (k + 1)) - 1))
                 deeper = np.bincount(parent, below[1], len(nodes))
                 rest = [np.maximum(c - np.bincount(parent, d, len(nodes)), 0) for c, d in ((zeros, below[2]), (ones, below[3]))]
-                deeper += _log_block(*rest)  # what the model keeps no deeper context for
+                deeper = deeper + _log_block(*rest)  # what the model keeps no deeper context for
                 mixed = np.logaddexp(own, deeper) - np.log(2)
                 share = np.exp(own - np.log(2) - mixed)
             out.insert(0, (nodes, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32), share.astype(np.float32)))
