@@ -296,8 +296,12 @@ def decode_files(spark: SparkSession, root: str) -> DataFrame:
 def file_inventory(spark: SparkSession, root: str, extension: str = "sql") -> DataFrame:
     """Current default-branch files with the given extension and their length."""
     repo_files, projects = _t(spark, root, "repo_files", "projects")
-    rows = FO.on_default_branch(repo_files, projects).where(P.has_extension(F.col("file_path"), extension))
-    return FO.file_inventory(FO.latest_versions(rows, with_versions=False), extension)
+    # Whether a script could be read is settled at the scan, so its bytes are never shuffled.
+    length = F.when(F.col("content").isNotNull(), F.col("size_bytes")).alias("length")
+    narrow = repo_files.where(P.has_extension(F.col("file_path"), extension)).select(
+        "file_id", *FO.FILE_KEY, "committed_at", "ingested_at", "size_bytes", length)
+    current = FO.latest_versions(FO.on_default_branch(narrow, projects), with_versions=False)
+    return current.select("project", "file_path", "length")
 
 
 def path_parts(spark: SparkSession, root: str) -> DataFrame:

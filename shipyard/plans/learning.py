@@ -40,7 +40,7 @@ def _holdout(*cols: str) -> F.Column:
 def _text_stages(text_col: str, prefix: str) -> list:
     tok = RegexTokenizer(inputCol=text_col, outputCol=f"{prefix}_tokens", pattern=r"[^a-z0-9_@#]+", toLowercase=True)
     tf = HashingTF(inputCol=tok.getOutputCol(), outputCol=f"{prefix}_tf", numFeatures=TEXT_FEATURES)
-    idf = IDF(inputCol=tf.getOutputCol(), outputCol=f"{prefix}_tfidf", minDocFreq=2)
+    idf = IDF(inputCol=tf.getOutputCol(), outputCol=f"{prefix}_tfidf")
     return [tok, tf, idf]
 
 

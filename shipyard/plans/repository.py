@@ -46,10 +46,10 @@ def duplicate_scripts(spark: SparkSession, root: str) -> DataFrame:
     """Script contents shared byte for byte by two or more current files (grouped by SHA-256 and length)."""
     repo_files = read_table(spark, root, "repo_files")
     current = _narrow_versions(
-        repo_files.where(F.octet_length("content") > 0),
+        repo_files,
         content_sha256=content_sha256(),
         n_bytes=F.octet_length("content").cast("long"),
-    )
+    ).where("n_bytes > 0")
     return (
         current.groupBy("content_sha256", "n_bytes")
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("project").alias("projects"))

@@ -117,7 +117,9 @@ def labels(requests: DataFrame, settings: DataFrame) -> DataFrame:
     app = F.coalesce(F.col("app_version"), F.lit("unknown"))
     db = F.coalesce(F.col("db_version"), F.lit("unknown"))
     name = _prefixed(F.col("backup_name"), F.concat(F.lit("App ("), app, F.lit("); DB ("), db, F.lit(")")))
-    stamp = F.date_format("requested_at", "yyyy-MM-dd HH:mm:ss.SSS")
+    # A zone-free time is cut from its text: formatting it would pass through the session's time zone.
+    written = F.col("requested_at").cast("string")
+    stamp = F.concat(F.substring(written, 1, 19), F.lit("."), F.rpad(F.substring(written, 21, 3), 3, "0"))
     desc_body = F.concat(F.lit("Date ("), stamp, F.lit("); Server ("), F.col("server_name"), F.lit(")"))
     return backups.select(
         "request_id",

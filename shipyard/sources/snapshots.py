@@ -49,25 +49,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _matches(spark: SparkSession, pattern: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p))
+
+
 def _manifests(spark: SparkSession, roots: list[str], database: str | None = None) -> DataFrame:
-    """Rows of every complete manifest under the roots (empty when there are none)."""
-    db = database or "*"
-    found = [f"{r.rstrip('/')}/{db}/set-*/_manifest" for r in roots if _exists(spark, r)]
-    if not found:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(*found)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], MANIFEST_SCHEMA)
-        raise
+    """Rows of every complete manifest under the roots, with their ``root`` (empty when there are none)."""
+    found = spark.createDataFrame([], MANIFEST_SCHEMA).withColumn("root", F.lit(None).cast("string"))
+    for root in dict.fromkeys(r.rstrip("/") for r in roots):
+        sets = f"{root}/{database or '*'}/set-*/_manifest"
+        if _matches(spark, sets):
+            found = found.union(spark.read.schema(MANIFEST_SCHEMA).parquet(sets).withColumn("root", F.lit(root)))
+    return found
 
 
 def current_sets(spark: SparkSession, roots: list[str], database: str | None = None) -> DataFrame:
-    """Complete sets of the newest generation of each database, one row per table."""
+    """Complete sets of the newest generation of each database at each root, one row per table."""
     m = _manifests(spark, roots, database)
-    newest = m.groupBy("database").agg(F.max("generation").alias("generation"))
-    return m.join(newest, ["database", "generation"])
+    newest = m.groupBy("root", "database").agg(F.max("generation").alias("generation"))
+    return m.join(newest, ["root", "database", "generation"])
 
 
 def write_snapshot(

@@ -181,7 +181,7 @@ def load_errors_stream(
     _run(lines, "append", checkpoint, write)
     return spark.read.schema(
         "project string, load_id bigint, test_class string, ret_code int, ident int, command_output string"
-    ).parquet(out)
+    ).parquet(out).drop("batch")
 
 
 def upgrade_plan_stream(

@@ -61,3 +61,13 @@ def test_target_inside_root_is_refused(spark):
     SN.write_snapshot(spark, _tables(spark), root, "db")
     with pytest.raises(ValueError):
         SN.restore_snapshot(spark, [root], "db", f"{root}/inside")
+
+
+def test_overwriting_one_root_leaves_the_sets_of_another(spark):
+    a, b = tempfile.mkdtemp(prefix="snap-"), tempfile.mkdtemp(prefix="snap-")
+    SN.write_snapshot(spark, _tables(spark), a, "db")
+    SN.write_snapshot(spark, _tables(spark), a, "db", overwrite=True)
+    SN.write_snapshot(spark, _tables(spark), b, "db")
+    SN.write_snapshot(spark, _tables(spark), b, "db")
+    listed = [(r.position, r.table_name) for r in SN.snapshot_catalog(spark, [a, b]).collect()]
+    assert sorted(listed) == [(1, "a"), (1, "a"), (1, "b"), (1, "b"), (2, "a"), (2, "b")]
