@@ -19,17 +19,6 @@ from shipyard.operators.fence import with_columns_once
 # Folders an upgrade never deploys: build, bootstrap, roles, scripts, tests, users.
 DEFAULT_EXCLUDED_FOLDERS = ("build", "bootstrap", "roles", "scripts", "tests", "users")
 
-# The default folders plus single objects one application never deploys; paths are
-# matched as "database\<entry>" ignoring case, so each entry is a prefix under database\.
-APPLICATION_EXCLUSIONS = DEFAULT_EXCLUDED_FOLDERS + (
-    "static data\\dbo.zipcodelookup",
-    "tables\\jsonhierarchy",
-    "functions\\dbo.udf_tojson",
-    "views\\dbo.vwschedulestarttime",
-    "views\\dbo.vwscheduleendtime",
-    "views\\dbo.vwschedule",
-)
-
 # Deployment stage rules as (folder, sortby, module_type), in rule order; the last match wins.
 DEFAULT_STAGE_RULES = (
     ("static data", 200, "sc"),

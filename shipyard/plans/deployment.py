@@ -42,8 +42,12 @@ def typed_current_files(repo_files: DataFrame, projects: DataFrame) -> DataFrame
     Exclusion and classification look only at the path, so they run before the
     current-version shuffle and the bytes of other files never move.
     """
-    rows = SO.classify_scripts(SO.exclude_paths(default_branch_sql(repo_files, projects)))
-    return FO.latest_versions(rows, with_versions=False)
+    return typed_current(default_branch_sql(repo_files, projects))
+
+
+def typed_current(sql_files: DataFrame) -> DataFrame:
+    """Current versions of the given script files that lie in a stage folder."""
+    return FO.latest_versions(SO.classify_scripts(SO.exclude_paths(sql_files)), with_versions=False)
 
 
 def decoded_candidates(repo_files: DataFrame, projects: DataFrame) -> DataFrame:
@@ -122,7 +126,7 @@ def plan_rows(assessed: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = (
 
 
 def file_facts(assessed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One narrow row per usable file: its action and the statements of earlier files of its project.
+    """One narrow row per usable file: its action and the statements of earlier files of its project and branch.
 
     ``(project, branch, file_path, module_name, action, offset)``.  The catalog lookup
     and the running sum of statement counts (parallel even when one project holds most
@@ -143,14 +147,16 @@ def file_facts(assessed: DataFrame, catalog: DataFrame) -> DataFrame:
     looked_up = files.join(names, ["project", "__name"], "left").select(
         "project", "branch", "sortby", "file_path", "module_name", "n", action.alias("action")
     )
-    running = running_within(looked_up, ["project"], ["sortby", "file_path"], {"upto": ("sum", "n")})
+    running = running_within(looked_up, ["project", "branch"], ["sortby", "file_path"], {"upto": ("sum", "n")})
     return running.select(
         "project", "branch", "file_path", "module_name", "action", (F.col("upto") - F.col("n")).alias("offset")
     )
 
 
-def numbered_plan(assessed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The ordered plan: ``step_no`` = statements of earlier files of the project + batch number.
+def numbered_plan(assessed: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ordered plan: ``step_no`` = statements of earlier files of the project and branch + batch number.
+
+    ``keep`` may name ``branch`` where several branches are planned at once.
 
     Statement rows meet the per-file facts in one equi-join on the file key; they are
     not sorted, ranked or written for the numbering.
@@ -164,17 +170,17 @@ def numbered_plan(assessed: DataFrame, catalog: DataFrame) -> DataFrame:
     ident = (F.col("__pos") + 1).cast("int")
     statement = F.when(is_module, TX.leading_verb_replaced(F.col("__stmt"), F.col("action"))).otherwise(F.col("__stmt"))
     return joined.select(
-        "project",
+        "project", *keep,
         (F.col("offset") + ident).cast("int").alias("step_no"),
         "sortby", "module_type", "module_name", "file_path",
         ident.alias("ident"), "action", statement.alias("sql_statement"),
     )
 
 
-def rejects(assessed: DataFrame) -> DataFrame:
+def rejects(assessed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Candidates an upgrade cannot use, with the failing stage and reason."""
     return assessed.where(F.col("reject_stage").isNotNull()).select(
-        "project", "file_path", "module_type", F.col("reject_stage").alias("stage"), F.col("reject_error").alias("error")
+        "project", *keep, "file_path", "module_type", F.col("reject_stage").alias("stage"), F.col("reject_error").alias("error")
     )
 
 
@@ -269,6 +275,28 @@ def upgrade_plan(spark: SparkSession, root: str) -> DataFrame:
     return numbered_plan(staged_candidates(repo_files, projects), catalog)
 
 
+def _branch_candidates(repo_files: DataFrame, branch: str | None) -> DataFrame:
+    """Assessed candidates of one branch, or of every branch of every project."""
+    if branch is not None:
+        repo_files = repo_files.where(F.col("branch") == branch)
+        if repo_files.isEmpty():
+            raise LookupError(f"no project has a branch named {branch}")
+    scripts = repo_files.where(F.col("file_path").isNotNull() & P.has_extension(F.col("file_path"), "sql"))
+    return assess(FO.with_encoding(typed_current(scripts)))
+
+
+def upgrade_plan_by_branch(spark: SparkSession, root: str, branch: str | None = None) -> DataFrame:
+    """What an upgrade from any branch would apply, for a review before the merge (default: every branch)."""
+    repo_files, catalog = _t(spark, root, "repo_files", "catalog_objects")
+    candidates = _branch_candidates(repo_files, branch).drop("text", "content", "body").checkpoint()
+    return numbered_plan(candidates, catalog, keep=("branch",)).select("project", "branch", *PLAN_COLUMNS[1:])
+
+
+def upgrade_rejects_by_branch(spark: SparkSession, root: str, branch: str | None = None) -> DataFrame:
+    """Script files that an upgrade from a branch cannot use, with the stage and reason."""
+    return rejects(_branch_candidates(*_t(spark, root, "repo_files"), branch), keep=("branch",))
+
+
 def upgrade_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Script files an upgrade cannot use, with the stage and reason."""
     repo_files, projects = _t(spark, root, "repo_files", "projects")

@@ -239,7 +239,7 @@ def test_exclusion_presets(spark):
     df = spark.createDataFrame(paths, "project string, file_path string")
     kept = sorted(r.file_path for r in SO.exclude_paths(df).collect())
     assert kept == ["C:\\r\\database\\Views\\dbo.vwOther.sql", "C:\\r\\database\\Views\\dbo.vwScheduleStartTime.sql"]
-    kept = sorted(r.file_path for r in SO.exclude_paths(df, SO.APPLICATION_EXCLUSIONS).collect())
+    kept = sorted(r.file_path for r in SO.exclude_paths(df, (*SO.DEFAULT_EXCLUDED_FOLDERS, "views\\dbo.vwschedule")).collect())
     assert kept == ["C:\\r\\database\\Views\\dbo.vwOther.sql"]
 
 

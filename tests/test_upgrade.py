@@ -38,3 +38,14 @@ def test_write_upgrade_writes_the_three_tables(spark, sf001):
     assert sorted(tuple(r) for r in rejects.collect()) == sorted(tuple(r) for r in D.upgrade_rejects(spark, sf001).collect())
     summary = spark.read.parquet(f"{out}/summary")
     assert sorted(tuple(r) for r in summary.collect()) == sorted(tuple(r) for r in D.upgrade_summary(spark, sf001).collect())
+
+
+def test_branch_plans_hold_the_default_plan(spark, sf001):
+    projects = {r.project: r.default_branch for r in spark.read.parquet(f"{sf001}/projects.parquet").collect()}
+    every = D.upgrade_plan_by_branch(spark, sf001).collect()
+    default = [(r.project, *r[2:]) for r in every if projects.get(r.project) == r.branch]
+    assert sorted(default) == sorted(tuple(r) for r in D.upgrade_plan(spark, sf001).collect())
+    name = next(r.branch for r in every if projects.get(r.project) != r.branch)
+    assert sorted(map(tuple, D.upgrade_plan_by_branch(spark, sf001, name).collect())) == sorted(tuple(r) for r in every if r.branch == name)
+    with pytest.raises(LookupError):
+        D.upgrade_plan_by_branch(spark, sf001, "no such branch")
