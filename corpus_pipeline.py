@@ -7,7 +7,7 @@ result and reads it again, so a lost executor or a stopped job costs one stage a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipyard.llm.decontamination import contaminated
@@ -19,8 +19,11 @@ from shipyard.llm.staging import staged
 
 #: Shards that the corpus is dealt into.
 SHARDS = 40
-#: What tells rows apart; rows equal in it are copies of one document row.
-ROW = F.xxhash64("doc_id", "text", "lang", "source")
+
+
+def _row() -> Column:
+    """What tells rows apart; rows equal in it are copies of one document row."""
+    return F.xxhash64("doc_id", "text", "lang", "source")
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,16 +34,16 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that SimHash fingerprints link."""
-    found = near_duplicate_components(docs.select(ROW.alias("doc_id"), "text"))
+    found = near_duplicate_components(docs.select(_row().alias("doc_id"), "text"))
     kept = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("__row"))
-    return docs.withColumn("__row", ROW).join(kept, "__row", "left_semi").dropDuplicates(["__row", "doc_id"]).drop("__row")
+    return docs.withColumn("__row", _row()).join(kept, "__row", "left_semi").dropDuplicates(["__row", "doc_id"]).drop("__row")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark question, re-parameterised ones too."""
     questions = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = contaminated(docs.select(ROW.alias("doc_id"), "text"), questions).select(F.col("doc_id").alias("__row"))
-    return docs.withColumn("__row", ROW).join(found, "__row", "left_anti").drop("__row")
+    found = contaminated(docs.select(_row().alias("doc_id"), "text"), questions).select(F.col("doc_id").alias("__row"))
+    return docs.withColumn("__row", _row()).join(found, "__row", "left_anti").drop("__row")
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,15 +51,15 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A document stays as often as the mix passes over it, rounded; one without words stays once.
     """
-    sized = docs.select(ROW.alias("__row"), "source", word_count(F.col("text")).alias("size"))
+    sized = docs.select(_row().alias("__row"), "source", word_count(F.col("text")).alias("size"))
     passes = F.when(F.sum("size") > 0, F.round(F.sum("taken") / F.sum("size"))).otherwise(1).cast("int")
     times = mixed_words(sized, [F.col("__row")]).groupBy("__row").agg(passes.alias("__times")).where("__times > 0")
-    return docs.withColumn("__row", ROW).join(times, "__row").withColumn("__nth", F.explode(F.sequence(F.lit(1), "__times"))).select(docs.columns)
+    return docs.withColumn("__row", _row()).join(times, "__row").withColumn("__nth", F.explode(F.sequence(F.lit(1), "__times"))).select(docs.columns)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its shard and its slot in it, in a reproducible shuffle."""
-    return with_shards(docs, SHARDS, [F.col("doc_id"), ROW])
+    return with_shards(docs, SHARDS, [F.col("doc_id"), _row()])
 
 
 STAGES = [
