@@ -17,6 +17,9 @@ from shipyard.operators.paths import ancestor_dirs, comparable, validate_paths
 from shipyard.operators.ordering import number_within
 from shipyard.sources.tables import read_table
 
+#: Lower-case name of the file that installs the test framework.
+FRAMEWORK_FILE = "tsqlt.class.sql"
+
 
 def database_folder(root: Column) -> Column:
     """``root`` + ``database\\`` unless ``root`` (case ignored, trailing ``\\`` ignored) ends in ``database``."""
@@ -77,7 +80,7 @@ def select_test_scripts(versions: DataFrame, folder: str = "database\\tests", in
     wanted = folder.replace("/", "\\").lower().rstrip("\\")
     keep = F.col("has_content") & d.endswith(wanted) & (F.lower(P.extension(name)) == "sql")
     if not include_framework:
-        keep = keep & (F.lower(name) != "tsqlt.class.sql")
+        keep = keep & (F.lower(name) != FRAMEWORK_FILE)
     picked = versions.where(keep).select(
         "project", "file_path", F.regexp_replace(name, r"\.[^.]*$", "").alias("test_class")
     )
@@ -93,3 +96,29 @@ def test_script_selection(spark: SparkSession, root: str) -> DataFrame:
     narrow = rows.withColumn("has_content", F.col("content").isNotNull()).drop("content")
     current = FO.latest_versions(narrow, with_versions=False)
     return select_test_scripts(current).select("project", "file_path", "test_class", "load_order")
+
+
+def test_folder_selection(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Scripts directly in a folder (default: in every folder), the test framework's own file first.
+
+    ``folder`` may be written in any case, with either separator, and with or without one at
+    its end.  A folder in which no project has a current file at any depth is an error.
+    """
+    repo_files, projects = (read_table(spark, root, t) for t in ("repo_files", "projects"))
+    rows = FO.on_default_branch(repo_files, projects).where(F.col("file_path").isNotNull())
+    rows = rows.withColumn("folder", P.folded(P.directory(F.col("file_path"))))
+    if folder is not None:
+        wanted = folder.replace("/", "\\").lower().rstrip("\\")
+        inside = F.rtrim(F.col("folder"), F.lit("\\"))
+        if rows.where((inside == wanted) | inside.startswith(wanted + "\\")).isEmpty():
+            raise LookupError(f"no project has a folder {folder}")
+        rows = rows.where(inside == wanted)
+    scripts = rows.where(P.has_extension(F.col("file_path"), "sql"))
+    narrow = scripts.withColumn("has_content", F.col("content").isNotNull()).drop("content")
+    name = P.file_name(F.col("file_path"))
+    picked = FO.latest_versions(narrow, with_versions=False).where("has_content").select(
+        "project", "folder", "file_path",
+        F.regexp_replace(name, r"\.[^.]*$", "").alias("test_class"),
+        (F.lower(name) == FRAMEWORK_FILE).alias("is_framework"),
+    )
+    return number_within(picked, ["project", "folder"], [~F.col("is_framework"), "file_path"], "load_order")

@@ -77,6 +77,16 @@ SCHEMAS: dict[str, T.StructType] = {
     "load_output": _schema(
         ("load_id", _L), ("ident", _I), ("command_output", _S),
     ),
+    "backup_history": _schema(
+        ("backup_id", _L), ("database_name", _S), ("backup_type", T.ShortType()),
+        ("backup_start", _TS), ("backup_finish", _TS), ("first_lsn", T.DecimalType(25, 0)),
+        ("last_lsn", T.DecimalType(25, 0)), ("differential_base_lsn", T.DecimalType(25, 0)),
+        ("is_copy_only", _B), ("media_path", _S),
+    ),
+    "load_attempts": _schema(
+        ("attempt_id", _L), ("project", _S), ("branch", _S), ("script_path", _S),
+        ("test_class", _S), ("ret_code", _I), ("started_at", _TS),
+    ),
 }
 
 

@@ -16,7 +16,7 @@ import shipyard.plans
 SQL_DIR = Path(shipyard.plans.__file__).parent
 TABLES = (
     "projects repo_files catalog_objects foreign_keys backup_sets backup_files db_requests "
-    "db_settings test_runs test_results load_runs load_output"
+    "db_settings test_runs test_results load_runs load_output backup_history"
 ).split()
 
 
