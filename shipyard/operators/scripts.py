@@ -30,7 +30,16 @@ DEFAULT_STAGE_RULES = (
     ("post processing", 800, "sc"),
 )
 
-MODULE_TYPES = ("p", "fn", "v")
+# Stage rules for building a database from nothing; tables are ordered by their dependency level instead.
+BUILD_STAGE_RULES = (
+    ("tables", 10, "u"),
+    DEFAULT_STAGE_RULES[0],
+    ("foreign keys", 300, "fk"),
+    *DEFAULT_STAGE_RULES[1:],
+)
+
+# Types deployed as one definition per file; all others are scripts that run batch by batch.
+MODULE_TYPES = ("p", "fn", "v", "u")
 
 
 def excluded(path: F.Column, folders: Sequence[str] = DEFAULT_EXCLUDED_FOLDERS) -> F.Column:

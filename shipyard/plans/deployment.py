@@ -45,9 +45,9 @@ def typed_current_files(repo_files: DataFrame, projects: DataFrame) -> DataFrame
     return typed_current(default_branch_sql(repo_files, projects))
 
 
-def typed_current(sql_files: DataFrame) -> DataFrame:
+def typed_current(sql_files: DataFrame, rules=SO.DEFAULT_STAGE_RULES) -> DataFrame:
     """Current versions of the given script files that lie in a stage folder."""
-    return FO.latest_versions(SO.classify_scripts(SO.exclude_paths(sql_files)), with_versions=False)
+    return FO.latest_versions(SO.classify_scripts(SO.exclude_paths(sql_files), rules), with_versions=False)
 
 
 def decoded_candidates(repo_files: DataFrame, projects: DataFrame) -> DataFrame:
@@ -125,9 +125,11 @@ def plan_rows(assessed: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = (
     )
 
 
-def file_facts(assessed: DataFrame, catalog: DataFrame) -> DataFrame:
+def file_facts(assessed: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """One narrow row per usable file: its action and the statements of earlier files of its project and branch.
 
+    Without a ``catalog`` the target is a new database, so every module is created.
+
     ``(project, branch, file_path, module_name, action, offset)``.  The catalog lookup
     and the running sum of statement counts (parallel even when one project holds most
     files) both work on these narrow rows, never on statement text.
@@ -137,23 +139,23 @@ def file_facts(assessed: DataFrame, catalog: DataFrame) -> DataFrame:
         assessed.where(F.col("reject_stage").isNull()).select(
             "project", "branch", "sortby", "module_type", "file_path", F.size("statements").alias("n")
         )
-    ).withColumn("__name", F.when(is_module, F.lower("module_name")))
-    names = SO.catalog_names(catalog).withColumn("__exists", F.lit(True))
+    ).withColumn("__name", F.when(is_module, F.lower("module_name"))).withColumn("__exists", F.lit(None).cast("boolean"))
+    if catalog is not None:
+        names = SO.catalog_names(catalog).withColumn("__exists", F.lit(True))
+        files = files.drop("__exists").join(names, ["project", "__name"], "left")
     action = (
         F.when(~is_module, F.lit("run"))
         .when(F.col("__exists").isNotNull(), F.lit("alter"))
         .otherwise(F.lit("create"))
     )
-    looked_up = files.join(names, ["project", "__name"], "left").select(
-        "project", "branch", "sortby", "file_path", "module_name", "n", action.alias("action")
-    )
+    looked_up = files.select("project", "branch", "sortby", "file_path", "module_name", "n", action.alias("action"))
     running = running_within(looked_up, ["project", "branch"], ["sortby", "file_path"], {"upto": ("sum", "n")})
     return running.select(
         "project", "branch", "file_path", "module_name", "action", (F.col("upto") - F.col("n")).alias("offset")
     )
 
 
-def numbered_plan(assessed: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def numbered_plan(assessed: DataFrame, catalog: DataFrame | None, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ordered plan: ``step_no`` = statements of earlier files of the project and branch + batch number.
 
     ``keep`` may name ``branch`` where several branches are planned at once.

@@ -225,3 +225,61 @@ def greater(a, b):
     pa, pb = version_tuple(a), version_tuple(b)
     n = max(len(pa), len(pb))
     return pa + [0] * (n - len(pa)) > pb + [0] * (n - len(pb))
+
+
+def table_levels(root):
+    """Deepest dependency level of the user tables of each (project, lower-case name)."""
+    tables = {r["object_id"]: r for r in rows(root, "catalog_objects") if r["type_code"].strip() == "U"}
+    edges = {
+        (k["parent_object_id"], k["referenced_object_id"])
+        for k in rows(root, "foreign_keys")
+        if k["parent_object_id"] != k["referenced_object_id"]
+        and all(i in tables and tables[i]["project"] == k["project"] for i in (k["parent_object_id"], k["referenced_object_id"]))
+    }
+    level = dict.fromkeys(tables, 1)
+    for _ in range(30):
+        for src, dst in edges:
+            level[src] = min(30, max(level[src], level[dst] + 1))
+    named = defaultdict(int)
+    for i, r in tables.items():
+        key = (r["project"], r["object_name"].lower())
+        named[key] = max(named[key], level[i])
+    return named
+
+
+BUILD_RULES = (("tables", 10, "u"), RULES[0], ("foreign keys", 300, "fk"), *RULES[1:])
+
+
+def database_build(root):
+    """Return (plan, rejects) for new, empty databases."""
+    default = {p["project"]: p["default_branch"] for p in rows(root, "projects")}
+    levels = table_levels(root)
+    found, rejects = [], []
+    for (project, branch, path), r in latest(rows(root, "repo_files")).items():
+        if default.get(project) != branch or extension(file_name(path)).lower() != "sql" or excluded(path):
+            continue
+        hits = [(order, kind) for folder, order, kind in BUILD_RULES if f"database\\{folder}" in folded(path)]
+        if not hits:
+            continue
+        sortby, mtype = hits[-1]
+        mod = module_name(file_name(path))
+        if mtype == "u":
+            sortby = 10 * (levels.get((project, mod.lower())) or 1)
+        _, text, err = decode(r["content"])
+        stage, content = "decode", None
+        if not err:
+            stage, (content, err) = "normalize", normalize(text, mtype)
+        if not err and mtype in ("p", "fn", "v", "u"):
+            stage, (content, err) = "extract", extract(content, mtype)
+        if err:
+            rejects.append((project, path, mtype, stage, err))
+        elif mtype in ("sc", "fk"):
+            found += [(project, sortby, mtype, mod, path, i, "run", s) for i, s in enumerate(batches(content), 1)]
+        else:
+            statement = re.sub(r"^(create|alter)", "create", content, count=1, flags=re.I | A)
+            found.append((project, sortby, mtype, mod, path, 1, "create", statement))
+    plan, step = [], defaultdict(int)
+    for row in sorted(found, key=lambda x: (x[0], x[1], x[4], x[5])):
+        step[row[0]] += 1
+        plan.append((row[0], step[row[0]], *row[1:]))
+    return plan, rejects
