@@ -43,15 +43,16 @@ MANIFEST_SCHEMA = T.StructType(
 REPORT_COLUMNS = ["database", "position", "table_name", "row_count"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _matches(spark: SparkSession, pattern: str) -> bool:
+def paths_matching(spark: SparkSession, pattern: str) -> list[str]:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p))
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [status.getPath().toString() for status in found or []]
 
 
 def _manifests(spark: SparkSession, roots: list[str], database: str | None = None) -> DataFrame:
@@ -59,7 +60,7 @@ def _manifests(spark: SparkSession, roots: list[str], database: str | None = Non
     found = spark.createDataFrame([], MANIFEST_SCHEMA).withColumn("root", F.lit(None).cast("string"))
     for root in dict.fromkeys(r.rstrip("/") for r in roots):
         sets = f"{root}/{database or '*'}/set-*/_manifest"
-        if _matches(spark, sets):
+        if paths_matching(spark, sets):
             found = found.union(spark.read.schema(MANIFEST_SCHEMA).parquet(sets).withColumn("root", F.lit(root)))
     return found
 
@@ -150,7 +151,7 @@ def restore_snapshot(
     set_dir = None
     for r in roots:
         candidate = f"{r.rstrip('/')}/{database}/set-{chosen['set_id']}"
-        if _exists(spark, candidate):
+        if path_exists(spark, candidate):
             set_dir = candidate
             break
     label = target_name or target
