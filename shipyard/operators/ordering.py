@@ -143,6 +143,15 @@ def running_within(
     return joined.drop(_PART)
 
 
+def greatest_up_to(marks: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each mark the greatest ``found`` of the events with its keys at or before its ``at`` (else NULL), as ``last``.
+
+    Both sides lie on one timeline per key, so no mark is paired with more than one event.
+    """
+    both = marks.withColumn("__mark", F.lit(1)).unionByName(events.withColumn("__mark", F.lit(0)), allowMissingColumns=True)
+    return running_within(both, keys, ["at", "__mark"], {"last": ("max", "found")}).where("__mark = 1").drop("__mark", "found")
+
+
 def previous_within(
     df: DataFrame,
     group: Sequence[str],

@@ -4,8 +4,8 @@
   trained on the typed files (whose module text was found under their marker)
   predicts procedure, function, view or plain script from the whole text.
 * Load failure: a model predicts whether loading a test class script will fail,
-  from the script text and the earlier load history of its project and class, so
-  loads can be ordered or skipped.
+  from the script text at that time and from how earlier loads of the script and its
+  project went, so loads can be ordered or skipped.
 
 Features are hashed word counts of the whole text (no vocabulary on the driver),
 so training and scoring stay distributed; both jobs hold out a deterministic part
@@ -19,14 +19,16 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipyard.functions import paths as P
 from shipyard.operators import files as FO
 from shipyard.operators import scripts as SO
+from shipyard.operators.ordering import greatest_up_to, previous_within, running_within
 from shipyard.plans import deployment as D
 from shipyard.sources.tables import read_table
+from shipyard.workspace import scratch_path
 
 TEXT_FEATURES = 1 << 16
 # Share of labelled rows held out for evaluation, chosen by a hash of the key.
@@ -100,93 +102,64 @@ def script_type_classifier(spark: SparkSession, root: str) -> DataFrame:
 # Load failure
 # ----------------------------------------------------------------------------
 
-def load_history(loads: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each load with the failure history known before its run started.
-
-    Project history is aggregated per run first (one row per run) and accumulated over
-    earlier runs with a running sum that stays parallel for a hot project; class
-    history is accumulated over earlier loads of the same project and class, a group
-    bounded by the runs of one class.
-    """
-    from shipyard.operators.ordering import running_within
-
-    loads = loads.withColumn("failed", (F.col("ret_code") != 0).cast("int"))
-    per_run = loads.groupBy("project", "run_id").agg(
-        F.count(F.lit(1)).alias("run_loads"), F.sum("failed").alias("run_failures")
-    ).join(runs.select("run_id", F.col("started_at").alias("run_started")), "run_id", "left")
-    running = running_within(
-        per_run, ["project"], ["run_started", "run_id"],
-        {"upto_loads": ("sum", "run_loads"), "upto_failures": ("sum", "run_failures")},
-    )
-    per_run = running.select(
-        "run_id",
-        (F.col("upto_loads") - F.col("run_loads")).alias("project_loads_before"),
-        (F.col("upto_failures") - F.col("run_failures")).alias("project_failures_before"),
-    )
-    earlier_loads = (
-        Window.partitionBy("project", F.lower("test_class")).orderBy("started_at", "load_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        loads.join(per_run, "run_id", "left")
-        .withColumn("class_loads_before", F.coalesce(F.count(F.lit(1)).over(earlier_loads), F.lit(0)))
-        .withColumn("class_failures_before", F.coalesce(F.sum("failed").over(earlier_loads), F.lit(0)))
-        .withColumn(
-            "project_failure_rate",
-            F.when(F.col("project_loads_before") > 0, F.col("project_failures_before") / F.col("project_loads_before")).otherwise(0.0),
-        )
+def with_history(attempts: DataFrame) -> DataFrame:
+    """Add what was known before each attempt: how the script's last attempt and the project's earlier ones went."""
+    rows = attempts.withColumn("failed", (F.col("ret_code") != 0).cast("double")).withColumn("one", F.lit(1))
+    rows = previous_within(rows, ["project", "branch", "script_path"], ["started_at", "attempt_id"], ["failed"])
+    rows = running_within(rows, ["project"], ["started_at", "attempt_id"], {"loads": ("sum", "one"), "failures": ("sum", "failed")})
+    rate = (F.col("failures") - F.col("failed")) / (F.col("loads") - 1)
+    return rows.select(
+        *attempts.columns, "failed",
+        F.coalesce("previous_failed", F.lit(0.5)).alias("previous_failed"),
+        F.when(F.col("loads") > 1, rate).otherwise(0.5).alias("project_failure_rate"),
     )
 
 
-def load_examples(spark: SparkSession, root: str) -> DataFrame:
-    """Loads with history features and the current text of their script (``''`` when absent)."""
-    loads, runs, repo_files, projects = (read_table(spark, root, t) for t in ("load_runs", "test_runs", "repo_files", "projects"))
-    history = load_history(loads, runs)
-    rows = FO.on_default_branch(repo_files, projects).where(F.col("file_path").isNotNull())
-    current = FO.with_encoding(FO.latest_versions(rows, with_versions=False)).where(F.col("error").isNull())
-    keyed = current.select("project", P.folded(F.col("file_path")).alias("path_key"), "file_path", "text")
-    # Paths differing only in case or separator fold together; the greatest path wins.
-    scripts = keyed.groupBy("project", "path_key").agg(F.max_by("text", "file_path").alias("text"))
-    return history.withColumn("path_key", P.folded(F.col("script_path"))).join(
-        scripts, ["project", "path_key"], "left"
-    ).withColumn("text", F.coalesce("text", F.lit(""))).withColumn("script_chars", F.length("text").cast("double"))
-
-
-NUMERIC = ["project_failure_rate", "class_loads_before", "class_failures_before", "script_chars"]
-
-
-def load_failure_pipeline() -> Pipeline:
-    assemble = VectorAssembler(inputCols=["doc_tfidf", *NUMERIC], outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="failed", weightCol="weight", maxIter=60, regParam=0.01)
-    return Pipeline(stages=[*_text_stages("text", "doc"), assemble, lr])
+def with_script_version(attempts: DataFrame, repo_files: DataFrame) -> DataFrame:
+    """Add ``file_id``: the version of the script that was committed last before the attempt."""
+    key = ["project", "branch", "path_key"]
+    marks = attempts.withColumn("path_key", P.folded(F.col("script_path"))).withColumn("at", F.col("started_at"))
+    versions = repo_files.where("file_path is not null").select(
+        "project", "branch", P.folded(F.col("file_path")).alias("path_key"), F.col("committed_at").alias("at"),
+        F.struct("committed_at", "ingested_at", "file_id").alias("found"))
+    return greatest_up_to(marks, versions, key).withColumn("file_id", F.col("last.file_id")).drop("path_key", "at", "last")
 
 
-def train_load_failure(spark: SparkSession, root: str) -> tuple[PipelineModel, float, DataFrame]:
-    """Fit on the training part of the loads; returns the model, held-out ROC AUC and all examples.
+def attempt_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Load attempts with their history and the word features of the script as it was then.
 
-    Failures are rare, so each class is weighted by the inverse of its share.
+    Features are computed once per script version and written, so fitting and scoring only read them.
     """
-    examples = load_examples(spark, root).withColumn("failed", F.col("failed").cast("double"))
-    held = _holdout("load_id")
-    train = examples.where(~held)
-    share = train.agg(F.avg("failed")).first()[0] or 0.0
-    pos_w = 0.5 / share if share > 0 else 1.0
-    neg_w = 0.5 / (1 - share) if share < 1 else 1.0
-    weighted = train.withColumn("weight", F.when(F.col("failed") > 0, F.lit(pos_w)).otherwise(F.lit(neg_w)))
-    model = load_failure_pipeline().fit(weighted)
-    test = model.transform(examples.where(held).withColumn("weight", F.lit(1.0)))
-    labels = test.agg(F.countDistinct("failed")).first()[0]
-    auc = BinaryClassificationEvaluator(labelCol="failed").evaluate(test) if labels == 2 else float("nan")
-    return model, auc, examples
+    attempts, repo_files = (read_table(spark, root, t) for t in ("load_attempts", "repo_files"))
+    examples = with_script_version(with_history(attempts), repo_files).checkpoint()
+    used = repo_files.join(examples.select("file_id").distinct(), "file_id", "left_semi").dropDuplicates(["file_id"])
+    texts = FO.with_encoding(used).select("file_id", F.coalesce("text", F.lit("")).alias("text"))
+    # An attempt whose script was never delivered has no version and counts as an empty text.
+    texts = texts.union(spark.createDataFrame([(None, "")], "file_id bigint, text string"))
+    words = Pipeline(stages=_text_stages("text", "doc")[:2]).fit(texts).transform(texts).select(F.col("file_id").alias("version"), "doc_tf")
+    path = scratch_path(spark, "load-examples")
+    examples.join(words, F.col("file_id").eqNullSafe(F.col("version"))).drop("version").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def train_load_failure(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
+    """Fit on the earlier attempts; returns the model and all examples, the latest fifth marked ``held_out``."""
+    examples = attempt_examples(spark, root)
+    seconds = F.unix_seconds(F.col("started_at").cast("timestamp")).cast("double")
+    cut = examples.select(seconds.alias("s")).approxQuantile("s", [1 - HOLDOUT_SHARE], 0.001)
+    examples = examples.withColumn("held_out", seconds > F.lit(cut[0] if cut else 0.0))
+    assemble = VectorAssembler(
+        inputCols=["doc_tf", "previous_failed", "project_failure_rate"], outputCol="features", handleInvalid="error")
+    lr = LogisticRegression(featuresCol="features", labelCol="failed", maxIter=60, regParam=0.05)
+    return Pipeline(stages=[assemble, lr]).fit(examples.where("not held_out")), examples
 
 
 def load_failure_model(spark: SparkSession, root: str) -> DataFrame:
-    """Probability that each test-class load fails, with the history it was judged on."""
-    model, _, examples = train_load_failure(spark, root)
-    scored = model.transform(examples.withColumn("weight", F.lit(1.0)))
-    return scored.select(
-        "load_id", "run_id", "project", "test_class",
+    """Probability that each attempt to load a test class fails, judged on what was known before it."""
+    model, examples = train_load_failure(spark, root)
+    return model.transform(examples).select(
+        "attempt_id", "project", "branch", "script_path", "test_class", "started_at", "held_out",
         F.col("failed").cast("boolean").alias("failed"),
         vector_to_array("probability")[1].alias("fail_probability"),
-        "project_failure_rate", "class_failures_before",
+        "previous_failed", "project_failure_rate",
     )

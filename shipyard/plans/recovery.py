@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipyard.operators.ordering import running_within
+from shipyard.operators.ordering import greatest_up_to
 from shipyard.plans.backups import FULL
 from shipyard.sources.tables import read_table
 from shipyard.workspace import checkpoint_root
@@ -19,15 +19,6 @@ DIFFERENTIAL = 5
 LOG = 2
 
 
-def _greatest_up_to(marks: DataFrame, events: DataFrame, keys: list[str]) -> DataFrame:
-    """Add to each mark the greatest ``found`` of the events with its keys at or before its ``at`` (else NULL).
-
-    Both sides lie on one timeline per key, so no mark is paired with more than one event.
-    """
-    both = marks.withColumn("__mark", F.lit(1)).unionByName(events.withColumn("__mark", F.lit(0)), allowMissingColumns=True)
-    return running_within(both, keys, ["at", "__mark"], {"last": ("max", "found")}).where("__mark = 1").drop("__mark", "found")
-
-
 def _latest(value: str) -> Column:
     """Sorts by ``value``, then by smallest backup id."""
     return F.struct(F.col(value), (-F.col("backup_id")).alias("minus_id"))
@@ -41,7 +32,7 @@ def log_successors(history: DataFrame) -> DataFrame:
     ends = history.select("backup_id", "db", F.col("last_lsn").alias("at"), F.col("backup_finish").alias("peak"))
     logs = history.where(F.col("backup_type") == LOG).select(
         "db", F.col("first_lsn").alias("at"), _latest("last_lsn").alias("found"))
-    following = _greatest_up_to(ends, logs, ["db"]).where(F.col("last.last_lsn") > F.col("at"))
+    following = greatest_up_to(ends, logs, ["db"]).where(F.col("last.last_lsn") > F.col("at"))
     return following.select("backup_id", (-F.col("last.minus_id")).alias("next_id"), "peak")
 
 
@@ -59,10 +50,10 @@ def chains(requests: DataFrame, history: DataFrame) -> DataFrame:
         F.col("backup_finish").alias("at"),
         F.struct("backup_finish", (-F.col("backup_id")).alias("minus_id"), "first_lsn").alias("found"))
     fulls = finished.where(F.col("backup_type") == FULL).select("db", "at", "found")
-    based = _greatest_up_to(asked, fulls, ["db"]).select(
+    based = greatest_up_to(asked, fulls, ["db"]).select(
         "request_id", "db", "at", (-F.col("last.minus_id")).alias("full_id"), F.col("last.first_lsn").alias("base"))
     differentials = finished.where((F.col("backup_type") == DIFFERENTIAL) & F.col("base").isNotNull()).select("db", "base", "at", "found")
-    starts = _greatest_up_to(based, differentials, ["db", "base"]).select(
+    starts = greatest_up_to(based, differentials, ["db", "base"]).select(
         "request_id", "at", "full_id", (-F.col("last.minus_id")).alias("differential_id")).checkpoint()
 
     steps = starts.where("full_id is not null").select(

@@ -1,5 +1,5 @@
-import math
-
+import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from shipyard.plans import learning as L
@@ -18,11 +18,14 @@ def test_script_type_beats_majority_on_held_out_files(spark, sf001):
     assert out.count() == untyped.count()
 
 
-def test_load_failure_scores_every_load_once(spark, sf001):
-    model, auc, examples = L.train_load_failure(spark, sf001)
-    assert math.isnan(auc) or 0.0 <= auc <= 1.0
-    out = L.load_failure_model(spark, sf001)
-    loads = read_table(spark, sf001, "load_runs")
-    assert out.count() == loads.count() == out.select("load_id").distinct().count()
-    bad = out.where((F.col("fail_probability") < 0) | (F.col("fail_probability") > 1)).count()
-    assert bad == 0
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_load_failures_are_foreseen_better_than_by_past_rates(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    out = L.load_failure_model(spark, root).withColumn("label", F.col("failed").cast("double")).cache()
+    attempts = read_table(spark, root, "load_attempts")
+    assert out.count() == attempts.count() == out.select("attempt_id").distinct().count()
+    later = out.where("held_out")
+    assert later.agg(F.min("started_at")).first()[0] > out.where("not held_out").agg(F.max("started_at")).first()[0]
+    auc = {c: BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=c).evaluate(later)
+           for c in ("fail_probability", "previous_failed", "project_failure_rate")}
+    assert auc["fail_probability"] > max(auc["previous_failed"], auc["project_failure_rate"])
