@@ -18,80 +18,53 @@ from shipyard.workspace import checkpoint_root
 ROUNDS_PER_CHECKPOINT = 2
 
 
-def hop_pairs(edges: DataFrame, hops: int = 4) -> DataFrame:
-    """``(src, dst, h)``: the longest walk of at most ``hops`` edges from ``src`` to ``dst``.
-
-    Built by squaring (1, 2, 4, ... edges), keeping the longest length per pair; the
-    result covers only ``hops``-edge neighbourhoods, not the whole closure.
-    """
-    pairs = edges.select("src", "dst", F.lit(1).alias("h")).distinct()
-    span = 1
-    while span * 2 <= hops:
-        left = pairs.select("src", F.col("dst").alias("mid"), F.col("h").alias("h1"))
-        right = pairs.select(F.col("src").alias("mid"), "dst", F.col("h").alias("h2"))
-        longer = left.join(right, "mid").select("src", "dst", (F.col("h1") + F.col("h2")).alias("h"))
-        pairs = pairs.unionByName(longer).groupBy("src", "dst").agg(F.max("h").alias("h")).checkpoint()
-        span *= 2
-    return pairs
-
-
-def chain_levels(nodes: DataFrame, edges: DataFrame, cap: int = 30, hops: int = 4) -> DataFrame:
+def chain_levels(nodes: DataFrame, edges: DataFrame, cap: int = 30) -> DataFrame:
     """``(id, level)``: 1 + the longest chain of edges starting at the node, at most ``cap``.
 
-    ``edges`` holds ``(src, dst)`` without self loops.  Each round lets a node take
-    ``h + level`` of any node it reaches by a walk of ``h <= hops`` edges (the longest
-    such walk per pair, :func:`hop_pairs`), so a chain of n edges is found in about
-    n / ``hops`` rounds.  Levels only grow, and only nodes that grew in the previous
-    round propagate.  Every value is the length of a real walk, so nodes on or
-    upstream of a cycle stop at ``cap`` and the others at their longest chain.
+    ``edges`` holds ``(src, dst)`` without self loops.  Levels move along plain edges, one
+    edge a round, and only from nodes that grew in the round before, so a round never holds
+    more rows than there are edges, hubs included.  Nodes on or upstream of a cycle stop at
+    ``cap``.
     """
     checkpoint_root(nodes.sparkSession)
-    pairs = hop_pairs(edges, hops)
+    edges = edges.select("src", "dst").distinct().checkpoint()
     state = nodes.select("id", F.lit(1).alias("level"), F.lit(True).alias("grew")).checkpoint()
-    for round_no in range(cap - 1):
-        changed = state.where("grew").select(F.col("id").alias("dst"), "level")
-        reached = (
-            pairs.join(changed, "dst")
-            .groupBy(F.col("src").alias("id"))
-            .agg(F.least(F.max(F.col("level") + F.col("h")), F.lit(cap)).alias("cand"))
-        )
+    for round_no in range(1, cap):
+        grown = state.where("grew").select(F.col("id").alias("dst"), "level")
+        reached = edges.join(grown, "dst").groupBy(F.col("src").alias("id")).agg((F.max("level") + 1).alias("cand"))
         state = state.join(reached, "id", "left").select(
             "id",
             F.greatest("level", F.coalesce("cand", F.lit(0))).alias("level"),
             F.coalesce(F.col("cand") > F.col("level"), F.lit(False)).alias("grew"),
         )
-        last = round_no == cap - 2
-        if round_no % ROUNDS_PER_CHECKPOINT == ROUNDS_PER_CHECKPOINT - 1 or last:
+        if round_no % ROUNDS_PER_CHECKPOINT == 0 or round_no == cap - 1:
             state = state.checkpoint()
-            if last or state.where("grew").isEmpty():
+            if state.where("grew").isEmpty():
                 break
     return state.select("id", "level")
 
 
-def reachability(edges: DataFrame, hops: int = 4) -> DataFrame:
+def reachability(edges: DataFrame) -> DataFrame:
     """All ``(src, dst)`` with a path of one or more edges from ``src`` to ``dst``.
 
-    Semi-naive growth: only the pairs found in the previous round are extended, by a
-    walk of up to ``hops`` edges (:func:`hop_pairs`), and pairs already known are
-    dropped, so each pair enters once and a path of n edges is found after about
-    n / ``hops`` rounds.  A node on a cycle reaches itself.
+    Only the pairs found in the round before are extended, by one edge, and pairs already
+    known are dropped, so each pair is extended and written once.  A node on a cycle
+    reaches itself.
     """
     checkpoint_root(edges.sparkSession)
-    steps = hop_pairs(edges.select("src", "dst"), hops).select(F.col("src").alias("mid"), "dst")
-    reach = steps.select(F.col("mid").alias("src"), "dst").checkpoint()
-    fresh = reach
+    steps = edges.select(F.col("src").alias("mid"), "dst").distinct().checkpoint()
+    reach = fresh = steps.select(F.col("mid").alias("src"), "dst")
     while True:
-        found = (
+        fresh = (
             fresh.select("src", F.col("dst").alias("mid"))
             .join(steps, "mid")
             .select("src", "dst")
             .distinct()
             .join(reach, ["src", "dst"], "left_anti")
         ).checkpoint()
-        if found.isEmpty():
+        if fresh.isEmpty():
             return reach
-        reach = reach.unionByName(found).checkpoint()
-        fresh = found
+        reach = reach.unionByName(fresh)
 
 
 def _least_reaching(nodes: DataFrame, edges: DataFrame) -> DataFrame:

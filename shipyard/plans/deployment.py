@@ -11,7 +11,7 @@ deployed.  Statement text is data here and is never executed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipyard.functions import paths as P
@@ -97,34 +97,6 @@ def assessed_candidates(repo_files: DataFrame, projects: DataFrame) -> DataFrame
     return assess(decoded_candidates(repo_files, projects))
 
 
-def plan_rows(assessed: DataFrame, catalog: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Unnumbered plan rows: one per module and one per script batch.
-
-    Modules take ``create`` or ``alter`` by a lookup of their name in the project's
-    catalog (a left join against the distinct names, which AQE broadcasts when small).
-    ``keep`` names extra input columns to carry through.
-    """
-    is_module = F.col("module_type").isin(*SO.MODULE_TYPES)
-    rows = assessed.where(F.col("reject_stage").isNull()).select(
-        "project", "sortby", "module_type", "file_path", *keep,
-        F.posexplode("statements").alias("__pos", "__stmt"),
-    )
-    rows = FO.path_parts(rows).withColumn("__name", F.when(is_module, F.lower("module_name")))
-    names = SO.catalog_names(catalog).withColumn("__exists", F.lit(True))
-    joined = rows.join(names, ["project", "__name"], "left")
-    action = (
-        F.when(~is_module, F.lit("run"))
-        .when(F.col("__exists").isNotNull(), F.lit("alter"))
-        .otherwise(F.lit("create"))
-    )
-    return joined.select(
-        "project", "sortby", "module_type", "module_name", "file_path", *keep,
-        (F.col("__pos") + 1).cast("int").alias("ident"),
-        action.alias("action"),
-        F.when(is_module, TX.leading_verb_replaced(F.col("__stmt"), action)).otherwise(F.col("__stmt")).alias("sql_statement"),
-    )
-
-
 def file_facts(assessed: DataFrame, catalog: DataFrame | None) -> DataFrame:
     """One narrow row per usable file: its action and the statements of earlier files of its project and branch.
 
@@ -217,22 +189,32 @@ def summary(projects: DataFrame, counts: DataFrame, outcome: DataFrame) -> DataF
 
 
 def outcome_counts(assessed: DataFrame) -> DataFrame:
-    """Statements planned and files rejected per project, without building the plan rows.
+    """Statements planned and files rejected per project, without building the plan rows."""
+    return _count_outcomes(assessed.select("project", *_outcome()))
 
-    A usable file contributes one statement per element of its ``statements`` array,
-    exactly the rows the plan explodes it into.
+
+def _outcome() -> tuple[Column, Column]:
+    """What an assessed file adds to its project: ``n`` statements, or ``unusable``.
+
+    A usable file gives one statement per element of ``statements``, as in the plan.
     """
-    usable = F.col("reject_stage").isNull()
-    return assessed.groupBy("project").agg(
-        F.sum(F.when(usable, F.size("statements")).otherwise(F.lit(0))).alias("statements"),
-        F.count_if(~usable).alias("rejects"),
-    )
+    unusable = F.col("reject_stage").isNotNull()
+    return F.when(unusable, 0).otherwise(F.size("statements")).alias("n"), unusable.alias("unusable")
 
 
-def upgrade_summary_of(repo_files: DataFrame, projects: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Per-project summary; statements are counted without numbering or exploding them."""
-    assessed = assessed_candidates(repo_files, projects)
-    return summary(projects, file_counts(repo_files, projects), outcome_counts(assessed))
+def _count_outcomes(files: DataFrame) -> DataFrame:
+    return files.groupBy("project").agg(F.sum("n").alias("statements"), F.count_if("unusable").alias("rejects"))
+
+
+def upgrade_summary_of(repo_files: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per-project summary.
+
+    Every delivered version is assessed where it is read, so choosing the current ones
+    shuffles two numbers a file and no script text.
+    """
+    scripts = SO.classify_scripts(SO.exclude_paths(default_branch_sql(repo_files, projects)))
+    narrow = assess(FO.with_encoding(scripts)).select("file_id", *FO.FILE_KEY, "committed_at", "ingested_at", *_outcome())
+    return summary(projects, file_counts(repo_files, projects), _count_outcomes(FO.latest_versions(narrow, with_versions=False)))
 
 
 def write_upgrade(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -307,8 +289,7 @@ def upgrade_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def upgrade_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per project: files found, kept, classified, statements, rejects and deployability."""
-    repo_files, projects, catalog = _t(spark, root, "repo_files", "projects", "catalog_objects")
-    return upgrade_summary_of(repo_files, projects, catalog)
+    return upgrade_summary_of(*_t(spark, root, "repo_files", "projects"))
 
 
 def latest_file_versions(spark: SparkSession, root: str) -> DataFrame:

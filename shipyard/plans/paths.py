@@ -68,8 +68,8 @@ def project_root_validation(spark: SparkSession, root: str) -> DataFrame:
     return checked.select("project", "path", "is_file", "is_directory", "return_code")
 
 
-def select_test_scripts(versions: DataFrame, folder: str = "database\\tests", include_framework: bool = False) -> DataFrame:
-    """Test class scripts directly in ``folder`` (a suffix of the directory), in load order.
+def scripts_in_folder(versions: DataFrame, folder: str = "database\\tests", include_framework: bool = False) -> DataFrame:
+    """Test class scripts directly in ``folder`` (a suffix of the directory).
 
     ``versions`` holds current file versions with a ``has_content`` flag.  The folder
     compares ignoring case with ``/`` as ``\\``; files in its subfolders are not taken.
@@ -81,10 +81,7 @@ def select_test_scripts(versions: DataFrame, folder: str = "database\\tests", in
     keep = F.col("has_content") & d.endswith(wanted) & (F.lower(P.extension(name)) == "sql")
     if not include_framework:
         keep = keep & (F.lower(name) != FRAMEWORK_FILE)
-    picked = versions.where(keep).select(
-        "project", "file_path", F.regexp_replace(name, r"\.[^.]*$", "").alias("test_class")
-    )
-    return number_within(picked, ["project"], ["file_path"], "load_order")
+    return versions.where(keep).select("project", "file_path", F.regexp_replace(name, r"\.[^.]*$", "").alias("test_class"))
 
 
 def test_script_selection(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +92,7 @@ def test_script_selection(spark: SparkSession, root: str) -> DataFrame:
     rows = rows.where(d.endswith("database\\tests"))
     narrow = rows.withColumn("has_content", F.col("content").isNotNull()).drop("content")
     current = FO.latest_versions(narrow, with_versions=False)
-    return select_test_scripts(current).select("project", "file_path", "test_class", "load_order")
+    return number_within(scripts_in_folder(current), ["project"], ["file_path"], "load_order")
 
 
 def test_folder_selection(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -24,9 +24,9 @@ def promotion(projects: DataFrame, upgrade_summary: DataFrame, framework: DataFr
 
 def dev_promotion(spark: SparkSession, root: str) -> DataFrame:
     """Test-gated promotion decision per project; nothing is executed."""
-    names = ("projects", "repo_files", "catalog_objects", "test_runs", "test_results", "load_runs")
-    projects, repo_files, catalog, runs, results, loads = (read_table(spark, root, t) for t in names)
-    summ = D.upgrade_summary_of(repo_files, projects, catalog)
+    names = ("projects", "repo_files", "test_runs", "test_results", "load_runs")
+    projects, repo_files, runs, results, loads = (read_table(spark, root, t) for t in names)
+    summ = D.upgrade_summary_of(repo_files, projects)
     framework = TT.framework_decisions(repo_files, projects)
     gate = TT.gate(projects, runs, results, loads)
     return promotion(projects, summ, framework, gate).select(
@@ -34,12 +34,18 @@ def dev_promotion(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def write_promotion(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the decisions under ``out``, replacing those of an earlier run; returns them as written."""
+    dev_promotion(spark, root).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def project_health_report(spark: SparkSession, root: str) -> DataFrame:
     """One row per project: code, plan, test, framework and backup state together."""
-    names = ("projects", "repo_files", "catalog_objects", "test_runs", "test_results", "load_runs", "backup_sets", "db_settings")
-    projects, repo_files, catalog, runs, results, loads, sets, settings = (read_table(spark, root, t) for t in names)
+    names = ("projects", "repo_files", "test_runs", "test_results", "load_runs", "backup_sets", "db_settings")
+    projects, repo_files, runs, results, loads, sets, settings = (read_table(spark, root, t) for t in names)
     last_commit = repo_files.groupBy("project").agg(F.max("committed_at").alias("last_commit_at"))
-    summ = D.upgrade_summary_of(repo_files, projects, catalog)
+    summ = D.upgrade_summary_of(repo_files, projects)
     gate = TT.gate(projects, runs, results, loads)
     framework = TT.framework_decisions(repo_files, projects)
     full = sets.where(F.col("backup_type") == 1).groupBy("database_name").agg(F.max("backup_finish").alias("last_full"))

@@ -7,7 +7,7 @@ shuffle moves a few narrow columns per version instead of whole scripts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipyard.functions import text as TX
@@ -182,11 +182,20 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
 def statement_reuse_across_projects(spark: SparkSession, root: str) -> DataFrame:
     """Planned statements that appear verbatim in the plans of two or more projects."""
     repo_files, projects, catalog = (read_table(spark, root, t) for t in ("repo_files", "projects", "catalog_objects"))
-    rows = D.plan_rows(D.assessed_candidates(repo_files, projects), catalog).select(
-        "project",
-        F.sha2(F.encode("sql_statement", "UTF-8"), 256).alias("statement_sha256"),
-        F.char_length("sql_statement").alias("statement_length"),
-    )
+    usable = D.assessed_candidates(repo_files, projects).where(F.col("reject_stage").isNull())
+    is_module = F.col("module_type").isin(*SO.MODULE_TYPES)
+
+    def digest(statement: Column) -> Column:
+        return F.struct(F.sha2(F.encode(statement, "UTF-8"), 256).alias("statement_sha256"), F.char_length(statement).alias("statement_length"))
+
+    # Digests of both forms a module can take are made first, so the catalog lookup moves no text.
+    modules = FO.path_parts(usable.where(is_module)).select(
+        "project", F.lower("module_name").alias("__name"),
+        *[digest(TX.leading_verb_replaced(F.col("body"), F.lit(verb))).alias(verb) for verb in ("create", "alter")],
+    ).join(SO.catalog_names(catalog).withColumn("__exists", F.lit(True)), ["project", "__name"], "left")
+    planned = modules.select("project", F.when(F.col("__exists"), F.col("alter")).otherwise(F.col("create")).alias("d"))
+    batches = usable.where(~is_module).select("project", F.explode("statements").alias("s")).select("project", digest(F.col("s")).alias("d"))
+    rows = planned.unionByName(batches).select("project", "d.*")
     return (
         rows.groupBy("statement_sha256", "statement_length")
         .agg(F.count_distinct("project").alias("projects"), F.count(F.lit(1)).alias("occurrences"))

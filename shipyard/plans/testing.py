@@ -14,6 +14,7 @@ from shipyard.functions import paths as P
 from shipyard.functions import results as R
 from shipyard.operators import files as FO
 from shipyard.operators.ordering import top_k_within
+from shipyard.plans.paths import FRAMEWORK_FILE, scripts_in_folder
 from shipyard.sources.tables import read_table
 
 
@@ -199,14 +200,12 @@ def test_failure_trend_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def test_install_check(spark: SparkSession, root: str) -> DataFrame:
     """Were all repository test classes loaded in the latest run, and did they load cleanly?"""
-    from shipyard.plans.paths import select_test_scripts
-
     projects, repo_files, runs, loads = (
         read_table(spark, root, t) for t in ("projects", "repo_files", "test_runs", "load_runs")
     )
     rows = FO.on_default_branch(repo_files, projects).where(F.col("file_path").isNotNull())
     narrow = rows.withColumn("has_content", F.col("content").isNotNull()).drop("content")
-    picked = select_test_scripts(FO.latest_versions(narrow, with_versions=False))
+    picked = scripts_in_folder(FO.latest_versions(narrow, with_versions=False))
     selected = picked.select("project", F.lower("test_class").alias("class")).distinct().withColumn("sel", F.lit(True))
     latest = latest_runs(runs)
     attempts = (
@@ -226,17 +225,15 @@ def test_install_check(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# File name of the unit-test framework's release script.
-FRAMEWORK_FILE = "tsqlt.class.sql"
-
-
 def framework_decisions(repo_files: DataFrame, projects: DataFrame) -> DataFrame:
     """Release version in each repository, installed version and whether to install."""
     rows = FO.on_default_branch(repo_files, projects).where(
         F.lower(P.file_name(F.col("file_path"))) == FRAMEWORK_FILE
     )
-    decoded = FO.with_encoding(FO.latest_versions(rows, with_versions=False)).where(F.col("error").isNull())
-    found = decoded.select("project", R.framework_version(F.col("text")).alias("v")).where(F.col("v").isNotNull())
+    # The version is read at the scan: choosing the current file then moves no script text.
+    stated = F.when(F.col("error").isNull(), R.framework_version(F.col("text"))).alias("v")
+    versions = FO.with_encoding(rows).select("file_id", *FO.FILE_KEY, "committed_at", "ingested_at", stated)
+    found = FO.latest_versions(versions, with_versions=False).where(F.col("v").isNotNull())
     release = found.groupBy("project").agg(F.max_by("v", R.version_key(F.col("v"))).alias("release_version"))
     installed = F.trim(F.col("framework_version"))
     out = projects.select(

@@ -110,3 +110,13 @@ def test_reachability_equals_brute_force(spark, seed):
     got = sorted(tuple(r) for r in reachability(edges).collect())
     expected = sorted((v, w) for v, ws in _brute_reach(ids, pairs).items() for w in ws)
     assert got == expected
+
+
+def test_levels_around_a_hub(spark):
+    from shipyard.operators.graph import chain_levels
+
+    # made-up graph: 300 tables reference a hub that references 300 others, one of which has a chain behind it
+    pairs = [(i, 0) for i in range(1, 301)] + [(0, i) for i in range(301, 601)] + [(i, i + 1) for i in range(600, 610)]
+    nodes = spark.createDataFrame([(i,) for i in range(611)], "id bigint")
+    got = {r.id: r.level for r in chain_levels(nodes, spark.createDataFrame(pairs, "src bigint, dst bigint")).collect()}
+    assert got[0] == 12 and all(got[i] == 13 for i in range(1, 301)) and all(got[i] == 1 for i in range(301, 600))

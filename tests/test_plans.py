@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from shipyard.plans import backups, deployment, graph, paths, repository, settings, testing
+from shipyard.plans import backups, deployment, graph, paths, promotion, repository, settings, testing
 
 # Jobs whose plans are built lazily (no eager checkpoint inside), checked on the small tables.
 JOBS = [
@@ -43,3 +43,27 @@ def test_scans_read_only_needed_columns(spark, tiny):
     assert "commit_id" not in plan
     summary_plan = _plan(deployment.upgrade_summary(spark, tiny))
     assert "commit_id" not in summary_plan
+
+
+def _shuffled_columns(node):
+    """Names of the columns that each exchange below a plan node moves."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        node = node.initialPlan()
+    if node.nodeName() == "Exchange":
+        yield {node.output().apply(i).name() for i in range(node.output().size())}
+    for i in range(node.children().size()):
+        yield from _shuffled_columns(node.children().apply(i))
+
+
+@pytest.mark.parametrize("job", [
+    deployment.upgrade_summary, deployment.file_inventory, promotion.dev_promotion, promotion.project_health_report,
+    repository.statement_reuse_across_projects,
+], ids=lambda j: j.__name__)
+def test_script_text_stays_out_of_shuffles_that_only_count_or_compare(spark, tiny, job):
+    moved = list(_shuffled_columns(job(spark, tiny)._jdf.queryExecution().executedPlan()))
+    assert moved
+    if job is repository.statement_reuse_across_projects:
+        # Its text is read once, for the choice of current versions.
+        assert not any(c & {"text", "body", "statements", "sql_statement"} for c in moved)
+    else:
+        assert not any(c & {"content", "text", "body", "statements", "sql_statement"} for c in moved)
