@@ -61,22 +61,19 @@ def _counted(docs: DataFrame, of: str) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, capacity: int, by: list[str]) -> DataFrame:
-    """For each value of ``by``, all rows that occur at least so often that ``capacity`` holds them."""
-    levels: dict[tuple, list[tuple[int, int]]] = {}
-    for *key, n, rows in counts.groupBy(*by, F.least("n", F.lit(1000)).alias("n")).count().collect():
-        levels.setdefault(tuple(key), []).append((n, rows))
+    """For each value of ``by``, all rows that occur at least so often that ``capacity`` holds them.
+
+    Few distinct counts reach the driver: at most about the square root of twice their sum.
+    """
+    levels = counts.groupBy(*by, "n").agg(F.count("*").alias("rows")).toPandas().sort_values("n", ascending=False)
     keep = F.lit(False)
-    for key, found in levels.items():
-        left, least = capacity, 1001
-        for n, rows in sorted(found, reverse=True):
-            left -= rows
-            if left < 0:
-                break
-            least = n
-        own = F.col("n") >= (least if least <= 1000 else 1 << 62)
-        for name, value in zip(by, key):
-            own &= F.col(name) == value
-        keep |= own
+    for key, found in levels.groupby(by) if by else [((), levels)]:
+        held = found["n"][found["rows"].cumsum() <= capacity]
+        if len(held):
+            own = F.col("n") >= int(held.min())
+            for name, value in zip(by, key):
+                own &= F.col(name) == int(value)
+            keep |= own
     return counts.where(keep)
 
 

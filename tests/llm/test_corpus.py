@@ -193,6 +193,11 @@ def test_rare_words_are_joined(spark, docs, monkeypatch):
     assert sorted(map(key, whole)) == sorted(map(key, context_tree.scored_texts(docs, F.lit(True)).collect()))
 
 
+def test_the_most_frequent_rows_stay_when_many_are_frequent(spark):
+    counts = spark.range(1, 201).select("id", (F.col("id") * 10 + 5000).alias("n"))
+    assert {r.id for r in context_tree._most_frequent(counts, 50, []).collect()} == set(range(151, 201))
+
+
 def test_segmentations_are_summed(spark, docs):
     model = language.LanguageModel(docs, language.read_vocabulary())
     import sentencepiece
