@@ -5,8 +5,9 @@ Every byte is eight binary decisions.  For each decision and each context of the
 weighting mixes the estimates of all depths by how well each explains the training data.  A text
 ends with a byte that no text holds, so the probabilities of all texts sum to one.
 
-The counts are gathered over the whole corpus by Spark; the model that goes to the tasks keeps the
-most frequent ``CAPACITY`` context-and-byte pairs of each depth, a bound that does not grow.
+All contexts of the training texts count, however many they are.  Spark works out the probability of
+every distinct byte run of the corpus once.  The most frequent ones go to every task; the texts'
+other runs are joined with the table of all.
 """
 
 from __future__ import annotations
@@ -22,11 +23,16 @@ from shipyard.llm.staging import staged
 from shipyard.llm.words import Words, parts, text_bytes
 
 DEPTH = 5
-CAPACITY = 1 << 19
+#: Contexts of this depth are worked out whole in one task; shorter ones are so few that all tasks get them.
+SPLIT = 3
+#: Frequent byte runs whose probabilities go to every task; rarer ones are joined.
+CAPACITY = 1 << 20
 #: Frequent words whose counts go to every task; rarer ones are joined.
 WORD_CAPACITY = 1 << 20
 END = 0xFF
-_SLOTS = 21
+_SLOTS = 22
+#: Byte runs whose contexts are worked out at once in a task.
+_RUNS = 1 << 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,21 +66,14 @@ def _counted(docs: DataFrame, of: str) -> DataFrame:
     return docs.select("text").mapInArrow(run, "value long, n long").groupBy("value").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(counts: DataFrame, capacity: int, by: list[str]) -> DataFrame:
-    """For each value of ``by``, all rows that occur at least so often that ``capacity`` holds them.
+def _most_frequent(counts: DataFrame, capacity: int) -> DataFrame:
+    """All rows that occur at least so often that ``capacity`` holds them.
 
     Few distinct counts reach the driver: at most about the square root of twice their sum.
     """
-    levels = counts.groupBy(*by, "n").agg(F.count("*").alias("rows")).toPandas().sort_values("n", ascending=False)
-    keep = F.lit(False)
-    for key, found in levels.groupby(by) if by else [((), levels)]:
-        held = found["n"][found["rows"].cumsum() <= capacity]
-        if len(held):
-            own = F.col("n") >= int(held.min())
-            for name, value in zip(by, key):
-                own &= F.col(name) == int(value)
-            keep |= own
-    return counts.where(keep)
+    levels = counts.groupBy("n").agg(F.count("*").alias("rows")).toPandas().sort_values("n", ascending=False)
+    held = levels["n"][levels["rows"].cumsum() <= capacity]
+    return counts.where(F.col("n") >= int(held.min()) if len(held) else F.lit(False))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -89,89 +88,171 @@ def _log_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-class ContextTree:
-    """The mixed estimates of all contexts: ``trees[b][k]`` has those of bit b after k bytes.
+def _nodes(runs: np.ndarray) -> np.ndarray:
+    """For each bit of the coded byte (all runs for the first, then the second, ...): the context and the bits before it.
 
-    A node is a context and the bits of the coded byte so far (with a leading 1), so each bit has a
-    tree of its own.  Nodes are sorted arrays with the estimate of a one and its share in the mix.
+    The bits have a leading 1, so each bit has a tree of its own.
     """
+    out = [runs & ~np.uint64(255) | (runs & np.uint64(255)) >> np.uint64(8 - bit) | np.uint64(1 << bit) for bit in range(8)]
+    return np.concatenate(out)
+
+
+def _bits(runs: np.ndarray) -> np.ndarray:
+    """The coded bits in the order of ``_nodes``."""
+    return np.concatenate([(runs >> np.uint64(7 - bit)) & np.uint64(1) for bit in range(8)]).astype(bool)
+
+
+class _Level:
+    """The nodes of one depth: counts, estimate of a one and its share in the mix with deeper contexts."""
+
+    def __init__(self, depth: int, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, deeper: np.ndarray | None) -> None:
+        self.mask = np.uint64((1 << 8 * (depth + 1)) - 1)
+        self.nodes, self.at = np.unique(nodes & self.mask, return_inverse=True)
+        self.zeros, self.ones = (np.bincount(self.at, x, len(self.nodes)) for x in (zeros, ones))
+        self.mixed, self.share = _log_block(self.zeros, self.ones), np.ones(len(self.nodes))
+        if deeper is not None:
+            own = self.mixed - np.log(2)
+            self.mixed = np.logaddexp(own, np.bincount(self.at, deeper, len(self.nodes)) - np.log(2))
+            self.share = np.exp(own - self.mixed)
+
+    def above(self, depth: int) -> _Level:
+        return _Level(depth, self.nodes, self.zeros, self.ones, self.mixed)
+
+    def chance(self, at: np.ndarray, deeper: np.ndarray) -> np.ndarray:
+        """Probability of a one at the nodes ``at``, given that of deeper contexts; NaN where training never was."""
+        total = self.zeros + self.ones
+        own, share = ((self.ones + 0.5) / (total + 1))[at], self.share[at]
+        return np.where(total[at] > 0, np.where(np.isnan(deeper), own, share * own + (1 - share) * deeper), np.nan)
+
+
+def _deep_part(runs: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, _Level]:
+    """Chances of each run's bits by contexts of ``SPLIT`` bytes and more, and what the shorter contexts need."""
+    one = _bits(runs)
+    n = np.tile(n, 8)
+    level = _Level(DEPTH, _nodes(runs), n * ~one, n * one, None)
+    at = level.at
+    chance = level.chance(at, np.full(len(at), np.nan))
+    for depth in range(DEPTH - 1, SPLIT - 1, -1):
+        level = level.above(depth)
+        at = level.at[at]
+        chance = level.chance(at, chance)
+    return chance.reshape(8, -1).T, level
+
+
+def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join and cut sorted batches so that runs with one context of ``SPLIT`` bytes stay together."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= _RUNS:
+            table = pa.Table.from_batches(held)
+            context = table.column("context").to_numpy()
+            end = int(np.searchsorted(context, context[-1]))
+            if end:
+                yield table.slice(0, end)
+            held, size = table.slice(end).combine_chunks().to_batches(), 0 if end else -len(table)
+    if held:
+        yield pa.Table.from_batches(held)
 
-    def __init__(self, runs: list[np.ndarray], counts: list[np.ndarray]) -> None:
-        self.trees = [self._tree(runs, counts, bit) for bit in range(8)]
-        known = runs[DEPTH][np.argsort(counts[DEPTH], kind="stable")]
-        # The frequent runs' probabilities are worked out once; where two share a slot, the more frequent stays.
-        self.known, self.value = np.zeros(1 << _SLOTS, np.uint64), np.zeros(1 << _SLOTS, np.float32)
-        for part in np.array_split(known, 8):
-            slot = self._slot(part)
-            self.known[slot], self.value[slot] = part, self._worked_out(part)
-
-    @classmethod
-    def _tree(cls, runs: list[np.ndarray], counts: list[np.ndarray], bit: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        below: tuple[np.ndarray, ...] | None = None
-        for k in range(DEPTH, -1, -1):
-            nodes, at = np.unique(cls._node(runs[k], bit), return_inverse=True)
-            one = (runs[k] >> np.uint64(7 - bit)) & np.uint64(1)
-            ones, zeros = np.bincount(at, counts[k] * one, len(nodes)), np.bincount(at, counts[k] * (1 - one), len(nodes))
-            own = _log_block(zeros, ones)
-            mixed, share = own, np.ones(len(nodes))
-            if below is not None:
-                parent = np.searchsorted(nodes, below[0] & np.uint64((1 << 8 * (k + 1)) - 1))
-                deeper = np.bincount(parent, below[1], len(nodes))
-                rest = [np.maximum(c - np.bincount(parent, d, len(nodes)), 0) for c, d in ((zeros, below[2]), (ones, below[3]))]
-                deeper = deeper + _log_block(*rest)  # what the model keeps no deeper context for
-                mixed = np.logaddexp(own, deeper) - np.log(2)
-                share = np.exp(own - np.log(2) - mixed)
-            out.insert(0, (nodes, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32), share.astype(np.float32)))
-            below = nodes, mixed, zeros, ones
-        return out
 
-    @staticmethod
-    def _node(runs: np.ndarray, bit: int) -> np.ndarray:
-        prefix = (runs & np.uint64(255)) >> np.uint64(8 - bit) | np.uint64(1 << bit)
-        return runs & ~np.uint64(255) | prefix
+class ContextTree:
+    """The mixed estimates of all contexts in the table ``counts`` of (value, n), a row per byte run."""
+
+    def __init__(self, counts: DataFrame) -> None:
+        self.counts = counts
+
+    def scores(self, more: DataFrame) -> DataFrame:
+        """(value, n, log10) of the counted runs and those of ``more``, which is counted in n but not learned from."""
+        both = self.counts.select("value", "n", F.col("n").alias("learned")).unionByName(more.select("value", "n", F.lit(0).cast("long").alias("learned")))
+        context = F.shiftright("value", 8).bitwiseAND(F.lit((1 << 8 * SPLIT) - 1))
+        runs = both.groupBy("value").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned")).withColumn("context", context)
+
+        def deep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in _whole_contexts(batches):
+                value = table.column("value").to_numpy()
+                chance, level = _deep_part(value.view(np.uint64), table.column("learned").to_numpy())
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, chance.size + 1, 8, dtype=np.int32)), pa.array(chance.astype(np.float32).ravel()))
+                none = pa.nulls(len(value), pa.float64())
+                yield pa.RecordBatch.from_arrays([pa.array(value), table.column("n").combine_chunks(), lists, none, none, none], names)
+                up = _Level(SPLIT - 1, level.nodes, level.zeros, level.ones, level.mixed)
+                deeper = np.bincount(up.at, level.mixed, len(up.nodes))
+                none = pa.nulls(len(up.nodes), pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(up.nodes.view(np.int64)), none, pa.nulls(len(none), lists.type), pa.array(up.zeros), pa.array(up.ones), pa.array(deeper)], names)
+
+        names = ["value", "n", "chance", "zeros", "ones", "deeper"]
+        found = staged(runs.repartition("context").sortWithinPartitions("context").mapInArrow(
+            deep, "value long, n long, chance array<float>, zeros double, ones double, deeper double"), "deep-contexts")
+        short = found.where("n is null").groupBy("value").agg(*[F.sum(c).alias(c) for c in names[3:]]).toArrow()
+        levels = [_Level(SPLIT - 1, short.column("value").to_numpy().view(np.uint64), *[short.column(c).to_numpy() for c in names[3:]])]
+        for depth in range(SPLIT - 2, -1, -1):
+            levels.append(levels[-1].above(depth))
+        shared = found.sparkSession.sparkContext.broadcast(levels)
+
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                runs = batch.column("value").to_numpy().view(np.uint64)
+                nodes, one = _nodes(runs), _bits(runs)
+                chance = batch.column("chance").flatten().to_numpy().astype(np.float64).reshape(-1, 8).T.ravel()
+                for level in shared.value:
+                    chance = level.chance(np.searchsorted(level.nodes, nodes & level.mask), chance)
+                chance = np.where(np.isnan(chance), 0.5, chance)
+                log10 = np.log10(np.where(one, chance, 1 - chance)).reshape(8, -1).sum(0)
+                yield pa.RecordBatch.from_arrays([batch.column("value"), batch.column("n"), pa.array(log10)], ["value", "n", "log10"])
+
+        return found.where("n is not null").select("value", "n", "chance").mapInArrow(finish, "value long, n long, log10 double")
+
+    def log10(self, runs: np.ndarray) -> np.ndarray:
+        """log10 probability of the lowest byte of each of a few runs after the bytes before it."""
+        asked = self.counts.sparkSession.createDataFrame([(int(r), 0) for r in np.unique(runs)], "value long, n long")
+        found = self.scores(asked).join(asked.select("value"), "value").toArrow().sort_by("value")
+        return found.column("log10").to_numpy()[np.searchsorted(found.column("value").to_numpy(), runs.view(np.int64))]
+
+
+class FrequentRuns:
+    """Known log10 probabilities, found by hash slots; where runs share a slot, the more frequent one has it."""
+
+    def __init__(self, runs: np.ndarray, n: np.ndarray, log10: np.ndarray) -> None:
+        order = np.argsort(n, kind="stable")
+        runs, log10 = runs[order], log10[order]
+        self.known, self.value = np.full(1 << _SLOTS, ~np.uint64(0)), np.zeros(1 << _SLOTS)
+        slot = self._slot(runs)
+        self.known[slot], self.value[slot] = runs, log10
+        out = np.flatnonzero(self.known[slot] != runs)
+        out = out[np.argsort(runs[out])]
+        self.others, self.other_value = np.r_[runs[out], ~np.uint64(0)], np.r_[log10[out], 0.0]
 
     @staticmethod
     def _slot(runs: np.ndarray) -> np.ndarray:
         return ((runs + np.uint64(1)) * _ODD) >> np.uint64(64 - _SLOTS)
 
-    def _worked_out(self, runs: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(runs))
-        for bit, tree in enumerate(self.trees):
-            node, one = self._node(runs, bit), ((runs >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
-            p, deeper = np.full(len(runs), 0.5), np.zeros(len(runs), bool)
-            for k in range(DEPTH, -1, -1):
-                nodes, ones, share = tree[k]
-                if not len(nodes):
-                    continue
-                key = node & np.uint64((1 << 8 * (k + 1)) - 1)
-                at = np.minimum(np.searchsorted(nodes, key), len(nodes) - 1)
-                found = nodes[at] == key
-                mixed = np.where(deeper, share[at] * ones[at] + (1 - share[at]) * p, ones[at])
-                p, deeper = np.where(found, mixed, p), deeper | found
-            total += np.log10(np.where(one, p, 1 - p))
-        return total
-
-    def log10(self, runs: np.ndarray) -> np.ndarray:
-        """log10 probability of the lowest byte of each run after the bytes before it."""
+    def log10(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities (0 if not known), and which runs are not known."""
         slot = self._slot(runs)
-        out = self.value[slot].astype(np.float64)
+        out = self.value[slot]
         rest = np.flatnonzero(self.known[slot] != runs)
-        values, at = np.unique(runs[rest], return_inverse=True)
-        out[rest] = self._worked_out(values)[at]
-        return out
+        at = np.searchsorted(self.others, runs[rest])
+        hit = self.others[at] == runs[rest]
+        out[rest] = np.where(hit, self.other_value[at], 0.0)
+        return out, rest[~hit]
 
 
 def fit_context_tree(docs: DataFrame) -> ContextTree:
     """Learn from all texts of ``docs`` (null: empty)."""
-    runs = _counted(docs, "bytes")
-    depths = F.explode(F.array(*[F.struct(F.lit(k).alias("depth"), F.lit((1 << 8 * (k + 1)) - 1 if k < 7 else -1).cast("long").alias("mask")) for k in range(DEPTH + 1)]))
-    by_depth = staged(
-        runs.select("value", "n", depths.alias("d")).groupBy("d.depth", F.col("value").bitwiseAND(F.col("d.mask")).alias("run")).agg(F.sum("n").alias("n")),
-        "byte-contexts")
-    kept = staged(_most_frequent(by_depth, CAPACITY, ["depth"]), "kept-contexts")
-    tables = [kept.where(F.col("depth") == k).select("run", "n").toArrow() for k in range(DEPTH + 1)]
-    return ContextTree([t.column("run").to_numpy().view(np.uint64) for t in tables], [t.column("n").to_numpy() for t in tables])
+    return ContextTree(staged(_counted(docs, "bytes"), "byte-runs"))
+
+
+def _lists(values: np.ndarray, places: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    """``values`` at the sorted ``places``, as one list for each text that begins at ``first``."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(places, first).astype(np.int32)), pa.array(values))
+
+
+def _looked_up(rows: DataFrame, column: str, table: DataFrame, *sums: Column) -> DataFrame:
+    """Per row, ``sums`` over the values listed in ``column``, each found in ``table`` and there ``times`` times."""
+    listed = rows.select("row", F.explode(column).alias("value")).groupBy("row", "value").agg(F.count("*").alias("times"))
+    return rows.drop(column).join(listed.join(table, "value").groupBy("row").agg(*sums), "row", "left")
 
 
 def scored_texts(docs: DataFrame, learned: Column) -> DataFrame:
@@ -188,17 +269,21 @@ def scored_texts(docs: DataFrame, learned: Column) -> DataFrame:
     ends = training.count()
     words, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = words + ends, kinds + (ends > 0)
-    frequent = _most_frequent(counts, WORD_CAPACITY, []).toArrow().sort_by("value")
-    whole = frequent.num_rows == kinds
+    frequent = _most_frequent(counts, WORD_CAPACITY).toArrow().sort_by("value")
     table = frequent.column("value").to_numpy(), frequent.column("n").to_numpy()
-    shared = spark.sparkContext.broadcast((fit_context_tree(training), *table))
+    runs_scored = staged(fit_context_tree(training).scores(_counted(marked.where("not learned"), "bytes")), "run-scores")
+    often_run = _most_frequent(runs_scored, CAPACITY).toArrow()
+    whole = frequent.num_rows == kinds and often_run.num_rows == runs_scored.count()
+    cached = FrequentRuns(often_run.column("value").to_numpy().view(np.uint64), often_run.column("n").to_numpy(), often_run.column("log10").to_numpy())
+    shared = spark.sparkContext.broadcast((cached, *table))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, often = shared.value
+        cached, known, often = shared.value
         for part in parts(batches, limit=2 << 20):
             texts = part.column("text")
             runs, at = byte_runs(texts)
-            score = np.r_[0, np.cumsum(tree.log10(runs))]
+            log10, rare_runs = cached.log10(runs)
+            score = np.r_[0, np.cumsum(log10)]
             words = Words.of(texts, lower=True)
             value, which = np.unique(words.hashes().view(np.int64), return_inverse=True)
             place = np.minimum(np.searchsorted(known, value), max(0, len(known) - 1))
@@ -206,20 +291,20 @@ def scored_texts(docs: DataFrame, learned: Column) -> DataFrame:
             n = np.where(hit, often[place], 0) if len(known) else np.zeros(len(value))
             gain, seen = np.r_[0, np.cumsum(np.log10(n + 1.0)[which])], np.r_[0, np.cumsum(hit[which])]
             first, rare = words.first, np.flatnonzero(~hit[which]) if not whole else np.zeros(0, int)
-            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, first).astype(np.int32)), pa.array(value[which[rare]]))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("learned"), pa.array(np.diff(first) + 1), pa.array(seen[first[1:]] - seen[first[:-1]]),
-                 pa.array(gain[first[1:]] - gain[first[:-1]]), pa.array(score[at[1:]] - score[at[:-1]]), pa.array(np.diff(at)), lists],
-                ["doc_id", "learned", "n_tokens", "seen", "gain", "score", "n_bytes", "rare"])
+                 pa.array(gain[first[1:]] - gain[first[:-1]]), pa.array(score[at[1:]] - score[at[:-1]]), pa.array(np.diff(at)),
+                 _lists(value[which[rare]], rare, first), _lists(runs[rare_runs].view(np.int64), rare_runs, at)],
+                ["doc_id", "learned", "n_tokens", "seen", "gain", "score", "n_bytes", "rare", "rare_runs"])
 
-    rows = marked.mapInArrow(run, "doc_id long, learned boolean, n_tokens long, seen long, gain double, score double, n_bytes long, rare array<long>")
+    rows = marked.mapInArrow(run, "doc_id long, learned boolean, n_tokens long, seen long, gain double, score double, n_bytes long, rare array<long>, rare_runs array<long>")
     if not whole:
         rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
-        rare = rows.select("row", F.explode("rare").alias("value")).groupBy("row", "value").agg(F.count("*").alias("times"))
-        more = rare.join(counts, "value").groupBy("row").agg(
-            F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_gain"))
-        rows = rows.join(more, "row", "left").withColumns({
-            "seen": F.col("seen") + F.coalesce("more", F.lit(0)), "gain": F.col("gain") + F.coalesce("more_gain", F.lit(0.0))})
+        rows = _looked_up(rows, "rare", counts, F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_gain"))
+        rows = _looked_up(rows, "rare_runs", runs_scored, F.sum(F.col("times") * F.col("log10")).alias("more_score"))
+        rows = rows.withColumns({
+            "seen": F.col("seen") + F.coalesce("more", F.lit(0)), "gain": F.col("gain") + F.coalesce("more_gain", F.lit(0.0)),
+            "score": F.col("score") + F.coalesce("more_score", F.lit(0.0))})
     base = F.col("gain") + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return rows.select(
         "doc_id", "learned", "n_tokens", (F.col("seen") + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),

@@ -193,9 +193,26 @@ def test_rare_words_are_joined(spark, docs, monkeypatch):
     assert sorted(map(key, whole)) == sorted(map(key, context_tree.scored_texts(docs, F.lit(True)).collect()))
 
 
+def test_rare_byte_runs_score_the_same(spark, docs, monkeypatch):
+    learned = F.col("doc_id") % 3 != 0
+    whole = context_tree.scored_texts(docs, learned).collect()
+    monkeypatch.setattr(context_tree, "CAPACITY", 100)
+    key = lambda r: (r.n_tokens, round(r.base_score, 6), round(r.score, 3))
+    assert sorted(map(key, whole)) == sorted(map(key, context_tree.scored_texts(docs, learned).collect()))
+
+
+def test_contexts_stay_whole_across_batches(monkeypatch):
+    monkeypatch.setattr(context_tree, "_RUNS", 7)
+    context = sorted(random.Random(4).choices(range(12), k=100)) + [12] * 40
+    batches = pa.table({"context": context, "value": range(140)}).to_batches(max_chunksize=3)
+    got = [t.to_pydict() for t in context_tree._whole_contexts(iter(batches))]
+    assert [v for t in got for v in t["value"]] == list(range(140)) and len(got) > 5
+    assert sum(len(set(t["context"])) for t in got) == len(set(context))
+
+
 def test_the_most_frequent_rows_stay_when_many_are_frequent(spark):
     counts = spark.range(1, 201).select("id", (F.col("id") * 10 + 5000).alias("n"))
-    assert {r.id for r in context_tree._most_frequent(counts, 50, []).collect()} == set(range(151, 201))
+    assert {r.id for r in context_tree._most_frequent(counts, 50).collect()} == set(range(151, 201))
 
 
 def test_segmentations_are_summed(spark, docs):
