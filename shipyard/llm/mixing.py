@@ -1,9 +1,11 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-Each source is a shuffled stream of its documents, repeated up to ``max_repeats`` times and
-cut into blocks of equal word counts.  Slot t of the mix takes the golden-ratio point
-frac(t * phi) and maps it through the cumulative targets to a source; the r-th slot of a
-source is filled by its r-th block.  Every stretch of the mix is thus close to the targets.
+Each source is a shuffled stream of its documents, repeated up to ``max_repeats`` times.  Slot t
+of the mix takes the golden-ratio point frac(t * phi) and maps it through the cumulative targets
+to a source; a source that no point meets gets one slot in the place that its share has.  The
+target of a source is cut into as many equal blocks as it has slots, and its r-th slot is filled
+by its r-th block.  So every source reaches its target, and every stretch of the mix is close to
+the targets.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from shipyard.llm.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = (5**0.5 - 1) / 2
-#: Words of a block, and the least number of slots that a small corpus is cut into.
+#: Words of a block on average, and the least number of slots that a small corpus is cut into.
 BLOCK_WORDS = 512
 LEAST_SLOTS = 20_000
 #: Cells by which points find their source, and slots that are ranked together.
@@ -51,8 +53,8 @@ def source_targets(sized: DataFrame, max_repeats: int = 3) -> DataFrame:
     )
 
 
-def _schedule(targets: DataFrame, slots: int) -> DataFrame:
-    """(source_no, block, slot): which source each slot takes, and how many it took before."""
+def _schedule(targets: DataFrame, slots: int) -> tuple[DataFrame, DataFrame]:
+    """(source_no, block, slot): which source each slot takes, and how many it took before; and (source_no, blocks)."""
     spark = targets.sparkSession
     upto = F.sum("target").over(Window.orderBy("source_no"))
     total = F.sum("target").over(Window.partitionBy())
@@ -66,11 +68,15 @@ def _schedule(targets: DataFrame, slots: int) -> DataFrame:
     x = high * ((RUN * GOLDEN) % 1.0) + low * GOLDEN
     points = spark.range(slots).select(F.col("id").alias("slot"), (x - F.floor(x)).alias("x"), high.alias("run"))
     taken = points.withColumn("cell", F.floor(F.col("x") * CELLS)).join(cells, "cell").where("x >= lo and x < hi")
-    runs = taken.groupBy("source_no", "run").count()
+    runs = staged(taken.groupBy("source_no", "run").count(), "slot-runs")
+    met = runs.groupBy("source_no").agg(F.sum("count").alias("blocks"))
+    missed = bounds.join(met, "source_no", "left_anti").select(
+        "source_no", F.lit(0).cast("long").alias("block"), F.floor(F.col("lo") * slots).alias("slot"))
     earlier = Window.partitionBy("source_no").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select("source_no", "run", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("earlier"))
     inside = F.row_number().over(Window.partitionBy("source_no", "run").orderBy("slot")) - 1
-    return taken.join(runs, ["source_no", "run"]).select("source_no", (F.col("earlier") + inside).alias("block"), "slot")
+    dealt = taken.join(runs, ["source_no", "run"]).select("source_no", (F.col("earlier") + inside).alias("block"), "slot")
+    return dealt.unionByName(missed), met.unionByName(missed.select("source_no", F.lit(1).cast("long").alias("blocks")))
 
 
 def mixed_pieces(sized: DataFrame, order: list[Column], seed: int = 0, max_repeats: int = 3,
@@ -91,11 +97,19 @@ def mixed_pieces(sized: DataFrame, order: list[Column], seed: int = 0, max_repea
     repeats = F.explode(F.sequence(F.lit(0), F.least(F.ceil(F.col("target") / F.col("source_size")), F.lit(max_repeats)).cast("int") - 1))
     passes = placed.where("size > 0 and target > 0").select("source_no", "source_size", "start", "size", repeats.alias("pass"))
     begin = F.col("start") + F.col("pass") * F.col("source_size")
-    spans = passes.select("source_no", "start", begin.alias("lo"), (begin + F.col("size")).alias("hi"))
-    blocks = spans.withColumn("block", F.explode(F.sequence(F.floor(F.col("lo") / block), F.floor((F.col("hi") - 1) / block))))
-    words = F.least("hi", (F.col("block") + 1) * block) - F.greatest("lo", F.col("block") * block)
-    blocks = blocks.select("source_no", "start", "block", words.alias("words"))
-    return placed, blocks.join(_schedule(targets, -(-total // block)), ["source_no", "block"])
+    schedule, blocks = _schedule(targets, -(-total // block))
+    # The first ``longer`` blocks of a source have a word more than the others, which have ``even`` words.
+    whole = F.round("target").cast("long")
+    cuts = targets.join(blocks, "source_no").select(
+        "source_no", whole.alias("whole"), F.expr("cast(round(target) as bigint) div blocks").alias("even"), (whole % F.col("blocks")).alias("longer"))
+    spans = passes.select("source_no", "start", begin.alias("lo"), (begin + F.col("size")).alias("hi")).join(cuts, "source_no")
+    spans = spans.where("lo < whole").withColumn("hi", F.least("hi", "whole"))
+    block_of = "if({0} < longer * (even + 1), {0} div (even + 1), longer + ({0} - longer * (even + 1)) div greatest(even, 1))"
+    pieces = spans.withColumn("block", F.explode(F.sequence(F.expr(block_of.format("lo")), F.expr(block_of.format("(hi - 1)")))))
+    first = F.col("block") * F.col("even") + F.least("block", "longer")
+    last = first + F.col("even") + (F.col("block") < F.col("longer")).cast("long")
+    pieces = pieces.select("source_no", "start", "block", (F.least("hi", last) - F.greatest("lo", first)).alias("words"))
+    return placed, pieces.join(schedule, ["source_no", "block"])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

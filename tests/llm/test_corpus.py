@@ -85,6 +85,16 @@ def test_mix_meets_targets(spark, docs):
     assert mixing.mixed_words(sized.limit(0), [F.col("doc_id")]).count() == 0
 
 
+def test_small_sources_of_a_large_mix_meet_their_targets(spark):
+    sizes = [(i, f"s{i:02}", 20) for i in range(90)] + [(1000 + i, "t", 300_000) for i in range(40)]
+    got = mixing.mixed_words(spark.createDataFrame(sizes, "doc_id long, source string, size long"), [F.col("doc_id")]).collect()
+    taken, target = Counter(), {}
+    for r in got:
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert len(target) == 91 and all(abs(taken[s] - target[s]) <= 1 for s in target)
+
+
 def _fingerprint(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 4]).encode(), 42) for i in range(max(1, len(words) - 3))] if words else []
