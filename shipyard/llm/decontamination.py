@@ -4,7 +4,8 @@ Texts become templates: numbers, names (capitalised words inside a sentence) and
 after a number turn into typed placeholders, all other words lose case and outer punctuation.
 Documents meet the benchmark on hashed windows of template words.  A match along one
 alignment counts if the slots are consistent: one value of the question always stands for one
-value of the document and the other way round.
+value of the document and the other way round.  A question shorter than a window must be matched
+whole, as a template or word by word.
 """
 
 from __future__ import annotations
@@ -42,12 +43,12 @@ _CORE = np.zeros(256, bool)
 _CORE[[*range(48, 58), *range(65, 91), *range(97, 123), 37, *range(128, 256)]] = True
 
 
-def _templates(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Per word: its template symbol, and the hash of its value if it is a slot (else 0)."""
+def _templates(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per word: its template symbol, the hash of its value if it is a slot (else 0), and the hash of the word."""
     data, starts, ends = words.data, words.starts, words.ends
     core = np.flatnonzero(_CORE[data])
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     i, j = np.searchsorted(core, starts), np.searchsorted(core, ends)
     some = j > i
     padded = np.r_[core, 0]
@@ -64,7 +65,7 @@ def _templates(words: Words) -> tuple[np.ndarray, np.ndarray]:
     after_number = np.r_[False, number[:-1]] & ~begins
     unit = after_number & np.isin(symbol, _UNIT_HASHES)
     value = np.where(number | name | unit, symbol, np.uint64(0))
-    return np.select([number, unit, name], [NUMBER, UNIT, NAME], symbol), value
+    return np.select([number, unit, name], [NUMBER, UNIT, NAME], symbol), value, symbol
 
 
 def _hash_of(word: str) -> np.uint64:
@@ -75,28 +76,37 @@ def _hash_of(word: str) -> np.uint64:
 _UNIT_HASHES = np.array([_hash_of(u) for u in UNITS])
 
 
-def template_windows(texts: DataFrame, key: str, table: np.ndarray | None = None) -> DataFrame:
+def template_windows(texts: DataFrame, key: str, table: np.ndarray | None = None, lengths: list[int] | None = None) -> DataFrame:
     """(key, window, at, n_words, slots) of every template window that ``table`` may hold.
 
-    A text shorter than a window is one window.  ``slots`` has the value hashes by position.
+    Besides the full windows there are shorter ones: all those of the given ``lengths``, or, without
+    ``lengths``, each text that is shorter than a window.  They come as templates and word by word.
+    ``slots`` has the value hashes by position.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
             words = Words.of(part.column("text"))
-            symbol, value = _templates(words)
+            symbol, value, plain = _templates(words)
             size = np.diff(words.first)
             full = words.grams(WINDOW)
-            short = words.first[:-1][(size > 0) & (size < WINDOW)]
-            begin = np.sort(np.r_[full, short])
-            text = np.searchsorted(words.first, begin, "right") - 1
-            end = np.minimum(begin + WINDOW, words.first[text + 1])
-            window = run_hashes(symbol, begin, end)
+            if lengths is None:
+                is_short = (size > 0) & (size < WINDOW)
+                short, short_end = words.first[:-1][is_short], words.first[1:][is_short]
+            else:
+                grams = [words.grams(n) for n in lengths]
+                short = np.concatenate([full[:0], *grams])
+                short_end = short + np.repeat(np.array(lengths, np.int64), [len(g) for g in grams])
+            begin, end = np.r_[full, short], np.r_[full + WINDOW, short_end]
             slots = np.r_[0, np.cumsum(value != 0)]
             keep = (end - begin) - (slots[end] - slots[begin]) >= np.minimum(LEAST_LITERAL, end - begin)
+            window = np.r_[run_hashes(symbol, begin, end), run_hashes(plain, short, short_end)]
+            by_word = np.arange(len(window)) >= len(begin)
+            begin, end, keep = np.r_[begin, short], np.r_[end, short_end], np.r_[keep, np.ones(len(short), bool)]
             if table is not None:
                 keep &= may_hold(table, window)
-            begin, end, text, window = begin[keep], end[keep], text[keep], window[keep]
-            lists = [value[a:b].view(np.int64) for a, b in zip(begin, end)]
+            begin, end, window, by_word = begin[keep], end[keep], window[keep], by_word[keep]
+            text = np.searchsorted(words.first, begin, "right") - 1
+            lists = [np.zeros(b - a, np.int64) if w else value[a:b].view(np.int64) for a, b, w in zip(begin, end, by_word)]
             yield pa.RecordBatch.from_arrays(
                 [part.column(key).take(pa.array(text)), pa.array(window.view(np.int64)), pa.array(begin - words.first[text]),
                  pa.array(size[text]), pa.array(lists, pa.list_(pa.int64()))], [key, "window", "at", "n_words", "slots"])
@@ -124,7 +134,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # A window that an item repeats counts at its first place, so repetitive texts stay linear.
     places = known.groupBy("window", "item_id").agg(F.min(F.struct("at", "n_words", "slots")).alias("q")).select(
         "window", "item_id", F.col("q.at").alias("q_at"), F.col("q.n_words").alias("q_words"), F.col("q.slots").alias("q_slots"))
-    hits = template_windows(docs.where("doc_id is not null"), "doc_id", table).join(places, "window")
+    lengths = [r.n_words for r in known.where(F.col("n_words") < WINDOW).select("n_words").distinct().collect()]
+    hits = template_windows(docs.where("doc_id is not null"), "doc_id", table, lengths).join(places, "window")
     pairs = F.filter(F.arrays_zip(F.col("q_slots").alias("question"), F.col("slots").alias("document")), lambda p: p["question"] != 0)
     pairs = F.transform(pairs, lambda p: F.struct(p["question"].alias("question"), p["document"].alias("document")))
     aligned = hits.groupBy("doc_id", "item_id", "q_words", (F.col("at") - F.col("q_at")).alias("shift")).agg(

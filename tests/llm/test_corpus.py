@@ -169,6 +169,16 @@ def test_reworded_questions_are_found_if_their_slots_agree(spark):
     assert decontamination.contaminated(docs, questions.limit(0)).count() == 0
 
 
+def test_short_questions_are_found_inside_longer_documents(spark):
+    # Made-up questions.
+    questions = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Who is Tom Sawyer?")], "item_id long, text string")
+    texts = [(1, "some words before: What is the capital of France? and many words after it"), (2, "we asked What is the capital of France and left it there"),
+             (3, "the capital of France is what many people ask about"), (4, "then they said who is Tom Sawyer and nobody knew"), (5, "then they said who is Ann Miller and nobody knew"),
+             (6, "What is the capital of Spain?")]
+    got = {(r.doc_id, r.item_id, r.covered, r.reparameterised) for r in decontamination.contaminated(spark.createDataFrame(texts, "doc_id long, text string"), questions).collect()}
+    assert got == {(1, 1, 1.0, False), (2, 1, 1.0, False), (4, 2, 1.0, False), (6, 1, 1.0, True)}
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(30, 16))
