@@ -38,9 +38,12 @@ def number_within(
     order: Sequence[str | Column],
     out: str,
     partitions: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
     """Add ``out`` = 1, 2, ... per ``group`` in ``order`` (which must be unique within a group).
 
+    ``kind`` is the type of ``out``; a group of over two billion rows needs ``long``.
+
     The rows are range-partitioned on ``group + order`` and sorted within each slice,
     tagged with a monotonically increasing id and checkpointed so the ids are stable.
     A row's ordinal is its distance from the first row of its group in the slice plus
@@ -67,7 +70,7 @@ def number_within(
     slices = slices.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     return (
         _join_slices(tagged, slices.select(_PART, *group, "__first", "__offset"), [_PART, *group], "inner")
-        .withColumn(out, (F.col(_MID) - F.col("__first") + F.col("__offset") + 1).cast("int"))
+        .withColumn(out, (F.col(_MID) - F.col("__first") + F.col("__offset") + 1).cast(kind))
         .drop(_PART, _MID, "__first", "__offset")
     )
 
