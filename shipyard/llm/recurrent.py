@@ -64,7 +64,7 @@ class Network:
         self._steps = 0
 
     def _vectors(self, words: Vocabulary) -> np.ndarray:
-        sizes = np.diff(np.r_[words.first_char, len(words.chars)])[:, None]
+        sizes = np.diff(np.r_[words.first_char, len(words.chars)])[:, None].astype(np.float32)
         return self.weights["word"][words.word] + np.add.reduceat(self.weights["chars"][words.chars], words.first_char) / np.sqrt(sizes)
 
     def _run(self, gates: np.ndarray, at: np.ndarray, real: np.ndarray, tape: list | None = None) -> tuple[np.ndarray, ...]:
@@ -72,17 +72,20 @@ class Network:
         w, (n, width) = self.weights, at.shape
         states = np.zeros((n, width, 2 * STATE), np.float32)
         h = np.zeros((2, n, STATE), np.float32)
+        whole = bool(real.all())
+        a = np.empty((2, n, 3 * STATE), gates.dtype)
         for t in range(width):
             back = width - 1 - t
-            a = np.stack([gates[0][at[:, t]], gates[1][at[:, back]]])
-            there = np.stack([real[:, t], real[:, back]])[..., None]
+            np.take(gates[0], at[:, t], axis=0, out=a[0], mode="clip")
+            np.take(gates[1], at[:, back], axis=0, out=a[1], mode="clip")
             g = h @ w["state"]
             zr = _sigmoid(a[..., : 2 * STATE] + g[..., : 2 * STATE])
             z, r = zr[..., :STATE], zr[..., STATE:]
             new = np.tanh(a[..., 2 * STATE :] + r * g[..., 2 * STATE :])
+            there = 1 if whole else np.stack([real[:, t], real[:, back]])[..., None].astype(np.float32)
             if tape is not None:
                 tape.append((h, there, z, r, new, g[..., 2 * STATE :]))
-            h = h + there * (1 - z) * (new - h)
+            h = h + (1 - z) * (new - h) * there
             states[:, t, :STATE], states[:, back, STATE:] = h
         u = np.tanh(states @ w["attend"])
         e = np.where(real, u @ w["focus"], -1e9)
@@ -96,8 +99,12 @@ class Network:
 
     def logits(self, words: Vocabulary, at: np.ndarray, real: np.ndarray, block: int = 512) -> np.ndarray:
         """Log odds of windows; ``at`` has the number of each word, ``real`` tells where a window has words."""
-        gates = self._gates(self._vectors(words))
-        return np.concatenate([self._run(gates, at[i : i + block], real[i : i + block])[-1] for i in range(0, len(at), block)])
+        gates, out = self._gates(self._vectors(words)), np.empty(len(at), np.float32)
+        order = np.argsort(real[:, -1], kind="stable")  # short windows together, so that the others need no mask
+        for i in range(0, len(at), block):
+            own = order[i : i + block]
+            out[own] = self._run(gates, at[own], real[own])[-1]
+        return out
 
     def learn(self, words: Vocabulary, at: np.ndarray, real: np.ndarray, first: np.ndarray, y: np.ndarray, rate: float) -> float:
         """One step on the windows of some documents, which begin at ``first`` and have labels ``y``; returns the loss."""
