@@ -19,12 +19,10 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shipyard.workspace import scratch_path
-
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("database", T.StringType()),
@@ -120,6 +118,56 @@ def _inside(path: str, root: str) -> bool:
     return p.startswith(r)
 
 
+def _chosen_set(spark: SparkSession, roots: list[str], database: str, position: int | None) -> list[Row]:
+    """Manifest rows of the set at ``position``, or of the highest one."""
+    sets = current_sets(spark, roots, database)
+    if position is not None and position >= 1:
+        sets = sets.where(F.col("position") == position)
+    chosen = sets.orderBy(F.desc("position"), F.desc("created_at")).select("set_id").first()
+    if chosen is None:
+        raise LookupError(f"no complete snapshot set of {database} at {roots}")
+    return sets.where(F.col("set_id") == chosen["set_id"]).orderBy("table_name").collect()
+
+
+def _moved(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; ``target`` must not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path(target).getParent())
+    if files.exists(path(target)) or not files.rename(path(source), path(target)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def _journals(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the restores whose tables were all written, the oldest first."""
+    return sorted(p.removesuffix("/plan/_SUCCESS") for p in paths_matching(spark, f"{target}/_restore-*/plan/_SUCCESS"))
+
+
+def finish_restore(spark: SparkSession, target: str) -> None:
+    """Swap in the tables that a stopped restore had written but not yet put in place.
+
+    For each table the old folder moves into the journal's ``old`` folder and the new one takes its
+    place.  Repeating a swap that was done, or half done, completes it.
+    """
+    target = target.rstrip("/")
+    for journal in _journals(spark, target):
+        for table in sorted(p.rsplit("/", 1)[1] for p in paths_matching(spark, f"{journal}/new/*")):
+            if path_exists(spark, f"{target}/{table}"):
+                _moved(spark, f"{target}/{table}", f"{journal}/old/{table}")
+            _moved(spark, f"{journal}/new/{table}", f"{target}/{table}")
+
+
+def restored_table(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """A table of a restore target: whole and old before its swap, whole and new from then on."""
+    target = target.rstrip("/")
+    places = [f"{target}/{table}", *(f"{journal}/new/{table}" for journal in reversed(_journals(spark, target)))]
+    # A folder that moves between two looks is found at its new place by the second one.
+    for place in places + places:
+        if path_exists(spark, place):
+            return spark.read.parquet(place)
+    raise FileNotFoundError(f"{target} has no table {table}")
+
+
 def restore_snapshot(
     spark: SparkSession,
     roots: list[str],
@@ -133,47 +181,36 @@ def restore_snapshot(
 
     The report names the target ``target_name`` when given, else by its location.
 
-    Every table is checked against the manifest (schema and row count) and staged in
-    the checkpoint folder before any target table is replaced; tables are then
-    swapped in one by one and counted again.  A dry run reports the plan and writes
-    nothing.  A target inside a snapshot root is refused.
+    Every table is written once, into a journal folder inside the target, and counted against the
+    manifest.  Only when all are complete are they put in place, each by renaming.  A restore
+    stopped before that changes no table, one stopped later is completed by the next restore or by
+    :func:`finish_restore`.  Replaced tables are kept in the journal's ``old`` folder.  A dry
+    run reports the plan and writes nothing.  A target inside a snapshot root is refused.
+    Assume one writer per target, on storage that renames folders.
     """
+    target = target.rstrip("/")
     for r in roots:
         if _inside(target, r):
             raise ValueError(f"target {target} lies inside snapshot root {r}")
-    sets = current_sets(spark, roots, database)
-    if position is not None and position >= 1:
-        sets = sets.where(F.col("position") == position)
-    chosen = sets.orderBy(F.desc("position"), F.desc("created_at")).select("position", "set_id").first()
-    if chosen is None:
-        raise LookupError(f"no complete snapshot set of {database} at {roots}")
-    manifest = sets.where(F.col("set_id") == chosen["set_id"]).collect()
-    set_dir = None
-    for r in roots:
-        candidate = f"{r.rstrip('/')}/{database}/set-{chosen['set_id']}"
-        if path_exists(spark, candidate):
-            set_dir = candidate
-            break
+    manifest = _chosen_set(spark, roots, database, position)
+    schema = "target string, table_name string, position int, expected_rows bigint, restored_rows bigint, ok boolean"
     label = target_name or target
-    report = []
-    staged = {}
+    if dry_run:
+        return spark.createDataFrame([(label, m["table_name"], m["position"], m["row_count"], None, None) for m in manifest], schema)
+    finish_restore(spark, target)
+    journal = f"{target}/_restore-{dt.datetime.now():%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     for m in manifest:
         source = spark.read.schema(T.StructType.fromJson(json.loads(m["schema_json"]))).parquet(
-            f"{set_dir}/{m['table_name']}"
-        )
-        if dry_run:
-            report.append((label, m["table_name"], m["position"], m["row_count"], None, None))
-            continue
-        stage = scratch_path(spark, f"restore-{m['table_name']}")
-        obs = Observation(f"staged_{m['table_name']}_{uuid.uuid4().hex}")
-        source.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(stage)
-        if int(obs.get["n"]) != m["row_count"]:
-            raise RuntimeError(f"{m['table_name']}: snapshot holds {obs.get['n']} rows, manifest says {m['row_count']}")
-        staged[m["table_name"]] = (stage, m)
-    for table_name, (stage, m) in staged.items():
-        dest = f"{target.rstrip('/')}/{table_name}"
-        spark.read.parquet(stage).write.mode("overwrite").parquet(dest)
-        restored = spark.read.parquet(dest).count()
-        report.append((label, table_name, m["position"], m["row_count"], restored, restored == m["row_count"]))
-    schema = "target string, table_name string, position int, expected_rows bigint, restored_rows bigint, ok boolean"
+            f"{m['root']}/{database}/set-{m['set_id']}/{m['table_name']}")
+        written = Observation(f"restored_{uuid.uuid4().hex}")
+        source.observe(written, F.count(F.lit(1)).alias("n")).write.parquet(f"{journal}/new/{m['table_name']}")
+        if int(written.get["n"]) != m["row_count"]:
+            raise RuntimeError(f"{m['table_name']}: snapshot holds {written.get['n']} rows, manifest says {m['row_count']}")
+    spark.createDataFrame([(m["table_name"], m["row_count"]) for m in manifest], "table_name string, row_count bigint").coalesce(
+        1).write.json(f"{journal}/plan")
+    finish_restore(spark, target)
+    report = []
+    for m in manifest:
+        restored = restored_table(spark, target, m["table_name"]).count()
+        report.append((label, m["table_name"], m["position"], m["row_count"], restored, restored == m["row_count"]))
     return spark.createDataFrame(report, schema)

@@ -71,3 +71,50 @@ def test_overwriting_one_root_leaves_the_sets_of_another(spark):
     SN.write_snapshot(spark, _tables(spark), b, "db")
     listed = [(r.position, r.table_name) for r in SN.snapshot_catalog(spark, [a, b]).collect()]
     assert sorted(listed) == [(1, "a"), (1, "a"), (1, "b"), (1, "b"), (2, "a"), (2, "b")]
+
+
+class _Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_a_restore_stopped_between_two_moves_leaves_whole_tables_and_can_be_repeated(spark, monkeypatch, moves):
+    base = tempfile.mkdtemp(prefix="snap-")
+    root, target = f"{base}/snaps", f"{base}/copy"
+    old = _tables(spark)
+    SN.write_snapshot(spark, old, root, "db")
+    SN.restore_snapshot(spark, [root], "db", target)
+    new = {name: df.unionAll(df) for name, df in old.items()}
+    SN.write_snapshot(spark, new, root, "db")
+    move, left = SN._moved, [moves]
+
+    def stopping(*paths):
+        if not left[0]:
+            raise _Stopped
+        left[0] -= 1
+        move(*paths)
+
+    monkeypatch.setattr(SN, "_moved", stopping)
+    if moves < 4:
+        with pytest.raises(_Stopped):
+            SN.restore_snapshot(spark, [root], "db", target)
+    else:
+        SN.restore_snapshot(spark, [root], "db", target)
+    monkeypatch.setattr(SN, "_moved", move)
+    for name in old:
+        assert _rows(SN.restored_table(spark, target, name)) in (_rows(old[name]), _rows(new[name]))
+    assert all(r.ok for r in SN.restore_snapshot(spark, [root], "db", target).collect())
+    assert all(_rows(spark.read.parquet(f"{target}/{name}")) == _rows(new[name]) for name in new)
+
+
+def test_a_failed_copy_changes_no_table(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="snap-")
+    root, target = f"{base}/snaps", f"{base}/copy"
+    SN.write_snapshot(spark, _tables(spark), root, "db")
+    SN.restore_snapshot(spark, [root], "db", target)
+    damaged = SN.write_snapshot(spark, _tables(spark), root, "db").first()
+    # made-up damage: a row more than the manifest tells
+    spark.createDataFrame([("k", 2.5)], "key string, w double").write.mode("append").parquet(f"{root}/db/set-{damaged.set_id}/b")
+    with pytest.raises(RuntimeError):
+        SN.restore_snapshot(spark, [root], "db", target)
+    assert all(_rows(spark.read.parquet(f"{target}/{name}")) == _rows(df) for name, df in _tables(spark).items())
