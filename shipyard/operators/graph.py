@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipyard.workspace import checkpoint_root
+from shipyard.workspace import checkpoint_root, scratch_path
 
 
 # Rounds chained lazily before their result is checkpointed and tested for change;
@@ -67,6 +67,53 @@ def reachability(edges: DataFrame) -> DataFrame:
         reach = reach.unionByName(fresh)
 
 
+def distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, distance)`` of every node that some node of ``sources`` (``id``) leads to: the fewest edges between."""
+    checkpoint_root(sources.sparkSession)
+    edges = edges.select("src", "dst").distinct().checkpoint()
+    found = reached = sources.select("id", F.lit(0).alias("distance")).distinct().checkpoint()
+    step = 0
+    while not reached.isEmpty():
+        step += 1
+        following = reached.select(F.col("id").alias("src")).join(edges, "src").select(F.col("dst").alias("id")).distinct()
+        reached = following.join(found, "id", "left_anti").select("id", F.lit(step).alias("distance")).checkpoint()
+        found = found.unionByName(reached)
+    return found
+
+
+#: Size of a distinct-count sketch (log2 of its cells): a standard error of 0.8 %.
+SKETCH = 14
+
+
+def distinct_upstream(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(root, estimate)``: about how many ids stand at a root or at roots that lead to it.
+
+    ``members`` has ``(id, root)``; ``edges`` ``(src, dst)`` between roots must have no cycle.  A root
+    sends its sketch on once all sketches that lead to it have arrived, so every edge is used once and no
+    reachable pairs are built.
+    """
+    spark = members.sparkSession
+    waves = chain_levels(members.select(F.col("root").alias("id")).distinct(), edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")), 1 << 30)
+    waves = waves.select(F.col("id").alias("root"), "level").checkpoint()
+    own = members.join(waves, "root").groupBy("root", "level").agg(F.hll_sketch_agg("id", SKETCH).alias("sketch"))
+    path = scratch_path(spark, "sketches")
+    own.write.partitionBy("level").parquet(f"{path}/sent")
+    onward = edges.join(waves.select(F.col("root").alias("dst"), "level"), "dst").select(F.col("src").alias("root"), "dst", "level").checkpoint()
+    deepest = waves.agg(F.max("level")).first()[0] or 0
+    schema = "root long, sketch binary"
+    for level in range(1, deepest + 1):
+        arrived = spark.read.schema(schema).parquet(f"{path}/sent/level={level}")
+        whole = arrived.groupBy("root").agg(F.hll_union_agg("sketch").alias("sketch"))
+        whole.write.mode("append").parquet(f"{path}/whole")
+        if level < deepest:
+            done = spark.read.schema(schema).parquet(f"{path}/whole").join(waves.where(F.col("level") == level), "root", "left_semi")
+            sent = done.join(onward, "root").groupBy(F.col("dst").alias("root"), "level").agg(F.hll_union_agg("sketch").alias("sketch"))
+            sent.write.mode("append").partitionBy("level").parquet(f"{path}/sent")
+    if not deepest:
+        return spark.createDataFrame([], "root long, estimate long")
+    return spark.read.schema(schema).parquet(f"{path}/whole").select("root", F.hll_sketch_estimate("sketch").alias("estimate"))
+
+
 def _least_reaching(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, color)``: the least id of the nodes that reach ``id`` (itself included).
 

@@ -292,12 +292,6 @@ def upgrade_summary(spark: SparkSession, root: str) -> DataFrame:
     return upgrade_summary_of(*_t(spark, root, "repo_files", "projects"))
 
 
-def latest_file_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of every file path per project and branch."""
-    (repo_files,) = _t(spark, root, "repo_files")
-    return FO.latest_versions(repo_files).select(*FO.VERSION_COLUMNS)
-
-
 def decode_files(spark: SparkSession, root: str) -> DataFrame:
     """Decoded text, detected encoding and decode error of every distinct file version."""
     (repo_files,) = _t(spark, root, "repo_files")

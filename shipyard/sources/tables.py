@@ -87,6 +87,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("attempt_id", _L), ("project", _S), ("branch", _S), ("script_path", _S),
         ("test_class", _S), ("ret_code", _I), ("started_at", _TS),
     ),
+    "module_definitions": _schema(
+        ("module_id", _L), ("project", _S), ("schema_name", _S), ("object_name", _S),
+        ("type_code", _S), ("definition", _S), ("modify_date", _TS),
+    ),
+    "nightly_builds": _schema(
+        ("build_id", _L), ("project", _S), ("started_at", _TS),
+        ("changes", T.ArrayType(_schema(("file_path", _S), ("commit_id", _S)))),
+        ("results", T.ArrayType(_schema(("test_class", _S), ("test_name", _S), ("result", _S), ("duration_ms", _I)))),
+    ),
 }
 
 

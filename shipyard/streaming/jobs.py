@@ -1,9 +1,9 @@
 """Streaming jobs over delivered file versions, test results and load output.
 
 Each job reads its input folder as a file stream with the table's declared schema,
-keeps what it must remember in Spark's checkpointed state store (seen ids, per-key
-winners, per-group counts), and lets ``foreachBatch`` write a complete version of
-its target table.  Runs use ``availableNow``: they consume what has arrived and
+keeps what it must remember in Spark's checkpointed state store (seen ids, per-group
+counts), and lets ``foreachBatch`` add the changed rows to its target
+(:mod:`shipyard.sources.changes`).  Runs use ``availableNow``: they consume what has arrived and
 stop, and a later run resumes from the checkpoint.
 """
 
@@ -16,8 +16,9 @@ from shipyard.functions import results as R
 from shipyard.operators import files as FO
 from shipyard.plans import deployment as D
 from shipyard.plans import testing as TT
-from shipyard.sources.tables import SCHEMAS
-from shipyard.streaming.versioned import BucketedTable, VersionedTable, bucket_of
+from shipyard.plans.versions import current_versions, merge_deliveries
+from shipyard.sources.changes import add_changes, newest, read_changes
+from shipyard.sources.tables import SCHEMAS, read_table
 
 
 def read_stream(spark: SparkSession, table: str, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,7 +28,12 @@ def read_stream(spark: SparkSession, table: str, source: str, files_per_batch: i
     return reader.parquet(source)
 
 
+#: Keeps stream state on the executors' disks, so that ids seen over years need not fit in memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(query_df: DataFrame, mode: str, checkpoint: str, handle) -> None:
+    query_df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     q = (
         query_df.writeStream.outputMode(mode)
         .foreachBatch(handle)
@@ -43,42 +49,15 @@ def current_file_versions(
 ) -> DataFrame:
     """Keep the current version of every (project, branch, file_path) as versions stream in.
 
-    Deliveries are deduplicated on (key, file_id) in the state store, so a redelivered
-    row is dropped; the aggregation state then holds, per key, the winning row
-    (greatest ``committed_at``, then ``ingested_at``, then ``file_id``) and a count of
-    distinct versions, and a late older version leaves the winner unchanged.  In
-    update mode a batch emits only the keys it changed, and only the project buckets
-    holding them are rewritten in the target.
+    Each batch adds its own versions to the target (:mod:`shipyard.plans.versions`), so nothing is
+    held in stream state and no older file is written again.
     """
-    rows = read_stream(spark, "repo_files", source, files_per_batch).where(F.col("file_path").isNotNull())
-    payload = F.struct("file_id", "commit_id", "committed_at", "ingested_at", "content", "size_bytes")
-    per_key = rows.dropDuplicates([*FO.FILE_KEY, "file_id"]).groupBy(*FO.FILE_KEY).agg(
-        F.max_by(payload, F.struct("committed_at", "ingested_at", "file_id")).alias("w"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    schema = _version_schema()
-    table = BucketedTable(spark, target, schema)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*FO.FILE_KEY, "w.*", F.col("n").cast("long").alias("versions")).select(*FO.VERSION_COLUMNS)
-        touched = changed.select(bucket_of("project").alias("__b")).distinct()
-        table.write_buckets(_merge_buckets(table.read(before=batch_id), changed, FO.FILE_KEY, touched), batch_id, touched)
-
-    _run(per_key, "update", checkpoint, write)
-    return table.read()
-
-
-def _version_schema():
-    from pyspark.sql import types as T
-
-    fields = {f.name: f for f in SCHEMAS["repo_files"].fields}
-    return T.StructType([fields[c] for c in FO.VERSION_COLUMNS if c != "versions"] + [T.StructField("versions", T.LongType())])
+    rows = read_stream(spark, "repo_files", source, files_per_batch)
+    _run(rows, "append", checkpoint, lambda batch, batch_id: merge_deliveries(batch, target, batch_id))
+    return current_versions(spark, target)
 
 
-def _merge_buckets(base: DataFrame, changed: DataFrame, key: list[str], touched: DataFrame) -> DataFrame:
-    """Full new contents of the buckets ``changed`` touches: their old rows with changed keys replaced."""
-    old = base.withColumn("__b", bucket_of("project")).join(touched, "__b", "left_semi").drop("__b")
-    return old.join(changed.select(*key), key, "left_anti").unionByName(changed)
+_RUN_COUNTS = "run_id bigint, tests bigint, failures bigint"
 
 
 def test_gate_stream(
@@ -87,12 +66,9 @@ def test_gate_stream(
     """Promotion gate kept current while test results stream in.
 
     Results are deduplicated by ``result_id`` in the state store (no watermark: a
-    result days late still counts); per-run counts are aggregated in state, and each
-    batch recomputes the gate from them with the whole ``projects``, ``test_runs`` and
-    ``load_runs`` tables.
+    result days late still counts) and counted per run there.  A batch adds the counts of the runs
+    that it changed; the gate is worked out from the newest counts when it is read.
     """
-    from shipyard.sources.tables import read_table
-
     results = read_stream(spark, "test_results", source, files_per_batch)
     per_run = (
         results.select("result_id", "run_id", "result")
@@ -100,14 +76,9 @@ def test_gate_stream(
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("tests"), F.count_if(R.is_failure(F.col("result"))).alias("failures"))
     )
+    _run(per_run, "update", checkpoint, lambda batch, batch_id: add_changes(batch, target, batch_id))
     projects, runs, loads = (read_table(spark, root, t) for t in ("projects", "test_runs", "load_runs"))
-    table = VersionedTable(spark, target)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(gate_from_counts(projects, runs, batch, loads), batch_id)
-
-    _run(per_run, "complete", checkpoint, write)
-    return table.read()
+    return gate_from_counts(projects, runs, newest(read_changes(spark, target, _RUN_COUNTS), ["run_id"]), loads)
 
 
 def gate_from_counts(projects: DataFrame, runs: DataFrame, per_run: DataFrame, loads: DataFrame) -> DataFrame:
@@ -133,6 +104,9 @@ def gate_from_counts(projects: DataFrame, runs: DataFrame, per_run: DataFrame, l
     )
 
 
+_DAILY_COUNTS = "project string, day date, results bigint, failures bigint"
+
+
 def failure_counts_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -144,13 +118,9 @@ def failure_counts_stream(
         .groupBy("project", F.to_date("finished_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("results"), F.count_if(R.is_failure(F.col("result"))).alias("failures"))
     )
-    table = VersionedTable(spark, target)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.withColumn("failure_rate", F.col("failures") / F.col("results")), batch_id)
-
-    _run(daily, "complete", checkpoint, write)
-    return table.read()
+    _run(daily, "update", checkpoint, lambda batch, batch_id: add_changes(batch, target, batch_id))
+    counts = newest(read_changes(spark, target, _DAILY_COUNTS), ["project", "day"])
+    return counts.withColumn("failure_rate", F.col("failures") / F.col("results"))
 
 
 def load_errors_stream(
@@ -161,8 +131,6 @@ def load_errors_stream(
     The state store remembers delivered line keys; each batch's new lines go to their
     own ``batch=<id>`` folder, which a replay of the same batch overwrites.
     """
-    from shipyard.sources.tables import read_table
-
     failed = read_table(spark, root, "load_runs").where(F.col("ret_code") != 0).select(
         "load_id", "project", "test_class", "ret_code"
     )
@@ -189,41 +157,17 @@ def upgrade_plan_stream(
 ) -> DataFrame:
     """Keep every project's deployment plan current while file versions arrive.
 
-    Each batch merges its rows into the current candidate versions of the projects it
-    touches, replans only those projects and rewrites only the project buckets that
-    hold them (plan, rejects and current versions alike).  Batch ``b`` builds on the
-    complete versions before ``b``, so a replayed batch produces the same tables.
+    A batch decodes and cuts only the scripts it brings and adds their statements to the target.
+    The plan numbers the statements of each path's newest version when it is read, which works on one
+    narrow row per file.
     """
-    from pyspark.sql import types as T
+    projects, catalog = (read_table(spark, root, t) for t in ("projects", "catalog_objects"))
 
-    from shipyard.sources.tables import read_table
+    def assessed(rows: DataFrame) -> DataFrame:
+        return D.assess(FO.with_encoding(D.typed_current_files(rows, projects))).drop("text", "content", "body")
 
-    projects, catalog = (read_table(spark, root, t) for t in ("projects", "catalog_objects"))
-    base = target.rstrip("/")
-    cand_schema = T.StructType(
-        [f for f in SCHEMAS["repo_files"].fields] + [T.StructField("sortby", T.IntegerType()), T.StructField("module_type", T.StringType())]
-    )
-    plan_schema = T.StructType.fromDDL(
-        "project string, step_no int, sortby int, module_type string, module_name string, file_path string, "
-        "ident int, action string, sql_statement string"
-    )
-    reject_schema = T.StructType.fromDDL("project string, file_path string, module_type string, stage string, error string")
-    current = BucketedTable(spark, f"{base}/current", cand_schema)
-    plan = BucketedTable(spark, f"{base}/plan", plan_schema)
-    rejected = BucketedTable(spark, f"{base}/rejects", reject_schema)
     rows = read_stream(spark, "repo_files", source, files_per_batch)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        arrivals = D.typed_current_files(batch, projects).select(*cand_schema.fieldNames())
-        touched = arrivals.select(bucket_of("project").alias("__b")).distinct()
-        before = current.read(before=batch_id)
-        in_touched = before.withColumn("__b", bucket_of("project")).join(touched, "__b", "left_semi").drop("__b")
-        now = FO.latest_versions(in_touched.unionByName(arrivals), with_versions=False)
-        current.write_buckets(now, batch_id, touched)
-        mine = current.read().withColumn("__b", bucket_of("project")).join(touched, "__b", "left_semi").drop("__b")
-        assessed = D.assess(FO.with_encoding(mine)).drop("text", "content", "body").checkpoint()
-        plan.write_buckets(D.numbered_plan(assessed, catalog), batch_id, touched)
-        rejected.write_buckets(D.rejects(assessed), batch_id, touched)
-
-    _run(rows, "append", checkpoint, write)
-    return plan.read()
+    _run(rows, "append", checkpoint, lambda batch, batch_id: add_changes(assessed(batch), target, batch_id))
+    schema = assessed(spark.createDataFrame([], SCHEMAS["repo_files"])).schema
+    current = FO.latest_versions(read_changes(spark, target, schema), with_versions=False)
+    return D.numbered_plan(current.checkpoint(), catalog)

@@ -9,7 +9,7 @@ from shipyard.plans import backups, deployment, graph, paths, promotion, reposit
 
 # Jobs whose plans are built lazily (no eager checkpoint inside), checked on the small tables.
 JOBS = [
-    deployment.latest_file_versions, deployment.decode_files, deployment.upgrade_rejects, deployment.upgrade_summary,
+    versions.latest_file_versions, deployment.decode_files, deployment.upgrade_rejects, deployment.upgrade_summary,
     deployment.normalize_scripts, deployment.extract_modules, deployment.split_batches, deployment.resolve_ddl,
     repository.encoding_report, repository.duplicate_scripts, repository.branch_drift, repository.stage_file_counts,
     repository.schema_drift, repository.late_file_versions, repository.file_churn_topk, repository.module_name_check,
