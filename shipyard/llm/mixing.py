@@ -2,10 +2,10 @@
 
 Each source is a shuffled stream of its documents, repeated up to ``max_repeats`` times.  Slot t
 of the mix takes the golden-ratio point frac(t * phi) and maps it through the cumulative targets
-to a source; a source that no point meets gets one slot in the place that its share has.  The
-target of a source is cut into as many equal blocks as it has slots, and its r-th slot is filled
-by its r-th block.  So every source reaches its target, and every stretch of the mix is close to
-the targets.
+to a source; a source that no point meets gets one slot in the place that its share has.  The r-th slot
+of a source takes the r-th block of its stream.  Blocks have equal numbers of words, so the
+schedule decides how much of each source is taken, and every stretch of the mix is close to the targets.
+A source with few slots would miss its target by much, so its blocks are cut to add up to the target.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ GOLDEN = (5**0.5 - 1) / 2
 #: Words of a block on average, and the least number of slots that a small corpus is cut into.
 BLOCK_WORDS = 512
 LEAST_SLOTS = 20_000
+#: Slots from which on a source takes whole blocks; the points miss its share by a few slots at most.
+MANY_SLOTS = 200
 #: Cells by which points find their source, and slots that are ranked together.
 CELLS = 4096
 RUN = 1 << 16
@@ -91,19 +93,21 @@ def mixed_pieces(sized: DataFrame, order: list[Column], seed: int = 0, max_repea
     targets = source_targets(sized, max_repeats)
     total = sized.agg(F.sum("size")).first()[0] or 0
     block = max(1, min(block_words, total // LEAST_SLOTS))
+    schedule, blocks = _schedule(targets, -(-total // block))
+    most = F.col("source_size") * max_repeats
+    whole = F.when(F.col("blocks") >= MANY_SLOTS, F.least(F.col("blocks") * block, most)).otherwise(F.round("target").cast("long"))
+    # The first ``longer`` blocks of a source have a word more than the others, which have ``even`` words.
+    cuts = targets.join(blocks, "source_no", "left").withColumn("whole", F.coalesce(whole, F.lit(0))).withColumns(
+        {"even": F.expr("whole div blocks"), "longer": F.col("whole") % F.col("blocks")})
     known = targets.withColumnRenamed("source", "__source")
     rows = sized.join(known, sized["source"].eqNullSafe(known["__source"])).drop("__source")
     placed = with_running_total(rows, "start", F.col("size"), [F.lit(seed), *order], ["source_no"])
-    repeats = F.explode(F.sequence(F.lit(0), F.least(F.ceil(F.col("target") / F.col("source_size")), F.lit(max_repeats)).cast("int") - 1))
-    passes = placed.where("size > 0 and target > 0").select("source_no", "source_size", "start", "size", repeats.alias("pass"))
+    cuts = cuts.where("whole > 0").select("source_no", "whole", "even", "longer")
+    passes = placed.where("size > 0").select("source_no", "source_size", "start", "size").join(cuts, "source_no")
+    last_pass = F.ceil(F.col("whole") / F.col("source_size")).cast("int") - 1
+    passes = passes.withColumn("pass", F.explode(F.sequence(F.lit(0), last_pass)))
     begin = F.col("start") + F.col("pass") * F.col("source_size")
-    schedule, blocks = _schedule(targets, -(-total // block))
-    # The first ``longer`` blocks of a source have a word more than the others, which have ``even`` words.
-    whole = F.round("target").cast("long")
-    cuts = targets.join(blocks, "source_no").select(
-        "source_no", whole.alias("whole"), F.expr("cast(round(target) as bigint) div blocks").alias("even"), (whole % F.col("blocks")).alias("longer"))
-    spans = passes.select("source_no", "start", begin.alias("lo"), (begin + F.col("size")).alias("hi")).join(cuts, "source_no")
-    spans = spans.where("lo < whole").withColumn("hi", F.least("hi", "whole"))
+    spans = passes.withColumn("lo", begin).where("lo < whole").withColumn("hi", F.least(F.col("lo") + F.col("size"), "whole"))
     block_of = "if({0} < longer * (even + 1), {0} div (even + 1), longer + ({0} - longer * (even + 1)) div greatest(even, 1))"
     pieces = spans.withColumn("block", F.explode(F.sequence(F.expr(block_of.format("lo")), F.expr(block_of.format("(hi - 1)")))))
     first = F.col("block") * F.col("even") + F.least("block", "longer")
@@ -113,17 +117,17 @@ def mixed_pieces(sized: DataFrame, order: list[Column], seed: int = 0, max_repea
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted."""
+    """How many words of each document the mix takes, repeats counted, and where in the mix they begin."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"))
     sized = staged(sized, "sizes")  # the texts are read once
-    return mixed_words(sized, [F.col("doc_id"), F.col("text_hash")]).select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixed_words(sized, [F.col("doc_id"), F.col("text_hash")]).select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
 def mixed_words(sized: DataFrame, order: list[Column], seed: int = 0) -> DataFrame:
-    """``sized`` with source_size, target and ``taken``, the words that the mix takes of each row."""
+    """``sized`` with source_size, target, ``taken`` (the words that the mix takes of each row) and the ``first_slot`` they fill."""
     placed, pieces = mixed_pieces(sized, order, seed)
-    taken = pieces.groupBy("source_no", "start").agg(F.sum("words").alias("taken")).withColumn("nonempty", F.lit(True))
+    taken = pieces.groupBy("source_no", "start").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot")).withColumn("nonempty", F.lit(True))
     return (
         placed.withColumn("nonempty", F.col("size") > 0)
         .join(taken, ["source_no", "start", "nonempty"], "left")

@@ -92,7 +92,8 @@ def test_small_sources_of_a_large_mix_meet_their_targets(spark):
     for r in got:
         taken[r.source] += r.taken
         target[r.source] = r.target
-    assert len(target) == 91 and all(abs(taken[s] - target[s]) <= 1 for s in target)
+    # The large source takes whole blocks, so it may miss its target by a few of them.
+    assert len(target) == 91 and all(abs(taken[s] - target[s]) <= max(1, 0.0005 * target[s]) for s in target)
 
 
 def _fingerprint(text):
