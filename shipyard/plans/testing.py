@@ -7,7 +7,7 @@ every count is over distinct ``result_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipyard.functions import paths as P
@@ -97,6 +97,35 @@ def load_error_report(spark: SparkSession, root: str) -> DataFrame:
     return error_lines(loads, output).orderBy("project", "load_id", "ident")
 
 
+#: A character of a word that may be a value: a name with digits, a number, a date, a version.
+_VALUE = r"[\p{L}\p{Nd}_#$.\-]"
+
+
+def error_template(line: Column) -> Column:
+    """A console line with ``*`` for quoted text, servers, procedures, and words that hold a digit.
+
+    The error number of a server message (``Msg 102, ...``) stays.
+    """
+    quoted = F.regexp_replace(line, "'[^']*'", "'*'")
+    placed = F.when(quoted.startswith("Msg "), F.regexp_replace(quoted, "(Server |Procedure )[^,]*", "$1*")).otherwise(quoted)
+    number = rf"(?<=^Msg )\p{{Nd}}+(?!{_VALUE})"
+    return F.regexp_replace(placed, rf"(?<!{_VALUE})(?!{number})(?={_VALUE}*\p{{Nd}}){_VALUE}+", "*")
+
+
+def error_templates(loads: DataFrame, output: DataFrame) -> DataFrame:
+    """One row per kind of console line: its lines, loads and projects, and its smallest line."""
+    line = F.trim(F.regexp_replace("command_output", r"\s+", " "))
+    lines = error_lines(loads, output).select("project", "load_id", line.alias("line")).where("line != ''")
+    return lines.withColumn("template", error_template(F.col("line"))).groupBy("template").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("load_id").alias("loads"), F.count_distinct("project").alias("projects"),
+        F.min("line").alias("example"))
+
+
+def load_error_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Console output of failed class loads, grouped by kind of message."""
+    return error_templates(*(read_table(spark, root, t) for t in ("load_runs", "load_output")))
+
+
 # Server error lines start "Msg <number>, Level <level>".
 SERVER_ERROR = r"^Msg (\d+), Level (\d+)"
 
