@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from shipyard.llm.staging import staged
 from shipyard.llm.words import BYTE, RunHasher, Words, parts, run_hashes
 from shipyard.operators.ordering import top_k_within
 
@@ -24,10 +25,12 @@ MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN = "und"
 #: Documents of each language that are learned from, the least by a hash.
 SAMPLE = 400
-#: Longer words are cut into stretches of so many bytes, each with all its segmentations.
-STRETCH = 32
-#: Longest piece in bytes, and the probability of a byte that no piece covers.
-LONGEST, LOOSE = 16, 1e-7
+#: Sampled documents whose keys may be sent to every task; beyond that they are joined.
+SENT = 1_000_000
+#: Probability of a byte that no piece covers, and the bytes after which probabilities are scaled up again.
+LOOSE, SCALED = 1e-7, 16
+#: The few longest words of a batch are worked out one by one if they have more bytes than this.
+ALONE, LONG = 32, 64
 _SLOTS = 1 << 20
 _FIRST = np.uint64(0x5851F42D4C957F2D)
 
@@ -46,6 +49,8 @@ class LanguageModel:
                     ids, n = np.unique(np.array(cutter.encode(text, num_threads=1), np.int64), return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(ids), pa.string()), pa.array(ids), pa.array(n)], ["lang", "piece", "n"])
 
+        chosen = staged(chosen, "language-sample")
+        chosen = F.broadcast(chosen) if chosen.count() <= SENT else chosen
         sample = keyed.join(chosen, ["lang", "h"]).dropDuplicates(["lang", "h"]).select("lang", "text")
         counts = sample.mapInArrow(count, "lang string, piece long, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
         cutter = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
@@ -60,11 +65,12 @@ class LanguageModel:
         for i in range(size):
             piece = cutter.id_to_piece(i)
             first, text = piece.startswith("▁"), piece.removeprefix("▁").encode()
-            if 0 < len(text) <= LONGEST and not (cutter.is_control(i) or cutter.is_byte(i) or cutter.is_unknown(i)):
+            if text and not (cutter.is_control(i) or cutter.is_byte(i) or cutter.is_unknown(i)):
                 hashes.append((text, first))
                 rows.append(i)
         data = np.frombuffer(b"".join(t for t, _ in hashes), np.uint8)
         ends = np.cumsum([len(t) for t, _ in hashes])
+        self.longest = max(len(t) for t, _ in hashes)
         own = run_hashes(BYTE[data], ends - [len(t) for t, _ in hashes], ends) ^ np.where([f for _, f in hashes], _FIRST, np.uint64(0))
         # Open addressing with few steps: a piece lies at its slot or in one of the next ones.
         self.slots = np.zeros(_SLOTS, np.uint64)
@@ -95,39 +101,65 @@ class LanguageModel:
     def word_scores(self, hasher: RunHasher, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log probability of byte runs in every language; ``first`` tells which begin a word."""
         order = np.argsort(starts - ends, kind="stable")
+        out = np.zeros((len(starts), len(self.languages)))
+        alone = order[:ALONE][(ends - starts)[order[:ALONE]] > LONG]
+        for i in alone:
+            out[i] = self._word_score(hasher, int(starts[i]), int(ends[i]), bool(first[i]))
+        order = order[len(alone) :]
         starts, lengths, first = starts[order], (ends - starts)[order], first[order]
-        longest = int(lengths[0]) if len(lengths) else 0
-        forward = np.zeros((longest + 1, len(starts), len(self.languages)))
-        forward[0] = 1
-        for end in range(1, longest + 1):
-            n = int(np.searchsorted(-lengths, -end, "right"))
-            forward[end, :n] = forward[end - 1, :n] * LOOSE
-            for size in range(1, min(end, LONGEST) + 1):
+        # The probabilities of all ways to reach each of the last few bytes, the latest first.
+        recent, scale = [np.ones((len(starts), len(self.languages)))], np.zeros((len(starts), len(self.languages)))
+        for end in range(1, int(lengths[0]) + 1 if len(lengths) else 0):
+            n, longer = np.searchsorted(-lengths, [-end, -end - 1], "right")
+            recent = [r[:n] for r in recent[: self.longest]]
+            now = recent[0] * LOOSE
+            for size, before in enumerate(recent, 1):
                 begin = starts[:n] + end - size
                 h = hasher.of(begin, begin + size)
                 if end == size:
                     h = h ^ np.where(first[:n], _FIRST, np.uint64(0))
                 at, rows = self._pieces(h)
-                forward[end, at] += forward[end - size, at] * self.table[rows]
-        out = np.zeros((len(starts), len(self.languages)))
-        out[order] = np.log(forward[lengths, np.arange(len(starts))])
+                now[at] += before[at] * self.table[rows]
+            out[order[longer:n]] = np.log(now[longer:]) + scale[longer:n]
+            recent.insert(0, now)
+            if end % SCALED == 0:
+                scale[:n] += np.log(now)
+                recent = [r / now for r in recent]
         return out
 
+    def _word_score(self, hasher: RunHasher, start: int, end: int, first: bool) -> np.ndarray:
+        """The same for one word: its pieces are looked up all at once, then summed byte by byte."""
+        n = end - start
+        ends, sizes, rows = [], [], []
+        for size in range(1, min(n, self.longest) + 1):
+            begin = np.arange(start, end - size + 1)
+            h = hasher.of(begin, begin + size)
+            h[0] ^= _FIRST if first else np.uint64(0)
+            at, row = self._pieces(h)
+            ends.append(at + size), sizes.append(np.full(len(at), size)), rows.append(row)
+        order = np.argsort(np.concatenate(ends), kind="stable")
+        sizes, values = np.concatenate(sizes)[order].tolist(), self.table[np.concatenate(rows)[order]]
+        bounds = np.searchsorted(np.concatenate(ends)[order], np.arange(1, n + 2)).tolist()
+        recent, scale = [np.ones(len(self.languages))], np.zeros(len(self.languages))
+        for k in range(n):
+            now = recent[-1] * LOOSE
+            for j in range(bounds[k], bounds[k + 1]):
+                now += recent[-sizes[j]] * values[j]
+            recent.append(now)
+            if (k + 1) % SCALED == 0:
+                scale += np.log(now)
+                recent = [r / now for r in recent[-self.longest :]]
+        return np.log(recent[-1]) + scale
+
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The best language (as a number) of each text, and how sure it is per word."""
         words = Words.of(texts)
         _, one, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
         starts, ends = words.starts[one], words.ends[one]
-        pieces = -(-(ends - starts) // STRETCH)
-        word = np.repeat(np.arange(len(one)), pieces)
-        nth = np.arange(len(word)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        lo = starts[word] + nth * STRETCH
-        scores = np.zeros((len(one), len(self.languages)))
-        hasher = RunHasher(BYTE[words.data])
-        for k in range(0, len(lo), 1 << 15):
+        scores, hasher = np.zeros((len(one), len(self.languages))), RunHasher(BYTE[words.data])
+        for k in range(0, len(one), 1 << 15):
             cut = slice(k, k + (1 << 15))
-            part = self.word_scores(hasher, lo[cut], np.minimum(lo[cut] + STRETCH, ends[word[cut]]), nth[cut] == 0)
-            np.add.at(scores, word[cut], part)
+            scores[cut] = self.word_scores(hasher, starts[cut], ends[cut], np.ones(len(starts[cut]), bool))
         sums = np.zeros((len(which) + 1, len(self.languages)))
         np.cumsum(scores[which], axis=0, out=sums[1:])
         mean = (sums[words.first[1:]] - sums[words.first[:-1]]) / np.maximum(np.diff(words.first), 1)[:, None]
