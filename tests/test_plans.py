@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from shipyard.plans import backups, deployment, graph, paths, promotion, repository, settings, testing
+from shipyard.plans import backups, deployment, graph, paths, promotion, repository, settings, testing, versions
 
 # Jobs whose plans are built lazily (no eager checkpoint inside), checked on the small tables.
 JOBS = [
