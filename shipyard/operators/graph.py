@@ -202,3 +202,15 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         every = every.unionByName(part)
     sizes = every.groupBy("root").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
     return every.join(sizes.select("root"), "root").select("id", "root")
+
+
+def merge_cycles(ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(id, root, in_cycle)`` of every ``id``, and the distinct edges between different roots.
+
+    The root is the least node of a cycle, or the node itself, so the returned edges have no cycle.
+    """
+    cycles = strong_components(ids, edges)
+    nodes = ids.join(cycles, "id", "left").select("id", F.coalesce("root", "id").alias("root"), F.col("root").isNotNull().alias("in_cycle")).checkpoint()
+    side = lambda name: nodes.select(F.col("id").alias(name), F.col("root").alias(f"{name}_root"))
+    merged = edges.join(side("src"), "src").join(side("dst"), "dst").where("src_root != dst_root")
+    return nodes, merged.select(F.col("src_root").alias("src"), F.col("dst_root").alias("dst")).distinct().checkpoint()

@@ -11,6 +11,9 @@ deployed.  Statement text is data here and is never executed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ from shipyard.operators import scripts as SO
 from shipyard.operators.fence import with_columns_once
 from shipyard.operators.ordering import running_within
 from shipyard.sources.tables import read_table
-from shipyard.workspace import scratch_path
+from shipyard.workspace import scratch_folder
 
 PLAN_COLUMNS = [
     "project", "step_no", "sortby", "module_type", "module_name", "file_path", "ident",
@@ -217,22 +220,32 @@ def upgrade_summary_of(repo_files: DataFrame, projects: DataFrame) -> DataFrame:
     return summary(projects, file_counts(repo_files, projects), _count_outcomes(FO.latest_versions(narrow, with_versions=False)))
 
 
+@contextmanager
+def staged_once(assessed: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Assessed candidates, written once without the texts that only led to their statements.
+
+    The written copy is removed when the block ends.
+    """
+    with scratch_folder(assessed.sparkSession, name) as path:
+        assessed.drop("text", "content", "body").write.parquet(path)
+        yield assessed.sparkSession.read.parquet(path)
+
+
 def write_upgrade(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Plan every project's upgrade and write ``plan``, ``rejects`` and ``summary`` under ``out``.
 
     The assessed candidates are staged once in the checkpoint folder, so plan, rejects
-    and summary read them instead of repeating the current-version shuffle and decoding.
+    and summary read them instead of repeating the current-version shuffle and decoding,
+    and removed at the end.
     Returns the plan as written.
     """
     repo_files, projects, catalog = (read_table(spark, root, t) for t in ("repo_files", "projects", "catalog_objects"))
-    stage = scratch_path(spark, "upgrade-candidates")
-    assessed_candidates(repo_files, projects).drop("content", "text").write.parquet(stage)
-    assessed = spark.read.parquet(stage)
-    numbered_plan(assessed, catalog).write.mode("overwrite").parquet(f"{out}/plan")
-    rejects(assessed).write.mode("overwrite").parquet(f"{out}/rejects")
-    summary(projects, file_counts(repo_files, projects), outcome_counts(assessed)).write.mode("overwrite").parquet(
-        f"{out}/summary"
-    )
+    with staged_once(assessed_candidates(repo_files, projects), "upgrade-candidates") as assessed:
+        numbered_plan(assessed, catalog).write.mode("overwrite").parquet(f"{out}/plan")
+        rejects(assessed).write.mode("overwrite").parquet(f"{out}/rejects")
+        summary(projects, file_counts(repo_files, projects), outcome_counts(assessed)).write.mode("overwrite").parquet(
+            f"{out}/summary"
+        )
     return spark.read.parquet(f"{out}/plan")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipyard.operators.graph import chain_levels, reachability, strong_components
+from shipyard.operators.graph import chain_levels, distinct_upstream, merge_cycles, reachability, strong_components
 from shipyard.sources.tables import read_table
 
 # Levels stop growing here; tables on or upstream of a cycle get this level.
@@ -130,6 +130,24 @@ def fk_downstream_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fk_downstream_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """For each table, about how many others depend on it, for graphs too dense to list who reaches whom.
+
+    Tables in a cycle are merged first.  Distinct-count sketches then travel along the keys, one message
+    an edge, so the work is linear in the keys; the standard error is 0.8 %.
+    """
+    tables, edges = _graph(spark, root)
+    edges = edges.select("src", "dst").checkpoint()
+    nodes, merged = merge_cycles(tables.select(F.col("object_id").alias("id")), edges)
+    estimates = nodes.join(distinct_upstream(nodes.select("id", "root"), merged), "root").select(F.col("id").alias("object_id"), "estimate")
+    direct = edges.groupBy(F.col("dst").alias("object_id")).agg(F.count(F.lit(1)).alias("direct"))
+    n = F.coalesce("direct", F.lit(0))
+    # The estimate includes the table itself.
+    dependents = F.when(n == 0, 0).otherwise(F.greatest(F.col("estimate") - 1, n))
+    return tables.select("project", "object_id").join(direct, "object_id", "left").join(estimates, "object_id").select(
+        "project", "object_id", n.cast("long").alias("direct_dependents"), dependents.cast("long").alias("est_dependents"))
+
+
 def fk_dangling(spark: SparkSession, root: str) -> DataFrame:
     """Foreign keys whose parent or referenced table is not a user table of the project."""
     catalog, keys = (read_table(spark, root, t) for t in ("catalog_objects", "foreign_keys"))

@@ -65,9 +65,25 @@ def typed_and_untyped_scripts(repo_files: DataFrame, projects: DataFrame) -> tup
     return labelled, untyped
 
 
+def script_examples(repo_files: DataFrame, projects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The labelled and unlabelled scripts with hashed word counts (``doc_tf``) in place of their text.
+
+    Both are written once, so fitting, evaluation and prediction read narrow rows and decode no script again.
+    """
+    def staged(scripts: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(scripts.sparkSession, name)
+        counted = Pipeline(stages=_text_stages("text", "doc")[:2]).fit(scripts).transform(scripts)
+        counted.drop("text", "doc_tokens").write.parquet(path)
+        return scripts.sparkSession.read.parquet(path)
+
+    labelled, untyped = typed_and_untyped_scripts(repo_files, projects)
+    return staged(labelled, "typed-scripts"), staged(untyped, "untyped-scripts")
+
+
 def script_type_pipeline() -> Pipeline:
+    """Model over the word counts of :func:`script_examples`."""
     lr = LogisticRegression(featuresCol="doc_tfidf", labelCol="label", family="multinomial", maxIter=60, regParam=0.01)
-    return Pipeline(stages=[*_text_stages("text", "doc"), lr])
+    return Pipeline(stages=[_text_stages("text", "doc")[2], lr])
 
 
 def _with_type(model: PipelineModel, labels: list[str], df: DataFrame) -> DataFrame:
@@ -82,7 +98,7 @@ def train_script_type(spark: SparkSession, root: str) -> tuple[PipelineModel, li
     Returns the model, its label names, the held-out accuracy and the untyped files.
     """
     repo_files, projects = (read_table(spark, root, t) for t in ("repo_files", "projects"))
-    labelled, untyped = typed_and_untyped_scripts(repo_files, projects)
+    labelled, untyped = script_examples(repo_files, projects)
     indexer = StringIndexer(inputCol="label_type", outputCol="label").fit(labelled)
     indexed = indexer.transform(labelled)
     held = _holdout("project", "file_path")

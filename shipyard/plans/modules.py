@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipyard.functions.references import referenced_names
-from shipyard.operators.graph import chain_levels, distances, distinct_upstream, strong_components
+from shipyard.operators.graph import chain_levels, distances, distinct_upstream, merge_cycles
 from shipyard.sources.tables import read_table
 
 MODULE = ["module_id", "project", "schema_name", "object_name"]
@@ -44,22 +44,13 @@ def uses(modules: DataFrame) -> DataFrame:
     return matched.where(right_schema & (F.col("module_id") != F.col("dst"))).select(F.col("module_id").alias("src"), "dst").distinct()
 
 
-def _merged_cycles(modules: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(id, root, in_cycle)`` of every module, and the edges between different roots.
-
-    The root is the least module of a cycle, or the module itself.
-    """
-    ids = modules.select(F.col("module_id").alias("id"))
-    cycles = strong_components(ids, edges)
-    nodes = ids.join(cycles, "id", "left").select("id", F.coalesce("root", "id").alias("root"), F.col("root").isNotNull().alias("in_cycle")).checkpoint()
-    side = lambda name: nodes.select(F.col("id").alias(name), F.col("root").alias(f"{name}_root"))
-    merged = edges.join(side("src"), "src").join(side("dst"), "dst").where("src_root != dst_root")
-    return nodes, merged.select(F.col("src_root").alias("src"), F.col("dst_root").alias("dst")).distinct().checkpoint()
+def _ids(modules: DataFrame) -> DataFrame:
+    return modules.select(F.col("module_id").alias("id"))
 
 
 def creation_order(modules: DataFrame) -> DataFrame:
     """Each module's ``level``, above that of everything it uses, and whether it is part of a cycle, which shares a level."""
-    nodes, edges = _merged_cycles(modules, uses(modules).checkpoint())
+    nodes, edges = merge_cycles(_ids(modules), uses(modules).checkpoint())
     levels = chain_levels(nodes.select(F.col("root").alias("id")).distinct(), edges, UNCAPPED).withColumnRenamed("id", "root")
     placed = nodes.join(levels, "root").select(F.col("id").alias("module_id"), F.col("level").cast("int").alias("level"), "in_cycle")
     return modules.select(*MODULE).join(placed, "module_id")
@@ -77,7 +68,7 @@ def tests_to_run(modules: DataFrame, since: dt.datetime) -> DataFrame:
 def impact(modules: DataFrame) -> DataFrame:
     """How many other modules use each one: ``direct`` exactly, ``est_dependents`` through others, by sketches."""
     edges = uses(modules).checkpoint()
-    nodes, merged = _merged_cycles(modules, edges)
+    nodes, merged = merge_cycles(_ids(modules), edges)
     counts = distinct_upstream(nodes.select("id", "root"), merged)
     direct = edges.groupBy(F.col("dst").alias("module_id")).agg(F.count(F.lit(1)).alias("direct"))
     found = modules.select(*MODULE).join(direct, "module_id", "left").join(

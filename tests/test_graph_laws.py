@@ -50,6 +50,30 @@ def test_dependents_and_cycles(spark, request, folder):
         assert min(ids) == gid and all(size == len(ids) >= 2 for _, size in members)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_estimated_dependents_are_close_to_exact_ones(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    exact = {(r.project, r.object_id): r for r in G.fk_downstream_counts(spark, root).collect()}
+    found = {(r.project, r.object_id): r for r in G.fk_downstream_estimates(spark, root).collect()}
+    assert found.keys() == exact.keys()
+    for key, r in found.items():
+        assert r.direct_dependents == exact[key].direct_dependents
+        assert abs(r.est_dependents - exact[key].dependents) <= 0.04 * exact[key].dependents
+
+
+def test_dependents_through_a_cycle_are_estimated(spark, tmp_path):
+    """Made-up keys: 400 tables refer to one of three tables in a cycle, which refers on to a last one."""
+    ids = range(1, 405)
+    keys = [(i, 1) for i in range(5, 405)] + [(1, 2), (2, 3), (3, 1), (3, 4), (2, 2)]
+    spark.createDataFrame([("p", i, "dbo", f"t{i}", "U ") for i in ids], "project string, object_id long, schema_name string, object_name string, type_code string").write.parquet(
+        str(tmp_path / "catalog_objects.parquet"))
+    spark.createDataFrame([("p", a, b) for a, b in keys], "project string, parent_object_id long, referenced_object_id long").write.parquet(
+        str(tmp_path / "foreign_keys.parquet"))
+    found = {r.object_id: r.est_dependents for r in G.fk_downstream_estimates(spark, str(tmp_path)).collect()}
+    assert set(found) == set(ids) and all(found[i] == 0 for i in range(5, 405))
+    assert all(found[i] == pytest.approx(402, rel=0.04) for i in (1, 2, 3)) and found[4] == pytest.approx(403, rel=0.04)
+
+
 def _brute_reach(ids, pairs):
     """Nodes reachable from each node by one or more edges, by walking its successors."""
     succ = defaultdict(set)

@@ -1,6 +1,9 @@
+import glob
+
 import pytest
 
 from shipyard.plans import deployment as D
+from shipyard.workspace import checkpoint_root
 from tests import brute_force as BF
 
 
@@ -33,6 +36,7 @@ def test_write_upgrade_writes_the_three_tables(spark, sf001):
 
     out = tempfile.mkdtemp(prefix="upgrade-out-")
     plan = D.write_upgrade(spark, sf001, out)
+    assert not glob.glob(f"{checkpoint_root(spark)}/shipyard/upgrade-candidates-*")
     assert sorted(tuple(r) for r in plan.collect()) == sorted(tuple(r) for r in D.upgrade_plan(spark, sf001).collect())
     rejects = spark.read.parquet(f"{out}/rejects")
     assert sorted(tuple(r) for r in rejects.collect()) == sorted(tuple(r) for r in D.upgrade_rejects(spark, sf001).collect())
