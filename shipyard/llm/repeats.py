@@ -24,6 +24,8 @@ from shipyard.llm.staging import staged
 from shipyard.llm.words import Words, mixed, parts, run_hashes
 
 KEY = ["doc_id", "text_hash"]
+#: A passage is frequent if it has more than one in so many of all rows, so at most this many are.
+FREQUENT = 1 << 14
 
 
 class Seeds:
@@ -71,6 +73,18 @@ def _over(docs: DataFrame, least: int, schema: str, emit: Callable[[Seeds], tupl
     return docs.mapInArrow(run, f"doc_id long, text_hash long, {schema}")
 
 
+def _repeats(rows: DataFrame, firsts: DataFrame, key: list[str]) -> DataFrame:
+    """The ``rows`` whose ``key`` is known from a smaller doc_id; ``firsts`` has each key's ``first`` doc_id and its ``n`` rows.
+
+    Frequent keys are sent to every task, so their rows are never gathered in one; the others are joined.
+    """
+    least = (firsts.agg(F.sum("n")).first()[0] or 0) / FREQUENT
+    frequent = firsts.where(F.col("n") > least).select(*key, F.col("first").alias("known"))
+    met = rows.join(F.broadcast(frequent), key, "left")
+    rare = met.where("known is null").join(firsts.where(F.col("n") <= least).select(*key, "first"), key)
+    return met.where("doc_id > known").select(rows.columns).union(rare.where("doc_id > first").select(rows.columns))
+
+
 def repeated_windows(docs: DataFrame, least: int = 50) -> DataFrame:
     """(doc_id, text_hash, lo, hi): windows beginning at words lo..hi are known from a smaller doc_id.
 
@@ -88,8 +102,8 @@ def repeated_windows(docs: DataFrame, least: int = 50) -> DataFrame:
                            "lo": (s.lo - s.words.first[s.text])[k], "hi": (s.hi - s.words.first[s.text])[k]}
 
     found = staged(_over(docs, least, "seed long, stretch long, lo long, hi long", stretches), "stretches")
-    firsts = staged(found.groupBy("seed", "stretch").agg(F.min("doc_id").alias("first")), "first-stretches")
-    whole = found.join(firsts, ["seed", "stretch"]).where("doc_id > first").select(*KEY, "lo", "hi")
+    firsts = staged(found.groupBy("seed", "stretch").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "first-stretches")
+    whole = _repeats(found, firsts, ["seed", "stretch"]).select(*KEY, "lo", "hi")
     differing = firsts.groupBy("seed").agg(F.min("stretch").alias("a"), F.max("stretch").alias("b")).where("a != b").select("seed")
     edges = bit_table(differing)
 
@@ -101,8 +115,9 @@ def repeated_windows(docs: DataFrame, least: int = 50) -> DataFrame:
         return s.text[j], {"seed": s.seed[j], "window": mixed(run_hashes(s.hashes, at, at + s.least)), "lo": at - s.words.first[s.text[j]]}
 
     single = staged(_over(docs, least, "seed long, window long, lo long", windows), "windows")
-    known = single.groupBy("seed", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    singly = single.join(known, ["seed", "window"]).where("doc_id > first").select(*KEY, "lo", F.col("lo").alias("hi"))
+    known = single.groupBy("seed", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    known = staged(known.where("first < last").drop("last"), "first-windows")
+    singly = _repeats(single, known, ["seed", "window"]).select(*KEY, "lo", F.col("lo").alias("hi"))
     return whole.union(singly)
 
 

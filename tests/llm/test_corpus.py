@@ -137,8 +137,9 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**{i: 0 for i in range(31)}, **{i: 100 for i in range(100, 130)}}
 
 
-@pytest.mark.parametrize("least", [50, 12])
-def test_repeats_equal_brute_force(spark, docs, rows, least):
+@pytest.mark.parametrize("least, frequent", [(50, repeats.FREQUENT), (12, repeats.FREQUENT), (12, 200)])
+def test_repeats_equal_brute_force(spark, docs, rows, monkeypatch, least, frequent):
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
     words = [WORD.findall(t or "") for _, t, *_ in rows]
     first = {}
     for (i, *_), w in zip(rows, words):
