@@ -13,7 +13,8 @@ def in_blocks(members: DataFrame, keys: list[str], item: Column, block: int) ->
     blocks is a row of its own.  A block meets itself as ``left`` with an empty ``right``.
     Buckets of one member are left out.
     """
-    sizes = members.groupBy(*keys).count().where("count > 1")
+    # Members often come from an explode, whose rows the planner takes for a few: it would broadcast them.
+    sizes = members.groupBy(*keys).count().where("count > 1").hint("merge")
     shared = members.withColumn("item", item).join(sizes, keys)
     blocks = F.ceil(F.col("count") / block).cast("int")
     own = F.pmod(F.xxhash64("item"), blocks).cast("int")
