@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shipyard.llm.filters import bit_table, may_hold
 from shipyard.llm.staging import staged
-from shipyard.llm.words import BYTE, LOWER, Words, parts, run_hashes
+from shipyard.llm.words import BYTE, LOWER, SMALL_PART, Words, parts, run_hashes
 
 #: Template tokens of a window, and how many of them must be words proper.
 WINDOW, LEAST_LITERAL = 8, 5
@@ -105,7 +105,7 @@ def template_windows(texts: DataFrame, key: str, table: np.ndarray | None = None
     ``slots`` has the value hashes by position; it is empty for windows word by word.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches):
+        for part in parts(batches, limit=SMALL_PART):
             t = _Templates.of(part.column("text"))
             n_words, token = len(t.plain), np.repeat(np.arange(len(t.symbol)), np.diff(t.word))
             slots = np.r_[0, np.cumsum(t.vague)]

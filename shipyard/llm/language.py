@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from shipyard.llm.staging import staged
-from shipyard.llm.words import BYTE, RunHasher, Words, parts, run_hashes
+from shipyard.llm.words import BYTE, SMALL_PART, RunHasher, Words, parts, run_hashes
 from shipyard.operators.ordering import top_k_within
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -175,7 +175,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     letter is ``und`` with score 0, and so is every text if nothing was learned.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches):
+        for part in parts(batches, limit=2 * SMALL_PART):  # equal words of a part are worked out once
             *columns, letter = part.columns
             known = letter.to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
             best, score = np.zeros(len(known), int), np.zeros(len(known))

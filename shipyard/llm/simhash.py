@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shipyard.llm.blocks import in_blocks
 from shipyard.llm.components import components
 from shipyard.llm.staging import staged
-from shipyard.llm.words import Words, parts
+from shipyard.llm.words import SMALL_PART, Words, parts
 
 #: Fingerprints of one bucket that are compared as a block in a task.
 BLOCK = 2048
@@ -53,7 +53,7 @@ def with_fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     fingerprint zero and are linked like any other.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches):
+        for part in parts(batches, limit=SMALL_PART):
             values = _fingerprints(Words.of(part.column("text"), lower=True), shingle)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
 

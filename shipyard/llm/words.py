@@ -14,6 +14,8 @@ import pyarrow as pa
 
 #: Text bytes that are worked on at once in a task; a longer text is worked on alone.
 PART_BYTES = 4 << 20
+#: The same for work that holds many arrays with an entry per byte or word at a time.
+SMALL_PART = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
