@@ -98,20 +98,24 @@ def distinct_upstream(members: DataFrame, edges: DataFrame) -> DataFrame:
     own = members.join(waves, "root").groupBy("root", "level").agg(F.hll_sketch_agg("id", SKETCH).alias("sketch"))
     path = scratch_path(spark, "sketches")
     own.write.partitionBy("level").parquet(f"{path}/sent")
-    onward = edges.join(waves.select(F.col("root").alias("dst"), "level"), "dst").select(F.col("src").alias("root"), "dst", "level").checkpoint()
+    # Where a root's sketch goes when it is whole: on to later levels, and to level 0, which holds the results.
+    onward = edges.join(waves.select(F.col("root").alias("dst"), F.col("level").alias("to")), "dst").select(F.col("src").alias("root"), "dst", "to")
+    results = waves.select("root", F.col("root").alias("dst"), F.lit(0).alias("to"))
+    onward.unionByName(results).join(waves, "root").write.partitionBy("level").parquet(f"{path}/onward")
     deepest = waves.agg(F.max("level")).first()[0] or 0
-    schema = "root long, sketch binary"
+    if not deepest:
+        return spark.createDataFrame([], "root long, estimate long")
+    schema = "root long, sketch binary, estimate long"
+    is_result = F.col("to") == 0
     for level in range(1, deepest + 1):
         arrived = spark.read.schema(schema).parquet(f"{path}/sent/level={level}")
         whole = arrived.groupBy("root").agg(F.hll_union_agg("sketch").alias("sketch"))
-        whole.write.mode("append").parquet(f"{path}/whole")
-        if level < deepest:
-            done = spark.read.schema(schema).parquet(f"{path}/whole").join(waves.where(F.col("level") == level), "root", "left_semi")
-            sent = done.join(onward, "root").groupBy(F.col("dst").alias("root"), "level").agg(F.hll_union_agg("sketch").alias("sketch"))
-            sent.write.mode("append").partitionBy("level").parquet(f"{path}/sent")
-    if not deepest:
-        return spark.createDataFrame([], "root long, estimate long")
-    return spark.read.schema(schema).parquet(f"{path}/whole").select("root", F.hll_sketch_estimate("sketch").alias("estimate"))
+        routes = spark.read.schema("root long, dst long, to int").parquet(f"{path}/onward/level={level}")
+        whole.join(routes, "root").select(
+            F.col("dst").alias("root"), F.col("to").alias("level"), F.when(~is_result, F.col("sketch")).alias("sketch"),
+            F.when(is_result, F.hll_sketch_estimate("sketch")).alias("estimate"),
+        ).write.mode("append").partitionBy("level").parquet(f"{path}/sent")
+    return spark.read.schema(schema).parquet(f"{path}/sent/level=0").select("root", "estimate")
 
 
 def _least_reaching(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -130,3 +130,19 @@ def test_dependents_of_a_long_chain_and_a_hub(spark):
     members = spark.createDataFrame([(i, i) for i in range(3041)], "id long, root long")
     got = {r.root: r.estimate for r in distinct_upstream(members, spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert got[1] == 1 and abs(got[0] - 3001) < 150 and abs(got[3040] - 3041) < 150
+
+
+def test_few_jobs_for_each_level_of_dependents(spark, monkeypatch):
+    from shipyard.operators import graph
+
+    # made-up chain of 12 modules; the levels are given, so only the work of the sketches is counted
+    levels = spark.createDataFrame([(i, i + 1) for i in range(12)], "id long, level int")
+    monkeypatch.setattr(graph, "chain_levels", lambda *_: levels)
+    context = spark.sparkContext
+    context.setJobGroup("dependents", "dependents of a chain")
+    try:
+        found = graph.distinct_upstream(spark.range(12).selectExpr("id", "id as root"), spark.range(11).selectExpr("id as src", "id + 1 as dst"))
+        assert {r.root: r.estimate for r in found.collect()} == {i: i + 1 for i in range(12)}
+        assert len(context.statusTracker().getJobIdsForGroup("dependents")) <= 60
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
