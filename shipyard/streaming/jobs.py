Test gate stream: count new results without a second state store

Symptom: streaming_test_gate spent most of its CPU on stream state, and the profiler stopped it on the smallest tables (sf0.01) for taking more than 0.3 GB of disk.
Evidence: Every micro-batch opened and saved two RocksDB stores per partition, one for the ids seen and one for the counts per run. In the first four batches on sf0.01 the counting stages took 7.0 s of CPU and 22.5 s of task time.
Fix: State now holds only the ids seen. Each batch adds the counts of its new results, an ordinary aggregation, and the gate sums them when it is read; a batch written twice still counts once. Spark refuses to continue a checkpoint of the former layout, so such a stream needs a new checkpoint and target.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1098 -> 862 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1935 -> 1246 s, shuffle 2.64 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 101 -> 105 MB; with hot keys, at 1 GB of input CPU 1276 -> 755 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -57,6 +57,26 @@ def current_file_versions(
     return current_versions(spark, target)
 
 
+def _count_new_results(results: DataFrame, group: list[str], total: str, target: str, checkpoint: str) -> None:
+    """Add to the target, batch by batch, how many results and failures of each group arrived for the first time.
+
+    Stream state holds only the ids seen.  A batch's few counts are gathered by an ordinary
+    aggregation, which needs no state of its own.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*group).agg(
+            F.count(F.lit(1)).alias(total), F.count_if(R.is_failure(F.col("result"))).alias("failures"))
+        add_changes(counts, target, batch_id)
+
+    _run(results.dropDuplicates(["result_id"]), "append", checkpoint, add)
+
+
+def _summed(counts: DataFrame, group: list[str]) -> DataFrame:
+    """Counts of each group over all batches; a batch that was written again counts once."""
+    once = newest(counts, [*group, "batch"])
+    return once.groupBy(*group).agg(*[F.sum(c).alias(c) for c in once.columns if c not in (*group, "batch")])
+
+
 _RUN_COUNTS = "run_id bigint, tests bigint, failures bigint"
 
 
@@ -66,19 +86,13 @@ def test_gate_stream(
     """Promotion gate kept current while test results stream in.
 
     Results are deduplicated by ``result_id`` in the state store (no watermark: a
-    result days late still counts) and counted per run there.  A batch adds the counts of the runs
-    that it changed; the gate is worked out from the newest counts when it is read.
+    result days late still counts).  A batch adds what its new results count for in each run; the
+    gate is worked out from the sums over all batches when it is read.
     """
-    results = read_stream(spark, "test_results", source, files_per_batch)
-    per_run = (
-        results.select("result_id", "run_id", "result")
-        .dropDuplicates(["result_id"])
-        .groupBy("run_id")
-        .agg(F.count(F.lit(1)).alias("tests"), F.count_if(R.is_failure(F.col("result"))).alias("failures"))
-    )
-    _run(per_run, "update", checkpoint, lambda batch, batch_id: add_changes(batch, target, batch_id))
+    results = read_stream(spark, "test_results", source, files_per_batch).select("result_id", "run_id", "result")
+    _count_new_results(results, ["run_id"], "tests", target, checkpoint)
     projects, runs, loads = (read_table(spark, root, t) for t in ("projects", "test_runs", "load_runs"))
-    return gate_from_counts(projects, runs, newest(read_changes(spark, target, _RUN_COUNTS), ["run_id"]), loads)
+    return gate_from_counts(projects, runs, _summed(read_changes(spark, target, _RUN_COUNTS), ["run_id"]), loads)
 
 
 def gate_from_counts(projects: DataFrame, runs: DataFrame, per_run: DataFrame, loads: DataFrame) -> DataFrame:
