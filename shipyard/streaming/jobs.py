Daily failure counts stream: count new results without a second state store

Symptom: streaming_failure_counts spent most of its CPU on stream state, and the profiler stopped it on the smallest tables (sf0.01) for taking more than 0.3 GB of disk.
Evidence: Every micro-batch opened and saved two RocksDB stores per partition, one for the ids seen and one for the counts per project and day. In the first four batches on sf0.01 the counting stages took 7.1 s of CPU and 25.6 s of task time.
Fix: State now holds only the ids seen. Each batch adds the counts of its new results to their days, late ones included, and readers sum them; a batch written twice still counts once. A stream started before needs a new checkpoint and target.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1277 -> 918 s, shuffle 0.57 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 36 -> 68 MB; at 6 GB of input CPU 1929 -> 1469 s, shuffle 3.37 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 101 -> 69 MB; with hot keys, at 1 GB of input CPU 1284 -> 826 s, shuffle 0.55 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 36 -> 68 MB.

@@ -1,10 +1,10 @@
 """Streaming jobs over delivered file versions, test results and load output.
 
 Each job reads its input folder as a file stream with the table's declared schema,
-keeps what it must remember in Spark's checkpointed state store (seen ids, per-group
-counts), and lets ``foreachBatch`` add the changed rows to its target
-(:mod:`shipyard.sources.changes`).  Runs use ``availableNow``: they consume what has arrived and
-stop, and a later run resumes from the checkpoint.
+keeps what it must remember in Spark's checkpointed state store (the ids seen), and lets
+``foreachBatch`` add the changed rows to its target (:mod:`shipyard.sources.changes`).
+Runs use ``availableNow``: they consume what has arrived and stop, and a later run resumes
+from the checkpoint.
 """
 
 from __future__ import annotations
@@ -125,15 +125,10 @@ def failure_counts_stream(
     spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Daily results and failures per project by finish day, late results folded into their day."""
-    results = read_stream(spark, "test_results", source, files_per_batch)
-    daily = (
-        results.select("result_id", "project", "finished_at", "result")
-        .dropDuplicates(["result_id"])
-        .groupBy("project", F.to_date("finished_at").alias("day"))
-        .agg(F.count(F.lit(1)).alias("results"), F.count_if(R.is_failure(F.col("result"))).alias("failures"))
-    )
-    _run(daily, "update", checkpoint, lambda batch, batch_id: add_changes(batch, target, batch_id))
-    counts = newest(read_changes(spark, target, _DAILY_COUNTS), ["project", "day"])
+    results = read_stream(spark, "test_results", source, files_per_batch).select(
+        "result_id", "project", F.to_date("finished_at").alias("day"), "result")
+    _count_new_results(results, ["project", "day"], "results", target, checkpoint)
+    counts = _summed(read_changes(spark, target, _DAILY_COUNTS), ["project", "day"])
     return counts.withColumn("failure_rate", F.col("failures") / F.col("results"))
 
 

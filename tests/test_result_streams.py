@@ -68,3 +68,14 @@ def test_gate_counts_each_result_once_and_remembers_only_ids(spark):
     found, checkpoint = _fed(spark, lambda *places: jobs.test_gate_stream(spark, root, *places))
     assert found == [_sorted(testing.gate(projects, runs, results, loads)) for results in _so_far(spark)]
     assert os.listdir(f"{checkpoint}/state") == ["0"]
+
+
+def test_daily_counts_take_each_result_once_and_remember_only_ids(spark):
+    found, checkpoint = _fed(spark, lambda *places: jobs.failure_counts_stream(spark, *places))
+    want = []
+    for results in _so_far(spark):
+        root = tempfile.mkdtemp(prefix="release-")
+        results.write.parquet(f"{root}/test_results.parquet")
+        want.append(_sorted(testing.test_failure_trend_daily(spark, root)))
+    assert found == want
+    assert os.listdir(f"{checkpoint}/state") == ["0"]
