Result streams: store seen ids without looking them up twice

Symptom: On larger tables, streaming_test_gate spends most of its own CPU on remembering which results have arrived.
Evidence: Over 3994480 results (ten times the large input, a local session with 6 cores) the six stages that check ids took 91 s of 168 s of task CPU. RocksDB looked up every id once to check it and again to keep a total of its rows, which only progress reports show.
Fix: The streams switch that total off (trackTotalNumberOfRows); progress reports no longer show how many ids are stored.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1098 -> 862 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1935 -> 1246 s, shuffle 2.64 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 101 -> 105 MB; with hot keys, at 1 GB of input CPU 1276 -> 755 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -30,10 +30,13 @@ def read_stream(spark: SparkSession, table: str, source: str, files_per_batch: i
 
 #: Keeps stream state on the executors' disks, so that ids seen over years need not fit in memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keeping a total of the ids, which only Spark's progress reports show, looks every id up once more when it is stored.
+TRACK_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 def _run(query_df: DataFrame, mode: str, checkpoint: str, handle) -> None:
     query_df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    query_df.sparkSession.conf.set(TRACK_ROWS, "false")
     q = (
         query_df.writeStream.outputMode(mode)
         .foreachBatch(handle)

@@ -67,6 +67,7 @@ def test_gate_counts_each_result_once_and_remembers_only_ids(spark):
         df.write.parquet(f"{root}/{name}.parquet")
     found, checkpoint = _fed(spark, lambda *places: jobs.test_gate_stream(spark, root, *places))
     assert found == [_sorted(testing.gate(projects, runs, results, loads)) for results in _so_far(spark)]
+    assert spark.conf.get(jobs.TRACK_ROWS) == "false"
     assert os.listdir(f"{checkpoint}/state") == ["0"]
 
 
